@@ -23,6 +23,15 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def feed_path(root: str, table: str) -> str:
+    """Path pattern a file stream reads a table's files from.
+
+    A table is stored either as one Parquet file or as a folder of files; the file stream source
+    needs a pattern in both cases, and new files landing beside the first are picked up too.
+    """
+    return f"{table_path(root, table)}*"
+
+
 def check_file_schema(stored: T.StructType, table: str) -> None:
     """Fail when a file lacks a declared column or stores one with an incompatible type."""
     have = {f.name: f.dataType for f in stored.fields}

@@ -62,10 +62,11 @@ def overlapping_pairs(df: DataFrame, keys: list[str], id_col: str, start: str, e
 
 def spans_meeting(left: DataFrame, right: DataFrame, keys: list[str], left_start: str,
                   left_end: str, right_start: str, right_end: str, width: int) -> DataFrame:
-    """Rows of ``left`` x ``right`` with equal ``keys`` whose spans overlap strictly.
+    """Rows of ``left`` x ``right`` with equal ``keys`` whose spans overlap strictly, each once.
 
-    Both sides are cut into buckets of ``width``; a pair can meet in several buckets, so the
-    caller deduplicates what it needs.
+    Both sides are cut into the buckets of ``width`` they touch. A pair that overlaps shares the
+    bucket holding the later of the two starts (an overlap begins there), so the pair is kept
+    only in that bucket and is emitted exactly once.
     """
 
     def cut(df: DataFrame, s: str, e: str) -> DataFrame:
@@ -82,5 +83,7 @@ def spans_meeting(left: DataFrame, right: DataFrame, keys: list[str], left_start
     joined = cut(left, left_start, left_end).join(cut(right, right_start, right_end),
                                                   [*keys, "_bucket"])
     return joined.filter(
-        (F.col(left_start) < F.col(right_end)) & (F.col(right_start) < F.col(left_end))
+        (F.col(left_start) < F.col(right_end))
+        & (F.col(right_start) < F.col(left_end))
+        & (F.col("_bucket") == _bucket(F.greatest(F.col(left_start), F.col(right_start)), width))
     ).drop("_bucket")

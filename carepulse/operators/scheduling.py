@@ -119,7 +119,6 @@ def available_slots_unbooked(db, start_date, end_date, min_hours=2, doctor_id=No
             HOUR_MICROS,
         )
         .select("availability_id", "calendar_date")
-        .distinct()
     )
     return cand.join(taken, ["availability_id", "calendar_date"], "left_anti").select(
         "doctor_id", "availability_id", "slot_start", "slot_end", "calendar_date"

@@ -414,10 +414,11 @@ def stream_payment_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Admit the payment table as a stream until it is drained; return every verdict."""
     db = _db(spark, path)
     folder = new_run_dir(spark, "ledger")
-    query = payment_ledger.start_payment_ledger(
+    queries = payment_ledger.start_payment_ledger(
         spark, feed_path(path, "payment"), db.invoice, f"{folder}/out", f"{folder}/checkpoint"
     )
-    query.awaitTermination()
+    for query in queries:
+        query.awaitTermination()
     return payment_ledger.ledger_verdicts(spark, f"{folder}/out")
 
 

@@ -1,15 +1,24 @@
 """Continuous payment admission with Structured Streaming.
 
-Payments arrive as a file stream in ``seq`` order. Each micro-batch is joined to the static
-opening state of the invoices, grouped by invoice and folded with ``applyInPandasWithState``:
-the per-invoice ledger (net, amount paid, status, last seq, payment ids seen) lives in the state
-store, so a refund that reopens an invoice months later is judged against the right balance.
-There is no watermark or timeout: an invoice can be paid or refunded at any time.
-
-Every batch writes its verdicts and the new state of the invoices it touched to folders named by
-batch id, overwriting only that batch's folder, so a batch replayed after a failure writes the
-same files again. With the checkpoint, a stopped query resumes where it left off and admits no
-payment twice.
+Payments arrive as a file stream in ``seq`` order and pass two streaming queries, each with one
+stateful step, chained through a file sink:
+
+1. Copy flagging, grouped by payment id: the state is the first seq seen for the id, so a
+   payment id that comes back under a later seq is flagged 'duplicate' wherever it points.
+2. Admission, grouped by invoice: the flagged rows are joined to the static opening state of
+   the invoices and folded with ``applyInPandasWithState``. The per-invoice ledger (net, amount
+   paid, status, last seq) lives in the state store, so a refund that reopens an invoice months
+   later is judged against the right balance.
+
+Both states are bounded per key: a hot invoice keeps one small ledger and a much-copied payment
+one number. There is no watermark or timeout: an invoice can be paid or refunded at any time.
+The file sink between the two queries commits whole micro-batches, so the second query never
+sees half of a batch and keeps ``seq`` order per invoice.
+
+Every admission batch writes its verdicts and the new state of the invoices it touched to
+folders named by batch id, overwriting only that batch's folder, so a batch replayed after a
+failure writes the same files again. With the checkpoints, stopped queries resume where they
+left off and admit no payment twice.
 """
 
 from __future__ import annotations
@@ -19,6 +28,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from carepulse import schema
@@ -31,18 +41,38 @@ from carepulse.operators.payments import (
     settled_invoices,
 )
 
-_STATE_SCHEMA = (
-    "found boolean, total long, paid long, status string, net long, last_seq long, seen string"
+_STATE_SCHEMA = "found boolean, total long, paid long, status string, net long, last_seq long"
+_FIRST_SEQ_SCHEMA = "first_seq long"
+_FEED_COLUMNS = ["seq", "payment_id", "invoice_id", "amount", "payment_method"]
+_FLAGGED_SCHEMA = (
+    "seq long, payment_id string, invoice_id string, amount decimal(10,2), "
+    "payment_method string, duplicate boolean"
 )
-_SEEN_SEP = "\n"
+
+
+def _flag_copies(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Flag the rows of one payment id whose seq is later than the first seq of the id."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    first = int(pdf["seq"].min())
+    if state.exists:
+        first = min(first, int(state.get[0]))
+    state.update((first,))
+    pdf["duplicate"] = pdf["seq"] > first
+    yield pdf[[*_FEED_COLUMNS, "duplicate"]]
+
+
+def flag_copies(payments_stream: DataFrame) -> DataFrame:
+    """The payment stream with ``duplicate``: the id was first seen under an earlier seq."""
+    return payments_stream.select(*_FEED_COLUMNS).groupBy("payment_id").applyInPandasWithState(
+        _flag_copies, _FLAGGED_SCHEMA, _FIRST_SEQ_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def _ledger_from_state(state_row) -> InvoiceLedger:
-    found, total, paid, status, net, last_seq, seen = state_row
+    found, total, paid, status, net, last_seq = state_row
     led = InvoiceLedger(bool(found), int(total), int(paid), status)
     led.net = int(net)
     led.last_seq = None if last_seq is None else int(last_seq)
-    led.seen = set(seen.split(_SEEN_SEP)) if seen else set()
     return led
 
 
@@ -61,27 +91,27 @@ def _admit_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         )
     inv_key = key[0]
     rows = []
-    for seq, pid, amt, method in zip(pdf["seq"].tolist(), pdf["payment_id"].tolist(),
-                                     pdf["amount_cents"].tolist(), pdf["method"].tolist()):
-        verdict = led.admit(int(seq), pid, int(amt), method, pid in led.seen)
+    for seq, pid, amt, method, dup in zip(pdf["seq"].tolist(), pdf["payment_id"].tolist(),
+                                          pdf["amount_cents"].tolist(), pdf["method"].tolist(),
+                                          pdf["duplicate"].tolist()):
+        verdict = led.admit(int(seq), pid, int(amt), method, bool(dup))
         if verdict is None:
             continue
-        led.seen.add(pid)
         rows.append(("verdict", int(seq), pid, inv_key, verdict,
                      led.paid if led.found else None, led.status if led.found else None))
     if led.found:
         rows.append(("state", None, None, inv_key, None, led.paid, led.status))
-    state.update((led.found, led.total, led.paid, led.status, led.net, led.last_seq,
-                  _SEEN_SEP.join(sorted(led.seen))))
+    state.update((led.found, led.total, led.paid, led.status, led.net, led.last_seq))
     yield pd.DataFrame(rows, columns=["kind", "seq", "payment_id", "invoice_key", "verdict",
                                       "paid_cents", "status"])
 
 
-def ledger_stream(payments_stream: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The streaming fold: verdict rows and per-batch invoice state rows."""
-    feed = payments_stream.select(
+def ledger_stream(flagged_stream: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The streaming fold of flagged payments: verdict rows and per-batch invoice state rows."""
+    feed = flagged_stream.select(
         "seq",
         "payment_id",
+        "duplicate",
         C.uuid_key("invoice_id").alias("invoice_key"),
         F.coalesce((F.col("amount") * 100).cast("long"), F.lit(0).cast("long")).alias(
             "amount_cents"),
@@ -107,19 +137,35 @@ def _write_batch(out_folder: str):
 
 def start_payment_ledger(spark: SparkSession, source: str, invoices: DataFrame, out_folder: str,
                          checkpoint: str, files_per_batch: int | None = None,
-                         available_now: bool = True):
-    """Start the ledger query over the payment files at ``source``; returns the query."""
+                         available_now: bool = True) -> list[StreamingQuery]:
+    """Start the two ledger queries over the payment files at ``source``.
+
+    With ``available_now`` the flagging query drains its input before admission starts, so
+    awaiting both returned queries processes everything present. Otherwise both run on.
+    """
     reader = spark.readStream.schema(schema.struct("payment"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    flagged_folder = f"{out_folder}/flagged"
+    flag_writer = (
+        flag_copies(reader.parquet(source)).writeStream.format("parquet")
+        .option("path", flagged_folder)
+        .option("checkpointLocation", f"{checkpoint}/flag")
+        .outputMode("append")
+    )
+    flag_writer = flag_writer.trigger(availableNow=True) if available_now else flag_writer
+    flag_query = flag_writer.start()
+    if available_now:
+        flag_query.awaitTermination()
+    # Read whole committed batches of the file sink (its log lists them), in arrival order.
+    flagged = spark.readStream.schema(_FLAGGED_SCHEMA).parquet(flagged_folder)
     writer = (
-        ledger_stream(stream, invoices).writeStream.foreachBatch(_write_batch(out_folder))
-        .option("checkpointLocation", checkpoint)
+        ledger_stream(flagged, invoices).writeStream.foreachBatch(_write_batch(out_folder))
+        .option("checkpointLocation", f"{checkpoint}/ledger")
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return [flag_query, writer.start()]
 
 
 def ledger_verdicts(spark: SparkSession, out_folder: str) -> DataFrame:

@@ -1,11 +1,19 @@
 """Invoice totals kept current while a feed of service-line changes arrives.
 
-Each micro-batch's changes are appended to a change log folder named by batch id. The lines and
-invoices are then rebuilt from the starting snapshots and every change logged so far, replayed in
-``seq`` order by the batch rule (``operators.changes.apply_service_changes``), and written as that
-batch's snapshot. Because the replay always sorts by ``seq``, a change that arrives late lands in
-its place and the result does not depend on how rows were grouped into batches; a batch replayed
-after a failure overwrites its own folders with the same content.
+Each micro-batch's changes are logged to a folder named by batch id, and the batch writes the
+full line and invoice snapshots it produces, plus a one-row progress marker with the largest seq
+applied so far. Two paths keep the result independent of how rows were grouped into batches:
+
+* In order (the usual case): every new change has a larger seq than anything applied before,
+  so the batch rule (``operators.changes.apply_service_changes``) continues from the previous
+  batch's snapshots with only this batch's changes. Work per batch grows with the batch and the
+  snapshots, not with the history of the feed.
+* Late: a change carries a seq at or below one already applied and is not a copy of a logged
+  change. The snapshots are then rebuilt from the starting tables and the whole log replayed in
+  ``seq`` order, so the late change lands in its place.
+
+A batch replayed after a failure reads only markers of earlier batches and overwrites its own
+folders with the same content.
 """
 
 from __future__ import annotations
@@ -15,6 +23,21 @@ from pyspark.sql import functions as F
 
 from carepulse import schema
 from carepulse.operators.changes import apply_service_changes
+from carepulse.sources.snapshots import path_exists
+
+
+def _previous(spark: SparkSession, out_folder: str, batch_id: int):
+    """(batch id, largest applied seq) of the last finished batch before ``batch_id``, or None."""
+    if not path_exists(spark, f"{out_folder}/progress"):
+        return None
+    rows = (
+        spark.read.parquet(f"{out_folder}/progress")
+        .filter(F.col("batch_id") < batch_id)
+        .orderBy(F.col("batch_id").desc())
+        .limit(1)
+        .collect()
+    )
+    return (rows[0]["batch_id"], rows[0]["max_seq"]) if rows else None
 
 
 def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
@@ -23,16 +46,37 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
         batch.dropDuplicates(["seq"]).write.mode("overwrite").parquet(
             f"{out_folder}/changes/batch_id={batch_id}"
         )
-        logged = spark.read.schema(schema.struct("line_change")).parquet(f"{out_folder}/changes")
+        cols = schema.columns("line_change")
         # Folders of batches after this one may exist when a batch is replayed; leave them out.
-        logged = spark.read.parquet(f"{out_folder}/changes").filter(
-            F.col("batch_id") <= batch_id
-        ).select(*logged.columns).dropDuplicates(["seq"])
-        new_lines, refreshed = apply_service_changes(lines, logged, invoices)
+        log = spark.read.parquet(f"{out_folder}/changes")
+        current = log.filter(F.col("batch_id") == batch_id).select(*cols)
+        prev = _previous(spark, out_folder, batch_id)
+        in_order = False
+        if prev is not None:
+            prev_id, prev_max = prev
+            behind = current.filter(F.col("seq") <= prev_max)
+            # Only rows at or below the applied seq need a look at the log: copies are harmless.
+            in_order = behind.isEmpty() or behind.join(
+                log.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti"
+            ).isEmpty()
+        if in_order:
+            base_lines = spark.read.parquet(f"{out_folder}/lines/batch_id={prev_id}")
+            base_inv = spark.read.parquet(f"{out_folder}/invoices/batch_id={prev_id}")
+            new_lines, refreshed = apply_service_changes(
+                base_lines, current.filter(F.col("seq") > prev_max),
+                base_inv.withColumnRenamed("refreshed", "_was"),
+            )
+            refreshed = refreshed.withColumn("refreshed", F.col("refreshed") | F.col("_was"))
+            refreshed = refreshed.drop("_was")
+        else:
+            replay = log.filter(F.col("batch_id") <= batch_id).select(*cols).dropDuplicates(["seq"])
+            new_lines, refreshed = apply_service_changes(lines, replay, invoices)
         new_lines.write.mode("overwrite").parquet(f"{out_folder}/lines/batch_id={batch_id}")
-        refreshed.select("invoice_id", "subtotal", "total_amount", "refreshed").write.mode(
-            "overwrite"
-        ).parquet(f"{out_folder}/invoices/batch_id={batch_id}")
+        refreshed.write.mode("overwrite").parquet(f"{out_folder}/invoices/batch_id={batch_id}")
+        applied = current.agg(F.max("seq").alias("max_seq"))
+        if prev is not None:
+            applied = applied.select(F.greatest("max_seq", F.lit(prev[1])).alias("max_seq"))
+        applied.write.mode("overwrite").parquet(f"{out_folder}/progress/batch_id={batch_id}")
     return write
 
 

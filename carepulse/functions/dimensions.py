@@ -1,26 +1,22 @@
-"""Joins to the small fixed catalogues and to dimensions whose size is checked before broadcast.
+"""Joins to the site and service catalogues.
 
-``clinic_location`` and ``service`` are fixed catalogues (a dozen sites, a few dozen services)
-and are always broadcast. Other dimensions (doctors, rooms, patients) grow with the data; for
-them we rely on adaptive execution, which turns a shuffle join into a broadcast join only when the
-runtime size of the side is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+Sites and services are small catalogues today (a dozen sites, a few dozen services), but nothing
+bounds them, so no broadcast is forced. Catalyst estimates each pruned scan from its Parquet file
+sizes and broadcasts it only under ``spark.sql.autoBroadcastJoinThreshold``; adaptive execution
+re-decides from the runtime size of the shuffled side. Past the threshold the join falls back to
+a sort-merge join, whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def catalogue(df: DataFrame) -> DataFrame:
-    """Mark a fixed catalogue (sites, services) for broadcast."""
-    return F.broadcast(df)
 
 
 def sites(db, *cols: str) -> DataFrame:
-    """The site catalogue, pruned to ``cols``, marked for broadcast."""
-    return catalogue(db.clinic_location.select(*cols))
+    """The site catalogue, pruned to ``cols``."""
+    return db.clinic_location.select(*cols)
 
 
 def services(db, *cols: str) -> DataFrame:
-    return catalogue(db.service.select(*cols))
+    """The service catalogue, pruned to ``cols``."""
+    return db.service.select(*cols)

@@ -44,6 +44,7 @@ from carepulse.operators.payments import (
 _STATE_SCHEMA = "found boolean, total long, paid long, status string, net long, last_seq long"
 _FIRST_SEQ_SCHEMA = "first_seq long"
 _FEED_COLUMNS = ["seq", "payment_id", "invoice_id", "amount", "payment_method"]
+_FOLD_COLUMNS = ("kind", "seq", "payment_id", "invoice_key", "verdict", "paid_cents", "status")
 _FLAGGED_SCHEMA = (
     "seq long, payment_id string, invoice_id string, amount decimal(10,2), "
     "payment_method string, duplicate boolean"
@@ -52,13 +53,15 @@ _FLAGGED_SCHEMA = (
 
 def _flag_copies(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Flag the rows of one payment id whose seq is later than the first seq of the id."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = int(pdf["seq"].min())
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    seqs = pdf["seq"].to_numpy()
+    first = int(seqs.min())
     if state.exists:
         first = min(first, int(state.get[0]))
     state.update((first,))
-    pdf["duplicate"] = pdf["seq"] > first
-    yield pdf[[*_FEED_COLUMNS, "duplicate"]]
+    pdf["duplicate"] = seqs > first
+    yield pdf
 
 
 def flag_copies(payments_stream: DataFrame) -> DataFrame:
@@ -77,33 +80,43 @@ def _ledger_from_state(state_row) -> InvoiceLedger:
 
 
 def _admit_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(pdf) > 1 and not pdf["seq"].is_monotonic_increasing:
+        pdf = pdf.sort_values("seq", kind="stable")
     if state.exists:
         led = _ledger_from_state(state.get)
     else:
-        first = pdf.iloc[0]
-        found = bool(pd.notna(first["found"]) and first["found"])
+        found = pdf["found"].iat[0]
+        found = bool(found) if found == found and found is not None else False
         led = InvoiceLedger(
             found,
-            int(first["total_cents"]) if found else 0,
-            int(first["open_paid_cents"]) if found else 0,
-            first["open_status"] if found else None,
+            int(pdf["total_cents"].iat[0]) if found else 0,
+            int(pdf["open_paid_cents"].iat[0]) if found else 0,
+            pdf["open_status"].iat[0] if found else None,
         )
     inv_key = key[0]
-    rows = []
+    out: dict[str, list] = {c: [] for c in _FOLD_COLUMNS}
+
+    def emit(kind, seq, pid, verdict):
+        out["kind"].append(kind)
+        out["seq"].append(seq)
+        out["payment_id"].append(pid)
+        out["invoice_key"].append(inv_key)
+        out["verdict"].append(verdict)
+        out["paid_cents"].append(led.paid if led.found else None)
+        out["status"].append(led.status if led.found else None)
+
     for seq, pid, amt, method, dup in zip(pdf["seq"].tolist(), pdf["payment_id"].tolist(),
                                           pdf["amount_cents"].tolist(), pdf["method"].tolist(),
                                           pdf["duplicate"].tolist()):
         verdict = led.admit(int(seq), pid, int(amt), method, bool(dup))
-        if verdict is None:
-            continue
-        rows.append(("verdict", int(seq), pid, inv_key, verdict,
-                     led.paid if led.found else None, led.status if led.found else None))
+        if verdict is not None:
+            emit("verdict", int(seq), pid, verdict)
     if led.found:
-        rows.append(("state", None, None, inv_key, None, led.paid, led.status))
+        emit("state", None, None, None)
     state.update((led.found, led.total, led.paid, led.status, led.net, led.last_seq))
-    yield pd.DataFrame(rows, columns=["kind", "seq", "payment_id", "invoice_key", "verdict",
-                                      "paid_cents", "status"])
+    yield pd.DataFrame(out)
 
 
 def ledger_stream(flagged_stream: DataFrame, invoices: DataFrame) -> DataFrame:

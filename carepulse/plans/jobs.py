@@ -50,6 +50,18 @@ def _db(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
 
 
+def _written_at(folder: str):
+    """A stage that writes a DataFrame once to ``folder`` and reads it back.
+
+    Jobs that write several outputs from one expensive step (a replayed change feed) use it so
+    the step runs once; the written table also cuts the lineage a lost executor would replay.
+    """
+    def stage(df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(folder)
+        return df.sparkSession.read.parquet(folder)
+    return stage
+
+
 # --- sources and snapshots -------------------------------------------------------------------
 
 def load_tables_job(spark: SparkSession, path: str) -> DataFrame:
@@ -354,8 +366,9 @@ def apply_service_changes(spark: SparkSession, path: str) -> DataFrame:
     """Apply the service-line feed, refresh touched invoices, write both snapshots."""
     db = _db(spark, path)
     folder = new_run_dir(spark, "line-changes")
-    new_lines, invoices = changes.apply_service_changes(db.appointment_service, db.line_change,
-                                                        db.invoice)
+    new_lines, invoices = changes.apply_service_changes(
+        db.appointment_service, db.line_change, db.invoice, _written_at(f"{folder}/replay")
+    )
     write_result(invoices.select("invoice_id", "subtotal", "total_amount", "refreshed"),
                  f"{folder}/invoices")
     write_snapshot(spark, {"appointment_service": new_lines, "invoice": invoices},
@@ -368,7 +381,8 @@ def billing_close(spark: SparkSession, path: str) -> DataFrame:
     db = _db(spark, path)
     folder = new_run_dir(spark, "billing-close")
     result, new_lines, closed = pipelines.billing_close(
-        db.appointment_service, db.line_change, db.invoice, db.payment
+        db.appointment_service, db.line_change, db.invoice, db.payment,
+        _written_at(f"{folder}/replay"),
     )
     write_result(result, f"{folder}/close")
     write_snapshot(spark, {"appointment_service": new_lines, "invoice": closed},

@@ -40,9 +40,21 @@ def _previous(spark: SparkSession, out_folder: str, batch_id: int):
     return (rows[0]["batch_id"], rows[0]["max_seq"]) if rows else None
 
 
+def _replay_stage(folder: str):
+    """Write one batch's replayed feed to ``folder`` (overwriting a failed attempt), read it back.
+
+    The batch writes both the line and the invoice snapshot from the replay, so it runs once.
+    """
+    def stage(df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(folder)
+        return df.sparkSession.read.parquet(folder)
+    return stage
+
+
 def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        stage = _replay_stage(f"{out_folder}/replay/batch_id={batch_id}")
         batch.dropDuplicates(["seq"]).write.mode("overwrite").parquet(
             f"{out_folder}/changes/batch_id={batch_id}"
         )
@@ -64,13 +76,13 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
             base_inv = spark.read.parquet(f"{out_folder}/invoices/batch_id={prev_id}")
             new_lines, refreshed = apply_service_changes(
                 base_lines, current.filter(F.col("seq") > prev_max),
-                base_inv.withColumnRenamed("refreshed", "_was"),
+                base_inv.withColumnRenamed("refreshed", "_was"), stage,
             )
             refreshed = refreshed.withColumn("refreshed", F.col("refreshed") | F.col("_was"))
             refreshed = refreshed.drop("_was")
         else:
             replay = log.filter(F.col("batch_id") <= batch_id).select(*cols).dropDuplicates(["seq"])
-            new_lines, refreshed = apply_service_changes(lines, replay, invoices)
+            new_lines, refreshed = apply_service_changes(lines, replay, invoices, stage)
         new_lines.write.mode("overwrite").parquet(f"{out_folder}/lines/batch_id={batch_id}")
         refreshed.write.mode("overwrite").parquet(f"{out_folder}/invoices/batch_id={batch_id}")
         applied = current.agg(F.max("seq").alias("max_seq"))

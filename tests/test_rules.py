@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from carepulse.operators import billing, changes
 from carepulse.sources.tables import Tables
 
@@ -147,7 +149,15 @@ def test_last_change_per_key_wins(spark):
     assert got == expected
 
 
-def test_service_line_feed_refreshes_touched_invoices(spark):
+def _written_to(folder):
+    def stage(df):
+        df.write.parquet(folder)
+        return df.sparkSession.read.parquet(folder)
+    return stage
+
+
+@pytest.mark.parametrize("staged", [False, True])
+def test_service_line_feed_refreshes_touched_invoices(spark, tmp_path, staged):
     lines = table(spark, "appointment_service", [
         _line("l8", "v5", "s10", "200"), _line("l1", "v1", "s1", "250"), _line("l2", "v1", "s5", "55"),
         _line("l3", "v3", "s2", "150"),
@@ -176,8 +186,10 @@ def test_service_line_feed_refreshes_touched_invoices(spark):
         change(6, "update", "l8", "v5", "s10", "200", 1),  # no amount change: touches nothing
         change(7, "rename", "l8"),                         # unknown op: ignored
     ]
+    # A staged replay is written once and read back; the results must not change.
+    stage = _written_to(str(tmp_path / "replay")) if staged else None
     new_lines, refreshed = changes.apply_service_changes(
-        lines, table(spark, "line_change", feed), invoices)
+        lines, table(spark, "line_change", feed), invoices, stage)
     by_id = {r["appointment_service_id"]: (r["appointment_id"], r["quantity"], r["unit_price"])
              for r in new_lines.collect()}
     assert by_id == {"l8": ("v5", 1, money("200")), "l1": ("v1", 1, money("250")),

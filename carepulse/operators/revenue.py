@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carepulse import schema
 from carepulse.functions import columns as C
 from carepulse.functions.dimensions import services, sites
+from carepulse.functions.ranking import rank_all, rank_top
 
 # Margin added around a local-date range when filtering raw UTC instants, so the filter can be
 # pushed to the Parquet scan: no zone is more than 14 hours from UTC.
@@ -127,8 +128,8 @@ def doctor_leaderboard(db, start_date, end_date, by_visit: bool = False) -> Data
         F.coalesce(F.col("total_appointments"), F.lit(0)).cast("long").alias("total_appointments"),
         C.amount(F.coalesce(F.round(F.col("billed"), 2), F.lit(0))).alias("total_billed"),
     )
-    rank = F.rank().over(Window.orderBy(F.col("total_billed").desc()))
-    return out.select(rank.cast("int").alias("revenue_rank"), "*").orderBy("revenue_rank")
+    ranked = rank_all(out, [F.col("total_billed").desc()], "revenue_rank")
+    return ranked.select("revenue_rank", *out.columns).orderBy("revenue_rank")
 
 
 def no_show_rates(db) -> DataFrame:
@@ -269,12 +270,9 @@ def doctor_growth(db, as_of, k: int = 10, rank_by: str = "revenue") -> DataFrame
         order = [F.col("revenue_this_month").desc()]
     else:
         raise ValueError(f"rank_by must be 'revenue' or 'growth', not {rank_by!r}")
-    ranked = rows.withColumn("revenue_rank", F.rank().over(Window.orderBy(*order)).cast("int"))
-    return (
-        ranked.orderBy(*order, F.col("doctor_id"))
-        .limit(k)
-        .drop("doctor_id")
-    )
+    tie_break = [F.col("doctor_id")]
+    ranked = rank_top(rows, order, k, "revenue_rank", tie_break)
+    return ranked.orderBy(*order, *tie_break).drop("doctor_id")
 
 
 def top_prescribers(db, k: int = 3) -> DataFrame:
@@ -336,8 +334,7 @@ def doctor_revenue_rank(db) -> DataFrame:
         .groupBy("doctor_id")
         .agg(C.amount(F.sum("billed")).alias("total_revenue"))
     )
-    rank = F.rank().over(Window.orderBy(F.col("total_revenue").desc()))
-    return totals.withColumn("doctor_rank", rank.cast("int"))
+    return rank_all(totals, [F.col("total_revenue").desc()], "doctor_rank")
 
 
 def doctor_revenue_position(db) -> DataFrame:
@@ -353,8 +350,8 @@ def doctor_revenue_position(db) -> DataFrame:
         .groupBy("doctor_id")
         .agg(C.amount(F.sum("billed")).alias("total_revenue"))
     )
-    pos = F.row_number().over(Window.orderBy(F.col("total_revenue").desc(), F.col("doctor_id")))
-    return totals.withColumn("rank", pos.cast("int"))
+    return rank_all(totals, [F.col("total_revenue").desc(), F.col("doctor_id")], "rank",
+                    unique=True)
 
 
 def invoiced_revenue_by_month(db, once_per_invoice: bool = False) -> DataFrame:

@@ -43,6 +43,8 @@ PRESCRIBER_SITE = "Harborview Family Clinic"
 PAYMENT_MONTHS = (5, 6)
 # Old cancelled visits are purged when scheduled before this instant.
 PURGE_BEFORE = "2025-01-01T00:00:00Z"
+# Files a streaming micro-batch takes at most, which bounds the rows one batch holds.
+STREAM_FILES_PER_BATCH = 64
 
 
 def _db(spark: SparkSession, path: str) -> Tables:
@@ -429,7 +431,8 @@ def stream_payment_ledger(spark: SparkSession, path: str) -> DataFrame:
     db = _db(spark, path)
     folder = new_run_dir(spark, "ledger")
     queries = payment_ledger.start_payment_ledger(
-        spark, feed_path(path, "payment"), db.invoice, f"{folder}/out", f"{folder}/checkpoint"
+        spark, feed_path(path, "payment"), db.invoice, f"{folder}/out", f"{folder}/checkpoint",
+        files_per_batch=STREAM_FILES_PER_BATCH,
     )
     for query in queries:
         query.awaitTermination()
@@ -442,7 +445,7 @@ def stream_invoice_totals(spark: SparkSession, path: str) -> DataFrame:
     folder = new_run_dir(spark, "totals")
     query = invoice_stream.start_invoice_totals(
         spark, feed_path(path, "line_change"), db.appointment_service, db.invoice,
-        f"{folder}/out", f"{folder}/checkpoint",
+        f"{folder}/out", f"{folder}/checkpoint", files_per_batch=STREAM_FILES_PER_BATCH,
     )
     query.awaitTermination()
     return invoice_stream.latest_invoice_totals(spark, f"{folder}/out")

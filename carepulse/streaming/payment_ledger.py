@@ -12,8 +12,11 @@ stateful step, chained through a file sink:
 
 Both states are bounded per key: a hot invoice keeps one small ledger and a much-copied payment
 one number. There is no watermark or timeout: an invoice can be paid or refunded at any time.
-The file sink between the two queries commits whole micro-batches, so the second query never
-sees half of a batch and keeps ``seq`` order per invoice.
+Micro-batches of both queries are bounded by ``files_per_batch``, so a group held in memory is
+at most one key's rows of one batch. The flagged rows are written partitioned by invoice, one
+file per partition and batch, and the second query takes the sink's files in commit order; an
+invoice's rows of one flag batch therefore arrive in one admission batch, and later batches
+bring only later ``seq`` values.
 
 Every admission batch writes its verdicts and the new state of the invoices it touched to
 folders named by batch id, overwriting only that batch's folder, so a batch replayed after a
@@ -160,8 +163,13 @@ def start_payment_ledger(spark: SparkSession, source: str, invoices: DataFrame,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     flagged_folder = f"{out_folder}/flagged"
+    # Each flag batch writes one file per invoice partition, so all rows of one invoice from one
+    # batch sit in one file and a bounded admission batch never splits them.
     flag_writer = (
-        flag_copies(reader.parquet(source)).writeStream.format("parquet")
+        flag_copies(reader.parquet(source))
+        .withColumn("_invoice_part", C.uuid_key("invoice_id"))
+        .repartition("_invoice_part").drop("_invoice_part")
+        .writeStream.format("parquet")
         .option("path", flagged_folder)
         .option("checkpointLocation", f"{checkpoint}/flag")
         .outputMode("append")
@@ -170,8 +178,12 @@ def start_payment_ledger(spark: SparkSession, source: str, invoices: DataFrame,
     flag_query = flag_writer.start()
     if available_now:
         flag_query.awaitTermination()
-    # Read whole committed batches of the file sink (its log lists them), in arrival order.
-    flagged = spark.readStream.schema(_FLAGGED_SCHEMA).parquet(flagged_folder)
+    # The file sink's log lists committed files batch by batch, and the source takes them in that
+    # order, so an invoice's rows reach admission batch after batch in seq order.
+    flagged_reader = spark.readStream.schema(_FLAGGED_SCHEMA)
+    if files_per_batch:
+        flagged_reader = flagged_reader.option("maxFilesPerTrigger", files_per_batch)
+    flagged = flagged_reader.parquet(flagged_folder)
     writer = (
         ledger_stream(flagged, invoices).writeStream.foreachBatch(_write_batch(out_folder))
         .option("checkpointLocation", f"{checkpoint}/ledger")

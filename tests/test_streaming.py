@@ -67,6 +67,23 @@ def test_payment_stream_equals_batch_across_restart(spark, tmp_path):
     assert current == settled
 
 
+def test_payment_stream_with_a_hot_invoice_in_small_batches(spark, tmp_path):
+    invoices = _invoices(spark)
+    rows = _payment_rows(seed=11, n=150)
+    for row in rows[::3]:
+        row["invoice_id"] = "i1"  # a third of all payments go to one invoice
+    rows += rows[40:44]  # copies arriving later in the feed
+    src, out, ckpt = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt"
+    _write_parts(spark, rows, src, 7, "payment")
+    for q in payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
+                                                 files_per_batch=2):
+        q.awaitTermination()
+    streamed = sorted(tuple(r) for r in payment_ledger.ledger_verdicts(spark, out).collect())
+    batch = sorted(tuple(r) for r in
+                   payments.admit_payments(invoices, table(spark, "payment", rows)).collect())
+    assert streamed == batch
+
+
 def test_line_change_stream_equals_batch_with_late_rows(spark, tmp_path):
     lines = table(spark, "appointment_service", [
         {"appointment_service_id": f"l{n}", "appointment_id": f"v{n % 3}", "service_id": "s1",

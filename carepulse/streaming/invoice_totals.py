@@ -1,19 +1,23 @@
 """Invoice totals kept current while a feed of service-line changes arrives.
 
-Each micro-batch's changes are logged to a folder named by batch id, and the batch writes the
-full line and invoice snapshots it produces, plus a one-row progress marker with the largest seq
-applied so far. Two paths keep the result independent of how rows were grouped into batches:
-
-* In order (the usual case): every new change has a larger seq than anything applied before,
-  so the batch rule (``operators.changes.apply_service_changes``) continues from the previous
-  batch's snapshots with only this batch's changes. Work per batch grows with the batch and the
-  snapshots, not with the history of the feed.
-* Late: a change carries a seq at or below one already applied and is not a copy of a logged
-  change. The snapshots are then rebuilt from the starting tables and the whole log replayed in
-  ``seq`` order, so the late change lands in its place.
-
-A batch replayed after a failure reads only markers of earlier batches and overwrites its own
-folders with the same content.
+Each micro-batch's changes are logged to a folder named by batch id. A batch writes the line
+table it produces, the visits each changed line has touched over its history, and the invoice
+table, plus a one-row progress marker with the largest seq applied so far.
+
+Each line's history is independent of every other line's, so a batch replays lines, not the
+feed:
+
+* In-order changes (seq above everything applied before) continue from the previous batch's
+  line table; only this batch's changes are folded.
+* A late change (seq at or below one already applied, and not a copy of a logged change) puts
+  its line's history out of order. Only the lines with late changes are rebuilt, from the
+  starting table and their logged changes in ``seq`` order; their earlier touches are replaced.
+
+An invoice is refreshed when a change ever touched its visit, and its totals come from the
+visit's final lines, so every batch recomputes invoices from the starting invoice table, the
+touched visits and the new line table, whichever way the lines were reached. The result does not
+depend on how rows were grouped into batches. A batch replayed after a failure reads only
+markers of earlier batches and overwrites its own folders with the same content.
 """
 
 from __future__ import annotations
@@ -22,9 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse import schema
-from carepulse.operators.changes import apply_service_changes
+from carepulse.operators.changes import (
+    fold_line_changes,
+    lines_after_fold,
+    refresh_touched_invoices,
+)
 from carepulse.sources.snapshots import path_exists
 
+_LINE = "appointment_service_id"
+
 
 def _previous(spark: SparkSession, out_folder: str, batch_id: int):
     """(batch id, largest applied seq) of the last finished batch before ``batch_id``, or None."""
@@ -40,10 +50,10 @@ def _previous(spark: SparkSession, out_folder: str, batch_id: int):
     return (rows[0]["batch_id"], rows[0]["max_seq"]) if rows else None
 
 
-def _replay_stage(folder: str):
-    """Write one batch's replayed feed to ``folder`` (overwriting a failed attempt), read it back.
+def _staged(folder: str):
+    """Write a fold's output to ``folder`` (overwriting a failed attempt) and read it back.
 
-    The batch writes both the line and the invoice snapshot from the replay, so it runs once.
+    The new lines and the touches both come from the fold, so it runs once per batch.
     """
     def stage(df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(folder)
@@ -51,39 +61,66 @@ def _replay_stage(folder: str):
     return stage
 
 
+def _replay(base: DataFrame, feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Fold ``feed`` over the lines ``base``: (lines after, touch rows of line and visit)."""
+    folded = _staged(folder)(fold_line_changes(base, feed))
+    touches = folded.filter(F.col("kind") == "touch").select(_LINE, "appointment_id")
+    return lines_after_fold(base, feed, folded), touches
+
+
 def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = _replay_stage(f"{out_folder}/replay/batch_id={batch_id}")
+        scratch = f"{out_folder}/replay/batch_id={batch_id}"
         batch.dropDuplicates(["seq"]).write.mode("overwrite").parquet(
             f"{out_folder}/changes/batch_id={batch_id}"
         )
         cols = schema.columns("line_change")
         # Folders of batches after this one may exist when a batch is replayed; leave them out.
-        log = spark.read.parquet(f"{out_folder}/changes")
+        log = spark.read.parquet(f"{out_folder}/changes").filter(F.col("batch_id") <= batch_id)
         current = log.filter(F.col("batch_id") == batch_id).select(*cols)
         prev = _previous(spark, out_folder, batch_id)
-        in_order = False
-        if prev is not None:
+        if prev is None:
+            base_lines, fresh, late_lines = lines, current, None
+            touched_before = None
+        else:
             prev_id, prev_max = prev
+            base_lines = spark.read.parquet(f"{out_folder}/lines/batch_id={prev_id}")
+            touched_before = spark.read.parquet(f"{out_folder}/touches/batch_id={prev_id}")
             behind = current.filter(F.col("seq") <= prev_max)
-            # Only rows at or below the applied seq need a look at the log: copies are harmless.
-            in_order = behind.isEmpty() or behind.join(
+            # Rows at or below the applied seq are copies unless the log lacks their seq.
+            late = behind.join(
                 log.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti"
-            ).isEmpty()
-        if in_order:
-            base_lines = spark.read.parquet(f"{out_folder}/lines/batch_id={prev_id}")
-            base_inv = spark.read.parquet(f"{out_folder}/invoices/batch_id={prev_id}")
-            new_lines, refreshed = apply_service_changes(
-                base_lines, current.filter(F.col("seq") > prev_max),
-                base_inv.withColumnRenamed("refreshed", "_was"), stage,
             )
-            refreshed = refreshed.withColumn("refreshed", F.col("refreshed") | F.col("_was"))
-            refreshed = refreshed.drop("_was")
+            late_lines = None if late.isEmpty() else late.select(_LINE).distinct()
+            fresh = current.filter(F.col("seq") > prev_max)
+        if late_lines is None:
+            new_lines, touches = _replay(base_lines, fresh, f"{scratch}/fresh")
+            if touched_before is not None:
+                touches = touched_before.unionByName(touches)
         else:
-            replay = log.filter(F.col("batch_id") <= batch_id).select(*cols).dropDuplicates(["seq"])
-            new_lines, refreshed = apply_service_changes(lines, replay, invoices, stage)
+            kept = base_lines.join(late_lines, _LINE, "left_anti")
+            fresh = fresh.join(late_lines, _LINE, "left_anti")
+            lines_fresh, touches_fresh = _replay(kept, fresh, f"{scratch}/fresh")
+            history = (log.select(*cols).dropDuplicates(["seq"])
+                       .join(late_lines, _LINE, "left_semi"))
+            start = lines.join(late_lines, _LINE, "left_semi")
+            lines_late, touches_late = _replay(start, history, f"{scratch}/late")
+            new_lines = lines_fresh.unionByName(lines_late)
+            touches = (
+                touched_before.join(late_lines, _LINE, "left_anti")
+                .unionByName(touches_fresh)
+                .unionByName(touches_late)
+            )
         new_lines.write.mode("overwrite").parquet(f"{out_folder}/lines/batch_id={batch_id}")
+        touches.distinct().write.mode("overwrite").parquet(
+            f"{out_folder}/touches/batch_id={batch_id}"
+        )
+        new_lines = spark.read.parquet(f"{out_folder}/lines/batch_id={batch_id}")
+        touched = spark.read.parquet(f"{out_folder}/touches/batch_id={batch_id}").select(
+            "appointment_id"
+        ).distinct()
+        refreshed = refresh_touched_invoices(invoices, new_lines, touched)
         refreshed.write.mode("overwrite").parquet(f"{out_folder}/invoices/batch_id={batch_id}")
         applied = current.agg(F.max("seq").alias("max_seq"))
         if prev is not None:
@@ -114,3 +151,9 @@ def latest_invoice_totals(spark: SparkSession, out_folder: str) -> DataFrame:
     return inv.join(F.broadcast(last), "batch_id").select(
         "invoice_id", "subtotal", "total_amount", "refreshed"
     )
+
+
+def latest_lines(spark: SparkSession, out_folder: str) -> DataFrame:
+    """The service-line table of the last completed batch."""
+    progress = spark.read.parquet(f"{out_folder}/progress").agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{out_folder}/lines/batch_id={progress}")

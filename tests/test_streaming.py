@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from carepulse.operators import changes, payments
 from carepulse.streaming import invoice_totals, payment_ledger
 
@@ -110,7 +112,44 @@ def test_line_change_stream_equals_batch_with_late_rows(spark, tmp_path):
                                             files_per_batch=1)
     q.awaitTermination()
     streamed = sorted(tuple(r) for r in invoice_totals.latest_invoice_totals(spark, out).collect())
-    _, refreshed = changes.apply_service_changes(lines, table(spark, "line_change", feed), invoices)
+    new_lines, refreshed = changes.apply_service_changes(
+        lines, table(spark, "line_change", feed), invoices)
     batch = sorted(tuple(r) for r in
                    refreshed.select("invoice_id", "subtotal", "total_amount", "refreshed").collect())
     assert streamed == batch
+    streamed_lines = sorted(tuple(r) for r in invoice_totals.latest_lines(spark, out).collect())
+    assert streamed_lines == sorted(tuple(r) for r in new_lines.collect())
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_line_change_stream_with_shuffled_arrival(spark, tmp_path, seed):
+    rng = random.Random(seed)
+    lines = table(spark, "appointment_service", [
+        {"appointment_service_id": f"l{n}", "appointment_id": f"v{n % 4}", "service_id": "s1",
+         "quantity": 1, "unit_price": money("10")} for n in range(5)
+    ])
+    invoices = table(spark, "invoice", [
+        {"invoice_id": f"i{n}{suffix}", "appointment_id": f"v{n}", "patient_id": "p1",
+         "subtotal": money(0), "discount": money("2"), "tax": money("1"),
+         "total_amount": money(0), "amount_paid": money(0), "status": "issued"}
+        for n in range(5) for suffix in ("a", "b")
+    ])
+    feed = [{"seq": seq, "op": rng.choice(["insert", "update", "update", "delete", "noop"]),
+             "appointment_service_id": f"l{rng.randint(0, 7)}",
+             "appointment_id": f"v{rng.randint(0, 4)}", "service_id": "s2",
+             "quantity": rng.randint(1, 2), "unit_price": money(rng.choice(["5", "10"])),
+             "changed_at": ts("2025-06-01T00:00:00")} for seq in range(1, 61)]
+    arriving = feed[:]
+    rng.shuffle(arriving)  # every batch after the first may carry late changes
+    arriving += rng.sample(feed, 6)  # copies
+    src, out, ckpt = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt"
+    _write_parts(spark, arriving, src, 5, "line_change")
+    invoice_totals.start_invoice_totals(spark, f"{src}/*", lines, invoices, out, ckpt,
+                                        files_per_batch=1).awaitTermination()
+    new_lines, refreshed = changes.apply_service_changes(
+        lines, table(spark, "line_change", feed), invoices)
+    streamed = sorted(tuple(r) for r in invoice_totals.latest_invoice_totals(spark, out).collect())
+    assert streamed == sorted(tuple(r) for r in refreshed.select(
+        "invoice_id", "subtotal", "total_amount", "refreshed").collect())
+    streamed_lines = sorted(tuple(r) for r in invoice_totals.latest_lines(spark, out).collect())
+    assert streamed_lines == sorted(tuple(r) for r in new_lines.collect())

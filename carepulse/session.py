@@ -34,9 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
         # A single-machine session: the local disk is shared by every executor thread.
+        # The option itself is fixed once the session starts; the context's folder is not.
         path = tempfile.mkdtemp(prefix="carepulse-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

@@ -448,5 +448,5 @@ def stream_invoice_totals(spark: SparkSession, path: str) -> DataFrame:
         f"{folder}/out", f"{folder}/checkpoint", files_per_batch=STREAM_FILES_PER_BATCH,
     )
     query.awaitTermination()
-    return invoice_stream.latest_invoice_totals(spark, f"{folder}/out")
+    return invoice_stream.latest_invoice_totals(spark, f"{folder}/out", db.invoice)
 

@@ -1,23 +1,29 @@
 """Invoice totals kept current while a feed of service-line changes arrives.
 
-Each micro-batch's changes are logged to a folder named by batch id. A batch writes the line
-table it produces, the visits each changed line has touched over its history, and the invoice
-table, plus a one-row progress marker with the largest seq applied so far.
-
-Each line's history is independent of every other line's, so a batch replays lines, not the
-feed:
-
-* In-order changes (seq above everything applied before) continue from the previous batch's
-  line table; only this batch's changes are folded.
-* A late change (seq at or below one already applied, and not a copy of a logged change) puts
-  its line's history out of order. Only the lines with late changes are rebuilt, from the
-  starting table and their logged changes in ``seq`` order; their earlier touches are replaced.
-
-An invoice is refreshed when a change ever touched its visit, and its totals come from the
-visit's final lines, so every batch recomputes invoices from the starting invoice table, the
-touched visits and the new line table, whichever way the lines were reached. The result does not
-depend on how rows were grouped into batches. A batch replayed after a failure reads only
-markers of earlier batches and overwrites its own folders with the same content.
+State is kept as per-batch deltas below the output folder, so a micro-batch writes only what it
+changed, never a whole table:
+
+* ``changes/batch_id=N``: the batch's changes (copies within the batch dropped), the log.
+* ``lines/batch_id=N``: the final state of every line the batch changed, deleted lines included
+  as rows with ``present`` false.
+* ``touches/batch_id=N``: (line, visit) for each visit a change of the batch touched, and
+  ``replaced/batch_id=N``: lines whose whole history the batch rebuilt (their earlier touches
+  no longer count).
+* ``invoices/batch_id=N``: refreshed or restored totals of the invoices of the visits the batch
+  affected.
+* ``progress/batch_id=N``: the largest seq applied so far, written last; a batch without it
+  is unfinished and ignored.
+
+The current table of lines (or invoices) is the starting table with each key's latest delta
+laid over it, found by ``max_by`` on the batch id. Each line's history is independent of the
+others: in-order changes (seq above everything applied before) are folded from the current
+state of the lines they name, and a late change (seq at or below one already applied, not a
+copy) makes its line be rebuilt from the starting table and its logged changes in seq order.
+An invoice is refreshed when a change ever touched its visit, with totals from the visit's
+current lines; a batch recomputes exactly the visits it touched or whose touches it replaced.
+The result does not depend on how rows were grouped into batches. A batch replayed after a
+failure reads only finished earlier batches and overwrites its own folders with the same
+content.
 """
 
 from __future__ import annotations
@@ -26,52 +32,118 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse import schema
-from carepulse.operators.changes import (
-    fold_line_changes,
-    lines_after_fold,
-    refresh_touched_invoices,
-)
+from carepulse.functions import columns as C
+from carepulse.operators.changes import fold_line_changes, refresh_touched_invoices
 from carepulse.sources.snapshots import path_exists
 
 _LINE = "appointment_service_id"
+_STATE = ["present", "appointment_id", "service_id", "quantity", "price_cents", "notes",
+          "created_at"]
+_SCHEMAS = {
+    "lines": "appointment_service_id string, present boolean, appointment_id string, "
+             "service_id string, quantity int, price_cents long, notes string, "
+             "created_at timestamp, batch_id long",
+    "touches": "appointment_service_id string, appointment_id string, batch_id long",
+    "replaced": "appointment_service_id string, batch_id long",
+    "invoices": "invoice_id string, subtotal decimal(20,2), total_amount decimal(20,2), "
+                "refreshed boolean, batch_id long",
+    "progress": "max_seq long, batch_id long",
+}
 
 
 def _previous(spark: SparkSession, out_folder: str, batch_id: int):
     """(batch id, largest applied seq) of the last finished batch before ``batch_id``, or None."""
-    if not path_exists(spark, f"{out_folder}/progress"):
+    progress = _deltas(spark, out_folder, "progress", batch_id - 1)
+    if progress is None:
         return None
-    rows = (
-        spark.read.parquet(f"{out_folder}/progress")
-        .filter(F.col("batch_id") < batch_id)
-        .orderBy(F.col("batch_id").desc())
-        .limit(1)
-        .collect()
-    )
+    rows = progress.orderBy(F.col("batch_id").desc()).limit(1).collect()
     return (rows[0]["batch_id"], rows[0]["max_seq"]) if rows else None
 
 
-def _staged(folder: str):
-    """Write a fold's output to ``folder`` (overwriting a failed attempt) and read it back.
+def _deltas(spark: SparkSession, out_folder: str, kind: str, upto: int) -> DataFrame | None:
+    """Rows of ``kind`` written by batches up to ``upto``, or None before the first."""
+    folder = f"{out_folder}/{kind}"
+    if upto < 0 or not path_exists(spark, folder):
+        return None
+    return spark.read.schema(_SCHEMAS[kind]).parquet(folder).filter(F.col("batch_id") <= upto)
 
-    The new lines and the touches both come from the fold, so it runs once per batch.
-    """
+
+def _staged(folder: str):
+    """Write a fold's output to ``folder`` (overwriting a failed attempt) and read it back."""
     def stage(df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(folder)
         return df.sparkSession.read.parquet(folder)
     return stage
 
 
-def _replay(base: DataFrame, feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Fold ``feed`` over the lines ``base``: (lines after, touch rows of line and visit)."""
+def _as_lines(state: DataFrame) -> DataFrame:
+    """Present line states in the declared line columns."""
+    return state.filter(F.col("present")).select(
+        _LINE,
+        "appointment_id",
+        "service_id",
+        F.col("quantity").cast("short").alias("quantity"),
+        (F.col("price_cents").cast("decimal(20,0)") / 100).cast(schema.MONEY).alias("unit_price"),
+        "notes",
+        "created_at",
+    )
+
+
+def current_lines(spark: SparkSession, lines: DataFrame, out_folder: str, upto: int,
+                  ids: DataFrame | None = None, visits: DataFrame | None = None) -> DataFrame:
+    """The line table after batch ``upto``, optionally only some line ids or some visits."""
+    base = lines.select(*schema.columns("appointment_service"))
+    deltas = _deltas(spark, out_folder, "lines", upto)
+    if ids is not None:
+        base = base.join(ids, _LINE, "left_semi")
+        deltas = None if deltas is None else deltas.join(ids, _LINE, "left_semi")
+    if deltas is None:
+        out = base
+    else:
+        latest = deltas.groupBy(_LINE).agg(
+            F.max_by(F.struct(*_STATE), "batch_id").alias("s")
+        ).select(_LINE, "s.*")
+        if visits is not None:
+            base = base.join(visits, "appointment_id", "left_semi")
+        out = base.join(latest.select(_LINE), _LINE, "left_anti").unionByName(_as_lines(latest))
+    if visits is not None:
+        out = out.join(visits, "appointment_id", "left_semi")
+    return out
+
+
+def _touches(spark: SparkSession, out_folder: str, upto: int,
+             visits: DataFrame | None = None) -> DataFrame | None:
+    """(line, visit) touches in force after batch ``upto``: none from before a line's rebuild."""
+    touches = _deltas(spark, out_folder, "touches", upto)
+    if touches is None:
+        return None
+    if visits is not None:
+        touches = touches.join(visits, "appointment_id", "left_semi")
+    replaced = _deltas(spark, out_folder, "replaced", upto)
+    if replaced is not None:
+        rebuilt = replaced.groupBy(_LINE).agg(F.max("batch_id").alias("_rebuilt"))
+        touches = touches.join(rebuilt, _LINE, "left").filter(
+            F.col("_rebuilt").isNull() | (F.col("batch_id") >= F.col("_rebuilt"))
+        ).drop("_rebuilt")
+    return touches
+
+
+def _fold(base: DataFrame, feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Fold ``feed`` over ``base``: (final state of each changed line, touch rows)."""
     folded = _staged(folder)(fold_line_changes(base, feed))
+    states = folded.filter(F.col("kind") == "line").select(_LINE, *_STATE)
     touches = folded.filter(F.col("kind") == "touch").select(_LINE, "appointment_id")
-    return lines_after_fold(base, feed, folded), touches
+    return states, touches
 
 
 def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         scratch = f"{out_folder}/replay/batch_id={batch_id}"
+
+        def put(df: DataFrame, kind: str) -> None:
+            df.write.mode("overwrite").parquet(f"{out_folder}/{kind}/batch_id={batch_id}")
+
         batch.dropDuplicates(["seq"]).write.mode("overwrite").parquet(
             f"{out_folder}/changes/batch_id={batch_id}"
         )
@@ -80,52 +152,49 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
         log = spark.read.parquet(f"{out_folder}/changes").filter(F.col("batch_id") <= batch_id)
         current = log.filter(F.col("batch_id") == batch_id).select(*cols)
         prev = _previous(spark, out_folder, batch_id)
-        if prev is None:
-            base_lines, fresh, late_lines = lines, current, None
-            touched_before = None
-        else:
+        prev_id, late_lines, fresh = -1, None, current
+        if prev is not None:
             prev_id, prev_max = prev
-            base_lines = spark.read.parquet(f"{out_folder}/lines/batch_id={prev_id}")
-            touched_before = spark.read.parquet(f"{out_folder}/touches/batch_id={prev_id}")
-            behind = current.filter(F.col("seq") <= prev_max)
             # Rows at or below the applied seq are copies unless the log lacks their seq.
-            late = behind.join(
+            late = current.filter(F.col("seq") <= prev_max).join(
                 log.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti"
             )
             late_lines = None if late.isEmpty() else late.select(_LINE).distinct()
             fresh = current.filter(F.col("seq") > prev_max)
-        if late_lines is None:
-            new_lines, touches = _replay(base_lines, fresh, f"{scratch}/fresh")
-            if touched_before is not None:
-                touches = touched_before.unionByName(touches)
-        else:
-            kept = base_lines.join(late_lines, _LINE, "left_anti")
+        if late_lines is not None:
             fresh = fresh.join(late_lines, _LINE, "left_anti")
-            lines_fresh, touches_fresh = _replay(kept, fresh, f"{scratch}/fresh")
+        base = current_lines(spark, lines, out_folder, prev_id,
+                             ids=fresh.select(_LINE).distinct())
+        states, touches = _fold(base, fresh, f"{scratch}/fresh")
+        affected = touches.select("appointment_id")
+        if late_lines is not None:
             history = (log.select(*cols).dropDuplicates(["seq"])
                        .join(late_lines, _LINE, "left_semi"))
             start = lines.join(late_lines, _LINE, "left_semi")
-            lines_late, touches_late = _replay(start, history, f"{scratch}/late")
-            new_lines = lines_fresh.unionByName(lines_late)
-            touches = (
-                touched_before.join(late_lines, _LINE, "left_anti")
-                .unionByName(touches_fresh)
-                .unionByName(touches_late)
-            )
-        new_lines.write.mode("overwrite").parquet(f"{out_folder}/lines/batch_id={batch_id}")
-        touches.distinct().write.mode("overwrite").parquet(
-            f"{out_folder}/touches/batch_id={batch_id}"
+            late_states, late_touches = _fold(start, history, f"{scratch}/late")
+            states = states.unionByName(late_states)
+            touches = touches.unionByName(late_touches)
+            affected = affected.unionByName(late_touches.select("appointment_id"))
+            before = _touches(spark, out_folder, prev_id)
+            if before is not None:
+                affected = affected.unionByName(
+                    before.join(late_lines, _LINE, "left_semi").select("appointment_id")
+                )
+            put(late_lines, "replaced")
+        put(states, "lines")
+        put(touches.distinct(), "touches")
+        visits = affected.filter(F.col("appointment_id").isNotNull()).distinct()
+        touched = _touches(spark, out_folder, batch_id, visits).select("appointment_id").distinct()
+        refreshed = refresh_touched_invoices(
+            invoices.join(visits, "appointment_id", "left_semi"),
+            current_lines(spark, lines, out_folder, batch_id, visits=visits),
+            touched,
         )
-        new_lines = spark.read.parquet(f"{out_folder}/lines/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{out_folder}/touches/batch_id={batch_id}").select(
-            "appointment_id"
-        ).distinct()
-        refreshed = refresh_touched_invoices(invoices, new_lines, touched)
-        refreshed.write.mode("overwrite").parquet(f"{out_folder}/invoices/batch_id={batch_id}")
+        put(refreshed.select("invoice_id", "subtotal", "total_amount", "refreshed"), "invoices")
         applied = current.agg(F.max("seq").alias("max_seq"))
         if prev is not None:
             applied = applied.select(F.greatest("max_seq", F.lit(prev[1])).alias("max_seq"))
-        applied.write.mode("overwrite").parquet(f"{out_folder}/progress/batch_id={batch_id}")
+        put(applied, "progress")
     return write
 
 
@@ -144,16 +213,33 @@ def start_invoice_totals(spark: SparkSession, source: str, lines: DataFrame, inv
     return writer.start()
 
 
-def latest_invoice_totals(spark: SparkSession, out_folder: str) -> DataFrame:
-    """The invoice totals of the last completed batch."""
-    inv = spark.read.parquet(f"{out_folder}/invoices")
-    last = inv.agg(F.max("batch_id").alias("batch_id"))
-    return inv.join(F.broadcast(last), "batch_id").select(
-        "invoice_id", "subtotal", "total_amount", "refreshed"
+def _last_finished(spark: SparkSession, out_folder: str) -> int:
+    progress = spark.read.schema(_SCHEMAS["progress"]).parquet(f"{out_folder}/progress")
+    last = progress.agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else int(last)
+
+
+def latest_invoice_totals(spark: SparkSession, out_folder: str, invoices: DataFrame) -> DataFrame:
+    """Every invoice's totals after the last finished batch, with ``refreshed``."""
+    stored = invoices.select(
+        "invoice_id",
+        C.amount(F.col("subtotal")).alias("subtotal"),
+        C.amount(F.col("total_amount")).alias("total_amount"),
+    )
+    deltas = _deltas(spark, out_folder, "invoices", _last_finished(spark, out_folder))
+    if deltas is None:
+        return stored.withColumn("refreshed", F.lit(False))
+    latest = deltas.groupBy("invoice_id").agg(
+        F.max_by(F.struct("subtotal", "total_amount", "refreshed"), "batch_id").alias("s")
+    )
+    return stored.join(latest, "invoice_id", "left").select(
+        "invoice_id",
+        F.coalesce(F.col("s.subtotal"), F.col("subtotal")).alias("subtotal"),
+        F.coalesce(F.col("s.total_amount"), F.col("total_amount")).alias("total_amount"),
+        F.coalesce(F.col("s.refreshed"), F.lit(False)).alias("refreshed"),
     )
 
 
-def latest_lines(spark: SparkSession, out_folder: str) -> DataFrame:
-    """The service-line table of the last completed batch."""
-    progress = spark.read.parquet(f"{out_folder}/progress").agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{out_folder}/lines/batch_id={progress}")
+def latest_lines(spark: SparkSession, out_folder: str, lines: DataFrame) -> DataFrame:
+    """The service-line table after the last finished batch."""
+    return current_lines(spark, lines, out_folder, _last_finished(spark, out_folder))

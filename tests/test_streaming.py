@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 from carepulse.operators import changes, payments
+from carepulse.plans import jobs
 from carepulse.streaming import invoice_totals, payment_ledger
 
 from .frames import money, table, ts
@@ -111,13 +113,15 @@ def test_line_change_stream_equals_batch_with_late_rows(spark, tmp_path):
     q = invoice_totals.start_invoice_totals(spark, f"{src}/*", lines, invoices, out, ckpt,
                                             files_per_batch=1)
     q.awaitTermination()
-    streamed = sorted(tuple(r) for r in invoice_totals.latest_invoice_totals(spark, out).collect())
+    streamed = sorted(tuple(r) for r in
+                      invoice_totals.latest_invoice_totals(spark, out, invoices).collect())
     new_lines, refreshed = changes.apply_service_changes(
         lines, table(spark, "line_change", feed), invoices)
     batch = sorted(tuple(r) for r in
                    refreshed.select("invoice_id", "subtotal", "total_amount", "refreshed").collect())
     assert streamed == batch
-    streamed_lines = sorted(tuple(r) for r in invoice_totals.latest_lines(spark, out).collect())
+    streamed_lines = sorted(tuple(r) for r in
+                            invoice_totals.latest_lines(spark, out, lines).collect())
     assert streamed_lines == sorted(tuple(r) for r in new_lines.collect())
 
 
@@ -148,8 +152,20 @@ def test_line_change_stream_with_shuffled_arrival(spark, tmp_path, seed):
                                         files_per_batch=1).awaitTermination()
     new_lines, refreshed = changes.apply_service_changes(
         lines, table(spark, "line_change", feed), invoices)
-    streamed = sorted(tuple(r) for r in invoice_totals.latest_invoice_totals(spark, out).collect())
+    streamed = sorted(tuple(r) for r in
+                      invoice_totals.latest_invoice_totals(spark, out, invoices).collect())
     assert streamed == sorted(tuple(r) for r in refreshed.select(
         "invoice_id", "subtotal", "total_amount", "refreshed").collect())
-    streamed_lines = sorted(tuple(r) for r in invoice_totals.latest_lines(spark, out).collect())
+    streamed_lines = sorted(tuple(r) for r in
+                            invoice_totals.latest_lines(spark, out, lines).collect())
     assert streamed_lines == sorted(tuple(r) for r in new_lines.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_jobs_end_where_batch_jobs_end(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    for streamed, batch in [(jobs.stream_payment_ledger, jobs.admit_payments),
+                            (jobs.stream_invoice_totals, jobs.apply_service_changes)]:
+        got, want = streamed(spark, path), batch(spark, path)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

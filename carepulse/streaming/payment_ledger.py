@@ -29,7 +29,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -209,8 +209,10 @@ def ledger_verdicts(spark: SparkSession, out_folder: str) -> DataFrame:
 def current_invoices(spark: SparkSession, out_folder: str, invoices: DataFrame) -> DataFrame:
     """The invoice table kept current: each invoice's latest streamed state over the opening one."""
     st = spark.read.parquet(f"{out_folder}/invoice_state")
-    latest = st.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("invoice_key").orderBy(F.col("batch").desc()))
-    ).filter(F.col("_r") == 1)
-    folded = latest.select(F.lit("state").alias("kind"), "invoice_key", "paid_cents", "status")
+    # The latest state per invoice by an aggregate that combines map-side, so an invoice touched
+    # by every batch is not sorted whole in one task.
+    latest = st.groupBy("invoice_key").agg(
+        F.max_by(F.struct("paid_cents", "status"), "batch").alias("s")
+    )
+    folded = latest.select(F.lit("state").alias("kind"), "invoice_key", "s.paid_cents", "s.status")
     return settled_invoices(invoices, folded)

@@ -11,16 +11,19 @@ changed, never a whole table:
   no longer count).
 * ``invoices/batch_id=N``: refreshed or restored totals of the invoices of the visits the batch
   affected.
-* ``progress/batch_id=N``: the largest seq applied so far, written last; a batch without it
-  is unfinished and ignored.
-
-The current table of lines (or invoices) is the starting table with each key's latest delta
-laid over it, found by ``max_by`` on the batch id. Each line's history is independent of the
-others: in-order changes (seq above everything applied before) are folded from the current
-state of the lines they name, and a late change (seq at or below one already applied, not a
-copy) makes its line be rebuilt from the starting table and its logged changes in seq order.
-An invoice is refreshed when a change ever touched its visit, with totals from the visit's
-current lines; a batch recomputes exactly the visits it touched or whose touches it replaced.
+* ``base/batch_id=N``: every ``compact_every`` batches, the current lines, touches and invoice
+  totals written whole, so readers need not go back further than the latest base.
+* ``progress/batch_id=N``: the largest seq applied so far and the base in force, written last;
+  a batch without it is unfinished and ignored.
+
+The current table of lines (or invoices) is the latest base (or the starting table) with each
+key's latest later delta laid over it, found by ``max_by`` on the batch id. Each line's
+history is independent of the others: in-order changes (seq above everything applied before)
+are folded from the current state of the lines they name, and a late change (seq at or below
+one already applied, not a copy) makes its line be rebuilt from the starting table and its
+logged changes in seq order. An invoice is refreshed when a change ever touched its visit,
+with totals from the visit's current lines; a batch recomputes exactly the visits it touched
+or whose touches it replaced.
 The result does not depend on how rows were grouped into batches. A batch replayed after a
 failure reads only finished earlier batches and overwrites its own folders with the same
 content.
@@ -47,25 +50,35 @@ _SCHEMAS = {
     "replaced": "appointment_service_id string, batch_id long",
     "invoices": "invoice_id string, subtotal decimal(20,2), total_amount decimal(20,2), "
                 "refreshed boolean, batch_id long",
-    "progress": "max_seq long, batch_id long",
+    "progress": "max_seq long, base_batch long, batch_id long",
 }
+_NO_BASE = -1
 
 
 def _previous(spark: SparkSession, out_folder: str, batch_id: int):
-    """(batch id, largest applied seq) of the last finished batch before ``batch_id``, or None."""
+    """(batch id, largest applied seq, base in force) of the last finished batch before
+    ``batch_id``, or None."""
     progress = _deltas(spark, out_folder, "progress", batch_id - 1)
     if progress is None:
         return None
     rows = progress.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return (rows[0]["batch_id"], rows[0]["max_seq"]) if rows else None
+    if not rows:
+        return None
+    return rows[0]["batch_id"], rows[0]["max_seq"], rows[0]["base_batch"]
 
 
-def _deltas(spark: SparkSession, out_folder: str, kind: str, upto: int) -> DataFrame | None:
-    """Rows of ``kind`` written by batches up to ``upto``, or None before the first."""
+def _deltas(spark: SparkSession, out_folder: str, kind: str, upto: int,
+            after: int = _NO_BASE) -> DataFrame | None:
+    """Rows of ``kind`` written by batches after ``after`` up to ``upto``, or None if none."""
     folder = f"{out_folder}/{kind}"
-    if upto < 0 or not path_exists(spark, folder):
+    if upto <= after or not path_exists(spark, folder):
         return None
-    return spark.read.schema(_SCHEMAS[kind]).parquet(folder).filter(F.col("batch_id") <= upto)
+    rows = spark.read.schema(_SCHEMAS[kind]).parquet(folder)
+    return rows.filter((F.col("batch_id") > after) & (F.col("batch_id") <= upto))
+
+
+def _base(spark: SparkSession, out_folder: str, kind: str, base: int) -> DataFrame:
+    return spark.read.parquet(f"{out_folder}/base/batch_id={base}/{kind}")
 
 
 def _staged(folder: str):
@@ -90,10 +103,15 @@ def _as_lines(state: DataFrame) -> DataFrame:
 
 
 def current_lines(spark: SparkSession, lines: DataFrame, out_folder: str, upto: int,
-                  ids: DataFrame | None = None, visits: DataFrame | None = None) -> DataFrame:
-    """The line table after batch ``upto``, optionally only some line ids or some visits."""
-    base = lines.select(*schema.columns("appointment_service"))
-    deltas = _deltas(spark, out_folder, "lines", upto)
+                  base_batch: int = _NO_BASE, ids: DataFrame | None = None,
+                  visits: DataFrame | None = None) -> DataFrame:
+    """The line table after batch ``upto``, optionally only some line ids or some visits.
+
+    ``base_batch`` names the base in force (none: the starting table ``lines``).
+    """
+    start = lines if base_batch == _NO_BASE else _base(spark, out_folder, "lines", base_batch)
+    base = start.select(*schema.columns("appointment_service"))
+    deltas = _deltas(spark, out_folder, "lines", upto, base_batch)
     if ids is not None:
         base = base.join(ids, _LINE, "left_semi")
         deltas = None if deltas is None else deltas.join(ids, _LINE, "left_semi")
@@ -111,15 +129,22 @@ def current_lines(spark: SparkSession, lines: DataFrame, out_folder: str, upto:
     return out
 
 
-def _touches(spark: SparkSession, out_folder: str, upto: int,
+def _touches(spark: SparkSession, out_folder: str, upto: int, base_batch: int = _NO_BASE,
              visits: DataFrame | None = None) -> DataFrame | None:
-    """(line, visit) touches in force after batch ``upto``: none from before a line's rebuild."""
-    touches = _deltas(spark, out_folder, "touches", upto)
+    """(line, visit) touches in force after batch ``upto``: none from before a line's rebuild.
+
+    Touches of the base count as made by the base's batch.
+    """
+    touches = _deltas(spark, out_folder, "touches", upto, base_batch)
+    if base_batch != _NO_BASE:
+        kept = _base(spark, out_folder, "touches", base_batch).select(
+            _LINE, "appointment_id", F.lit(base_batch).cast("long").alias("batch_id"))
+        touches = kept if touches is None else kept.unionByName(touches)
     if touches is None:
         return None
     if visits is not None:
         touches = touches.join(visits, "appointment_id", "left_semi")
-    replaced = _deltas(spark, out_folder, "replaced", upto)
+    replaced = _deltas(spark, out_folder, "replaced", upto, base_batch)
     if replaced is not None:
         rebuilt = replaced.groupBy(_LINE).agg(F.max("batch_id").alias("_rebuilt"))
         touches = touches.join(rebuilt, _LINE, "left").filter(
@@ -136,7 +161,36 @@ def _fold(base: DataFrame, feed: DataFrame, folder: str) -> tuple[DataFrame, Dat
     return states, touches
 
 
-def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
+def _latest_invoices(spark: SparkSession, out_folder: str, upto: int,
+                     base_batch: int) -> DataFrame | None:
+    """Each recomputed invoice's latest totals after batch ``upto``, with ``batch_id``."""
+    rows = _deltas(spark, out_folder, "invoices", upto, base_batch)
+    if base_batch != _NO_BASE:
+        kept = _base(spark, out_folder, "invoices", base_batch).withColumn(
+            "batch_id", F.lit(base_batch).cast("long"))
+        rows = kept if rows is None else kept.unionByName(rows)
+    if rows is None:
+        return None
+    return rows.groupBy("invoice_id").agg(
+        F.max_by(F.struct("subtotal", "total_amount", "refreshed"), "batch_id").alias("s")
+    ).select("invoice_id", "s.*")
+
+
+def _write_base(spark: SparkSession, lines: DataFrame, out_folder: str, batch_id: int,
+                base_batch: int) -> None:
+    """Write the state after ``batch_id`` whole, as the base later batches start from."""
+    folder = f"{out_folder}/base/batch_id={batch_id}"
+    current_lines(spark, lines, out_folder, batch_id, base_batch).write.mode("overwrite").parquet(
+        f"{folder}/lines")
+    touches = _touches(spark, out_folder, batch_id, base_batch)
+    touches.select(_LINE, "appointment_id").distinct().write.mode("overwrite").parquet(
+        f"{folder}/touches")
+    invoices = _latest_invoices(spark, out_folder, batch_id, base_batch)
+    invoices.write.mode("overwrite").parquet(f"{folder}/invoices")
+
+
+def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str,
+                 compact_every: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         scratch = f"{out_folder}/replay/batch_id={batch_id}"
@@ -152,9 +206,9 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
         log = spark.read.parquet(f"{out_folder}/changes").filter(F.col("batch_id") <= batch_id)
         current = log.filter(F.col("batch_id") == batch_id).select(*cols)
         prev = _previous(spark, out_folder, batch_id)
-        prev_id, late_lines, fresh = -1, None, current
+        prev_id, base_batch, late_lines, fresh = -1, _NO_BASE, None, current
         if prev is not None:
-            prev_id, prev_max = prev
+            prev_id, prev_max, base_batch = prev
             # Rows at or below the applied seq are copies unless the log lacks their seq.
             late = current.filter(F.col("seq") <= prev_max).join(
                 log.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti"
@@ -163,7 +217,7 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
             fresh = current.filter(F.col("seq") > prev_max)
         if late_lines is not None:
             fresh = fresh.join(late_lines, _LINE, "left_anti")
-        base = current_lines(spark, lines, out_folder, prev_id,
+        base = current_lines(spark, lines, out_folder, prev_id, base_batch,
                              ids=fresh.select(_LINE).distinct())
         states, touches = _fold(base, fresh, f"{scratch}/fresh")
         affected = touches.select("appointment_id")
@@ -175,7 +229,7 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
             states = states.unionByName(late_states)
             touches = touches.unionByName(late_touches)
             affected = affected.unionByName(late_touches.select("appointment_id"))
-            before = _touches(spark, out_folder, prev_id)
+            before = _touches(spark, out_folder, prev_id, base_batch)
             if before is not None:
                 affected = affected.unionByName(
                     before.join(late_lines, _LINE, "left_semi").select("appointment_id")
@@ -184,39 +238,50 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str):
         put(states, "lines")
         put(touches.distinct(), "touches")
         visits = affected.filter(F.col("appointment_id").isNotNull()).distinct()
-        touched = _touches(spark, out_folder, batch_id, visits).select("appointment_id").distinct()
+        touched = _touches(spark, out_folder, batch_id, base_batch, visits).select(
+            "appointment_id").distinct()
         refreshed = refresh_touched_invoices(
             invoices.join(visits, "appointment_id", "left_semi"),
-            current_lines(spark, lines, out_folder, batch_id, visits=visits),
+            current_lines(spark, lines, out_folder, batch_id, base_batch, visits=visits),
             touched,
         )
         put(refreshed.select("invoice_id", "subtotal", "total_amount", "refreshed"), "invoices")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _write_base(spark, lines, out_folder, batch_id, base_batch)
+            base_batch = batch_id
         applied = current.agg(F.max("seq").alias("max_seq"))
         if prev is not None:
             applied = applied.select(F.greatest("max_seq", F.lit(prev[1])).alias("max_seq"))
-        put(applied, "progress")
+        put(applied.withColumn("base_batch", F.lit(base_batch).cast("long")), "progress")
     return write
 
 
 def start_invoice_totals(spark: SparkSession, source: str, lines: DataFrame, invoices: DataFrame,
                          out_folder: str, checkpoint: str, files_per_batch: int | None = None,
-                         available_now: bool = True):
-    """Start the query over the change files at ``source``; returns the query."""
+                         available_now: bool = True, compact_every: int | None = 32):
+    """Start the query over the change files at ``source``; returns the query.
+
+    Every ``compact_every`` batches the current state is written whole as a new base.
+    """
     reader = spark.readStream.schema(schema.struct("line_change"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
-        reader.parquet(source).writeStream.foreachBatch(_write_batch(lines, invoices, out_folder))
+        reader.parquet(source).writeStream.foreachBatch(
+            _write_batch(lines, invoices, out_folder, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _last_finished(spark: SparkSession, out_folder: str) -> int:
+def _last_finished(spark: SparkSession, out_folder: str) -> tuple[int, int]:
+    """(last finished batch, base in force after it); (-1, no base) before the first."""
     progress = spark.read.schema(_SCHEMAS["progress"]).parquet(f"{out_folder}/progress")
-    last = progress.agg(F.max("batch_id")).first()[0]
-    return -1 if last is None else int(last)
+    rows = progress.orderBy(F.col("batch_id").desc()).limit(1).collect()
+    if not rows:
+        return -1, _NO_BASE
+    return int(rows[0]["batch_id"]), int(rows[0]["base_batch"])
 
 
 def latest_invoice_totals(spark: SparkSession, out_folder: str, invoices: DataFrame) -> DataFrame:
@@ -226,12 +291,12 @@ def latest_invoice_totals(spark: SparkSession, out_folder: str, invoices: DataFr
         C.amount(F.col("subtotal")).alias("subtotal"),
         C.amount(F.col("total_amount")).alias("total_amount"),
     )
-    deltas = _deltas(spark, out_folder, "invoices", _last_finished(spark, out_folder))
-    if deltas is None:
+    last, base_batch = _last_finished(spark, out_folder)
+    latest = _latest_invoices(spark, out_folder, last, base_batch)
+    if latest is None:
         return stored.withColumn("refreshed", F.lit(False))
-    latest = deltas.groupBy("invoice_id").agg(
-        F.max_by(F.struct("subtotal", "total_amount", "refreshed"), "batch_id").alias("s")
-    )
+    latest = latest.select(
+        "invoice_id", F.struct("subtotal", "total_amount", "refreshed").alias("s"))
     return stored.join(latest, "invoice_id", "left").select(
         "invoice_id",
         F.coalesce(F.col("s.subtotal"), F.col("subtotal")).alias("subtotal"),
@@ -242,4 +307,5 @@ def latest_invoice_totals(spark: SparkSession, out_folder: str, invoices: DataFr
 
 def latest_lines(spark: SparkSession, out_folder: str, lines: DataFrame) -> DataFrame:
     """The service-line table after the last finished batch."""
-    return current_lines(spark, lines, out_folder, _last_finished(spark, out_folder))
+    last, base_batch = _last_finished(spark, out_folder)
+    return current_lines(spark, lines, out_folder, last, base_batch)

@@ -148,8 +148,10 @@ def test_line_change_stream_with_shuffled_arrival(spark, tmp_path, seed):
     arriving += rng.sample(feed, 6)  # copies
     src, out, ckpt = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt"
     _write_parts(spark, arriving, src, 5, "line_change")
+    # A base every other batch: later batches read a base plus the deltas after it.
     invoice_totals.start_invoice_totals(spark, f"{src}/*", lines, invoices, out, ckpt,
-                                        files_per_batch=1).awaitTermination()
+                                        files_per_batch=1, compact_every=2).awaitTermination()
+    assert len(os.listdir(f"{out}/base")) >= 2
     new_lines, refreshed = changes.apply_service_changes(
         lines, table(spark, "line_change", feed), invoices)
     streamed = sorted(tuple(r) for r in

@@ -209,11 +209,14 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str,
         prev_id, base_batch, late_lines, fresh = -1, _NO_BASE, None, current
         if prev is not None:
             prev_id, prev_max, base_batch = prev
-            # Rows at or below the applied seq are copies unless the log lacks their seq.
-            late = current.filter(F.col("seq") <= prev_max).join(
-                log.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti"
-            )
-            late_lines = None if late.isEmpty() else late.select(_LINE).distinct()
+            # Rows at or below the applied seq are copies unless the log lacks their seq; only
+            # then is the log consulted, so an in-order batch reads just its own rows.
+            behind = current.filter(F.col("seq") <= prev_max)
+            if not behind.isEmpty():
+                late = behind.join(
+                    log.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti"
+                )
+                late_lines = None if late.isEmpty() else late.select(_LINE).distinct()
             fresh = current.filter(F.col("seq") > prev_max)
         if late_lines is not None:
             fresh = fresh.join(late_lines, _LINE, "left_anti")

@@ -43,6 +43,7 @@ from carepulse.operators.payments import (
     invoice_opening,
     settled_invoices,
 )
+from carepulse.sources.snapshots import path_exists
 
 _STATE_SCHEMA = "found boolean, total long, paid long, status string, net long, last_seq long"
 _FIRST_SEQ_SCHEMA = "first_seq long"
@@ -138,7 +139,33 @@ def ledger_stream(flagged_stream: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(out_folder: str):
+def _latest_states(spark: SparkSession, out_folder: str, upto: int | None = None) -> DataFrame:
+    """Each invoice's latest streamed state (``invoice_key, paid_cents, status``).
+
+    Starts from the newest base (a committed folder below ``invoice_base``) and lays the later
+    per-batch states over it, picking the latest per invoice by an aggregate that combines
+    map-side, so an invoice touched by every batch is not sorted whole in one task.
+    """
+    states = spark.read.parquet(f"{out_folder}/invoice_state")
+    if upto is not None:
+        states = states.filter(F.col("batch") <= upto)
+    rows = states.select("invoice_key", "paid_cents", "status", "batch")
+    if path_exists(spark, f"{out_folder}/invoice_base"):
+        bases = spark.read.parquet(f"{out_folder}/invoice_base")
+        if upto is not None:
+            bases = bases.filter(F.col("batch_id") <= upto)
+        newest = bases.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            rows = bases.filter(F.col("batch_id") == newest).select(
+                "invoice_key", "paid_cents", "status", F.col("batch_id").alias("batch")
+            ).unionByName(rows.filter(F.col("batch") > newest))
+    latest = rows.groupBy("invoice_key").agg(
+        F.max_by(F.struct("paid_cents", "status"), "batch").alias("s")
+    )
+    return latest.select("invoice_key", "s.paid_cents", "s.status")
+
+
+def _write_batch(out_folder: str, compact_every: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.filter(F.col("kind") == "verdict").drop("kind").write.mode("overwrite").parquet(
@@ -148,14 +175,21 @@ def _write_batch(out_folder: str):
             "invoice_key", "paid_cents", "status", F.lit(batch_id).alias("batch")
         ).write.mode("overwrite").parquet(f"{out_folder}/invoice_state/batch_id={batch_id}")
         batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            # A whole base of the latest states, so readers need not go back further.
+            _latest_states(batch.sparkSession, out_folder, batch_id).write.mode(
+                "overwrite").parquet(f"{out_folder}/invoice_base/batch_id={batch_id}")
     return write
 
 
 def start_payment_ledger(spark: SparkSession, source: str, invoices: DataFrame, out_folder: str,
                          checkpoint: str, files_per_batch: int | None = None,
-                         available_now: bool = True) -> list[StreamingQuery]:
+                         available_now: bool = True,
+                         compact_every: int | None = 32) -> list[StreamingQuery]:
     """Start the two ledger queries over the payment files at ``source``.
 
+    Every ``compact_every`` admission batches the latest invoice states are written whole.
+
     With ``available_now`` the flagging query drains its input before admission starts, so
     awaiting both returned queries processes everything present. Otherwise both run on.
     """
@@ -185,7 +219,8 @@ def start_payment_ledger(spark: SparkSession, source: str, invoices: DataFrame,
         flagged_reader = flagged_reader.option("maxFilesPerTrigger", files_per_batch)
     flagged = flagged_reader.parquet(flagged_folder)
     writer = (
-        ledger_stream(flagged, invoices).writeStream.foreachBatch(_write_batch(out_folder))
+        ledger_stream(flagged, invoices).writeStream.foreachBatch(
+            _write_batch(out_folder, compact_every))
         .option("checkpointLocation", f"{checkpoint}/ledger")
         .outputMode("append")
     )
@@ -208,11 +243,6 @@ def ledger_verdicts(spark: SparkSession, out_folder: str) -> DataFrame:
 
 def current_invoices(spark: SparkSession, out_folder: str, invoices: DataFrame) -> DataFrame:
     """The invoice table kept current: each invoice's latest streamed state over the opening one."""
-    st = spark.read.parquet(f"{out_folder}/invoice_state")
-    # The latest state per invoice by an aggregate that combines map-side, so an invoice touched
-    # by every batch is not sorted whole in one task.
-    latest = st.groupBy("invoice_key").agg(
-        F.max_by(F.struct("paid_cents", "status"), "batch").alias("s")
-    )
-    folded = latest.select(F.lit("state").alias("kind"), "invoice_key", "s.paid_cents", "s.status")
+    folded = _latest_states(spark, out_folder).select(
+        F.lit("state").alias("kind"), "invoice_key", "paid_cents", "status")
     return settled_invoices(invoices, folded)

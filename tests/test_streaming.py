@@ -52,17 +52,18 @@ def test_payment_stream_equals_batch_across_restart(spark, tmp_path):
     src, out, ckpt = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt"
     _write_parts(spark, rows[:50], src, 3, "payment")
     for q in payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
-                                                 files_per_batch=1):
+                                                 files_per_batch=1, compact_every=2):
         q.awaitTermination()
     first = payment_ledger.ledger_verdicts(spark, out).count()
     _write_parts(spark, rows[50:], src, 2, "payment", start=3)
     for q in payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
-                                                 files_per_batch=1):
+                                                 files_per_batch=1, compact_every=2):
         q.awaitTermination()
     streamed = sorted(tuple(r) for r in payment_ledger.ledger_verdicts(spark, out).collect())
     batch = sorted(tuple(r) for r in payments.admit_payments(invoices, table(spark, "payment", rows)).collect())
     assert 0 < first < len(streamed)
     assert streamed == batch
+    assert os.listdir(f"{out}/invoice_base")  # invoice states were compacted
     current = {r["invoice_id"]: (r["amount_paid"], r["status"])
                for r in payment_ledger.current_invoices(spark, out, invoices).collect()}
     folded = payments.fold_payments(invoices, table(spark, "payment", rows))

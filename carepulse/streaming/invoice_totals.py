@@ -3,7 +3,9 @@
 State is kept as per-batch deltas below the output folder, so a micro-batch writes only what it
 changed, never a whole table:
 
-* ``changes/batch_id=N``: the batch's changes (copies within the batch dropped), the log.
+* ``changes/batch_id=N``: the batch's changes (copies within the batch dropped), the log,
+  partitioned by a hash bucket of the line id so a look-up of some lines' changes (a late
+  change's history, the originals of copies) reads only their buckets.
 * ``lines/batch_id=N``: the final state of every line the batch changed, deleted lines included
   as rows with ``present`` false.
 * ``touches/batch_id=N``: (line, visit) for each visit a change of the batch touched, and
@@ -33,6 +35,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse import schema
 from carepulse.functions import columns as C
@@ -53,6 +56,31 @@ _SCHEMAS = {
     "progress": "max_seq long, base_batch long, batch_id long",
 }
 _NO_BASE = -1
+# Hash buckets of line ids the change log is partitioned by.
+LOG_BUCKETS = 64
+
+
+def _bucket(line: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(line), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def _log_schema() -> T.StructType:
+    """The line-change columns plus the log's two partition columns (a new schema object)."""
+    return T.StructType([
+        *schema.struct("line_change").fields,
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("line_bucket", T.IntegerType()),
+    ])
+
+
+def _log_of(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """The log rows in the buckets of the line ids in ``keys``.
+
+    The bucket numbers (at most ``LOG_BUCKETS`` of them) are read on the driver and become a
+    partition filter, so the scan skips every other bucket.
+    """
+    rows = keys.select(_bucket(F.col(_LINE)).alias("b")).distinct().collect()
+    return log.filter(F.col("line_bucket").isin([r["b"] for r in rows]))
 
 
 def _previous(spark: SparkSession, out_folder: str, batch_id: int):
@@ -198,12 +226,14 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str,
         def put(df: DataFrame, kind: str) -> None:
             df.write.mode("overwrite").parquet(f"{out_folder}/{kind}/batch_id={batch_id}")
 
-        batch.dropDuplicates(["seq"]).write.mode("overwrite").parquet(
+        batch.dropDuplicates(["seq"]).withColumn("line_bucket", _bucket(F.col(_LINE))).write.mode(
+            "overwrite").partitionBy("line_bucket").parquet(
             f"{out_folder}/changes/batch_id={batch_id}"
         )
         cols = schema.columns("line_change")
         # Folders of batches after this one may exist when a batch is replayed; leave them out.
-        log = spark.read.parquet(f"{out_folder}/changes").filter(F.col("batch_id") <= batch_id)
+        log = spark.read.schema(_log_schema()).parquet(f"{out_folder}/changes").filter(
+            F.col("batch_id") <= batch_id)
         current = log.filter(F.col("batch_id") == batch_id).select(*cols)
         prev = _previous(spark, out_folder, batch_id)
         prev_id, base_batch, late_lines, fresh = -1, _NO_BASE, None, current
@@ -213,9 +243,9 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str,
             # then is the log consulted, so an in-order batch reads just its own rows.
             behind = current.filter(F.col("seq") <= prev_max)
             if not behind.isEmpty():
-                late = behind.join(
-                    log.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti"
-                )
+                # A copy repeats its original row, line id included: look in its bucket only.
+                earlier = _log_of(log.filter(F.col("batch_id") < batch_id), behind)
+                late = behind.join(earlier.select("seq"), "seq", "left_anti")
                 late_lines = None if late.isEmpty() else late.select(_LINE).distinct()
             fresh = current.filter(F.col("seq") > prev_max)
         if late_lines is not None:
@@ -225,7 +255,7 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str,
         states, touches = _fold(base, fresh, f"{scratch}/fresh")
         affected = touches.select("appointment_id")
         if late_lines is not None:
-            history = (log.select(*cols).dropDuplicates(["seq"])
+            history = (_log_of(log, late_lines).select(*cols).dropDuplicates(["seq"])
                        .join(late_lines, _LINE, "left_semi"))
             start = lines.join(late_lines, _LINE, "left_semi")
             late_states, late_touches = _fold(start, history, f"{scratch}/late")

@@ -226,8 +226,8 @@ def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str,
         def put(df: DataFrame, kind: str) -> None:
             df.write.mode("overwrite").parquet(f"{out_folder}/{kind}/batch_id={batch_id}")
 
-        batch.dropDuplicates(["seq"]).withColumn("line_bucket", _bucket(F.col(_LINE))).write.mode(
-            "overwrite").partitionBy("line_bucket").parquet(
+        logged = batch.dropDuplicates(["seq"]).withColumn("line_bucket", _bucket(F.col(_LINE)))
+        logged.write.mode("overwrite").partitionBy("line_bucket").parquet(
             f"{out_folder}/changes/batch_id={batch_id}"
         )
         cols = schema.columns("line_change")

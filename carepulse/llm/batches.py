@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 8 << 20
 
 
 def documents_frame(docs: DataFrame, *extra: str) -> DataFrame:
@@ -17,6 +17,12 @@ def documents_frame(docs: DataFrame, *extra: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *extra)
 
 
+def hashed_ids(rows: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` distinct ``doc_id`` of ``rows``, the first by a hash of the id; small enough to broadcast."""
+    ids = rows.where("doc_id is not null").select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id")
+    return F.broadcast(ids.limit(n).select("doc_id").distinct())
+
+
 def text_slabs(column: pa.Array, limit: int = SLAB_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first_row, end_row, bytes, offsets)`` for runs of rows of about ``limit`` bytes.
 

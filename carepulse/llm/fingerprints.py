@@ -108,13 +108,13 @@ def with_next_document(docs: DataFrame) -> DataFrame:
 
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.withColumn("place", -F.col("doc_id").cast("double"))
-    cuts = sorted(set(keyed.approxQuantile("place", [k / n for k in range(1, n)], 0.25 / n))) if n > 1 else []
-    splits = [float("-inf"), *cuts, float("inf")]
-    keyed = Bucketizer(splits=splits, inputCol="place", outputCol="slot", handleInvalid="keep").transform(keyed)
+    keyed = docs.withColumn("place", F.coalesce(-F.col("doc_id").cast("double"), F.lit(float("inf"))))
+    cuts = sorted(c for c in set(keyed.approxQuantile("place", [k / n for k in range(1, n)], 0.25 / n)) if c < float("inf")) if n > 1 else []
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
+    keyed = Bucketizer(splits=splits, inputCol="place", outputCol="slot").transform(keyed)
     keyed = keyed.withColumn("bucket", F.col("slot").cast("int")).drop("place", "slot")
     # One number for each bucket, as many as there are partitions.
-    heads = sorted((r.bucket, r.head) for r in keyed.groupBy("bucket").agg(F.max("doc_id").alias("head")).collect())
+    heads = sorted(keyed.groupBy("bucket").agg(F.max("doc_id").alias("head")).collect(), key=lambda r: r.bucket)
     follows = spark.createDataFrame([(heads[k - 1][0], head) for k, (_, head) in enumerate(heads)], "follows int, head long")
     tails = (keyed.join(F.broadcast(follows), F.col("doc_id").eqNullSafe(F.col("head")))
              .groupBy("follows", "doc_id").agg(F.min("text").alias("text"))

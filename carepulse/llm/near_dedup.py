@@ -64,7 +64,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, text, offsets in text_slabs(batch.column("text")):
+            for row, end, text, offsets in text_slabs(batch.column("text"), 4 << 20):
                 hashes, bounds = shingle_hashes(text, offsets, width)
                 out = []
                 for a, b in zip(bounds, bounds[1:]):

@@ -38,7 +38,7 @@ def snippets(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     """
     n, width = len(text) - ANCHOR + 1, length - ANCHOR + 1
     if len(text) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
+        return *(np.zeros(0, np.uint64) for _ in range(2)), *(np.zeros(0, np.int64) for _ in range(4))
     at = np.arange(n)
     hashes = span_hashes(text, at, at + ANCHOR, exact=True)
     # The smallest hash of each window, the leftmost of equal ones; the low half holds its place.

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.batches import documents_frame, text_slabs
+from carepulse.llm.batches import documents_frame, hashed_ids, text_slabs
 from carepulse.llm.tokens import encoder
 
 #: The dictionary is trained on the first characters of so many documents, picked by their id's hash.
@@ -42,8 +42,8 @@ BLOCKS = ("shard int, block int, dictionary_hash string, id_bytes int, first_doc
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, id_bytes: int) -> bytes:
     """A shared dictionary from serialized ids; empty where the sample is too small to train on."""
-    sample = docs.select("doc_id", F.substring("text", 1, SAMPLED_CHARS).alias("text"))
-    texts = [r.text for r in sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCUMENTS).collect()]
+    sample = docs.join(hashed_ids(docs, SAMPLED_DOCUMENTS), "doc_id").groupBy("doc_id").agg(F.min(F.substring("text", 1, SAMPLED_CHARS)).alias("text"))
+    texts = [r.text for r in sorted(sample.collect())]
     samples = []
     for _, _, text, offsets in text_slabs(pa.array(texts, pa.string())):
         ids, bounds = encoder(tokenizer_file).encode(text, offsets, end_id)

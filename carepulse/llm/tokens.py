@@ -17,11 +17,15 @@ from carepulse.llm.batches import ragged_take
 
 #: Words whose ids a worker keeps; when full, it starts anew.
 CACHED_WORDS = 1_000_000
+RUN_WORDS = 500
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _MARK = np.zeros(256, bool)
 _MARK[list(b".,;:!?")] = True
+_UPPER = bytes(range(65, 91))
+_LOWERED = np.arange(256, dtype=np.uint8)
+_LOWERED[65:91] += 32
 _GAP = np.zeros(256, bool)
 _GAP[list(b" \n")] = True
 # Lead bytes of characters that include Unicode's own spaces; no cut next to those.
@@ -57,19 +61,45 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str(_UPPER.decode()) == _UPPER.decode().lower()
+        # How the ids of " one two" fall apart into words: by a first piece with a space, or a last with an end mark.
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = any(piece.endswith("</w>") for piece in vocabulary)
+        self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.edge[[k for piece, k in vocabulary.items() if (piece.endswith("</w>") if self.ends else piece.startswith("Ġ"))]] = True
+
+    def learn(self, new: list[str]) -> None:
+        """Encode words; those of a space and letters go in long runs, which costs less a word."""
+        plain, other = [], []
+        for w in new:
+            (plain if w[0] == " " and w[1:].isalpha() else other).append(w)
+        runs = [plain[k : k + RUN_WORDS] for k in range(0, len(plain), RUN_WORDS)]
+        for run, encoding in zip(runs, self.tokenizer.encode_batch(["".join(run) for run in runs], add_special_tokens=False)):
+            ids = np.array(encoding.ids, np.uint32)
+            edges = np.flatnonzero(self.edge[ids])
+            if len(edges) != len(run):
+                other += run
+                continue
+            cuts = [0, *(edges + 1).tolist()] if self.ends else [*edges.tolist(), len(ids)]
+            data = ids.tobytes()
+            self.known.update(zip(run, [data[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]))
+        for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)):
+            self.known[w] = np.array(e.ids, np.uint32).tobytes()
 
     def encode(self, text: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids (``uint32``) and each document's bounds in them; ``end_id`` ends every document."""
         starts = word_starts(text, offsets)
         ends = np.append(starts, len(text)).astype(np.int64)
+        if self.lowers:
+            text = _LOWERED[text]
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(text)).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self.known) + len(distinct) > CACHED_WORDS:
             self.known.clear()
         known = self.known
         if new := [w for w in distinct if w not in known]:
-            for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[w] = np.array(e.ids, np.uint32).tobytes()
+            self.learn(new)
         codes = [known[w] for w in distinct]
         codes.append(np.uint32(end_id).tobytes())
         size = np.fromiter(map(len, codes), np.int64, len(codes)) // 4

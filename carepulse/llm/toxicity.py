@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.batches import documents_frame, text_slabs
+from carepulse.llm.batches import documents_frame, hashed_ids, text_slabs
 from carepulse.llm.shingles import span_hashes, word_spans
 
-#: At most so many training texts of each label, none longer than so many characters.
-TRAINING_TEXTS, TRAINING_CHARS = 1_500, 8_000
+#: So many labelled texts of each kind are drawn for training; of these, longer ones are left out.
+TRAINING_TEXTS, TRAINING_CHARS = 1_800, 8_000
 WINDOW, STEP = 32, 16
 HIDDEN, INPUTS = 8, 4
 GRAM = 5
@@ -203,9 +203,9 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 800) -> Model:
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on a bounded sample of ``labels`` (``doc_id``, ``toxic``), picked by a hash of the id."""
-    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    short = documents_frame(docs).where(F.char_length("text").between(1, TRAINING_CHARS)).join(known, "doc_id")
-    rows = [r for label in (0, 1) for r in short.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS).collect()]
+    clean, toxic = (hashed_ids(labels.where(F.col("toxic") == label), TRAINING_TEXTS).withColumn("toxic", F.lit(label)) for label in (0, 1))
+    drawn = documents_frame(docs).where(F.char_length("text").between(1, TRAINING_CHARS)).join(F.broadcast(clean.unionByName(toxic)), "doc_id")
+    rows = sorted(drawn.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
     return train([r.text for r in rows], np.array([r.toxic for r in rows], np.int64))
 
 

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLAB_BYTES = 8 << 20
+SLAB_BYTES = 4 << 20
+
+
+_held: dict[object, object] = {}
+
+
+def worker_object(key: object, make: Callable[[], object]) -> object:
+    """This Python worker's one large object. Workers outlive a stage, so another key drops the last one."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
 
 
 def documents_frame(docs: DataFrame, *extra: str) -> DataFrame:
@@ -41,6 +52,8 @@ def text_slabs(column: pa.Array, limit: int = SLAB_BYTES) -> Iterator[tuple[int,
         end = min(len(column), max(row + 1, end))
         yield row, end, flat[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    # Workers of earlier stages stay alive, so what they no longer use goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -49,4 +62,7 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     if not total:
         return values[:0]
     before = np.cumsum(lengths) - lengths
-    return values[np.repeat(starts - before, lengths) + np.arange(total)]
+    kind = np.int32 if max(total, len(values)) < 1 << 31 else np.int64
+    at = np.repeat((starts - before).astype(kind), lengths)
+    at += np.arange(total, dtype=kind)
+    return values[at]

@@ -12,7 +12,6 @@ second choice costs least; those words' own n best paths are the arcs of a secon
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.batches import documents_frame, ragged_take, text_slabs
+from carepulse.llm.batches import documents_frame, ragged_take, text_slabs, worker_object
 
 #: Words whose best path a worker keeps; when full, it starts anew.
 CACHED_WORDS = 600_000
@@ -105,9 +104,8 @@ class Segmenter:
         return ragged_take(self.shown, starts[ids], self.shown_size[ids]).tobytes()[1:]
 
 
-@lru_cache(maxsize=1)
 def segmenter(path: str) -> Segmenter:
-    return Segmenter(path)
+    return worker_object(path, lambda: Segmenter(path))
 
 
 class Segmentation(NamedTuple):

@@ -6,8 +6,6 @@ from functools import lru_cache
 
 import numpy as np
 
-from carepulse.llm.batches import SLAB_BYTES
-
 #: ASCII white space separates words.
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -60,7 +58,7 @@ def word_spans(text: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK
 def span_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray, exact: bool = False) -> np.ndarray:
     """A hash of each span of a slab; unless ``exact``, A-Z count as lower case and blanks as nothing."""
     n = len(text)
-    power, inverse = _powers(max(SLAB_BYTES, 1 << max(0, n - 1).bit_length()))
+    power, inverse = _powers(max(1 << 21, 1 << max(0, n - 1).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_values(exact)[text] * power[:n], out=sums[1:])
     return mixed((sums[end] - sums[start]) * inverse[start])

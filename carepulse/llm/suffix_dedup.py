@@ -28,7 +28,7 @@ ANCHOR = 24
 #: Bytes that are one symbol of a suffix array.
 BLOCK = 20
 #: Snippets that are sorted together; an anchor with more has an array of its own.
-SNIPPETS_AT_ONCE = 20_000
+SNIPPETS_AT_ONCE = 10_000
 
 
 def snippets(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:

@@ -8,15 +8,13 @@ pre-tokenizer splits at white space and punctuation give the same ids as for the
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
-from carepulse.llm.batches import ragged_take
+from carepulse.llm.batches import ragged_take, worker_object
 
 #: Words whose ids a worker keeps; when full, it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 RUN_WORDS = 500
 
 _LETTER = np.zeros(256, bool)
@@ -114,10 +112,9 @@ class WordEncoder:
         return ragged_take(values, (np.cumsum(size) - size)[word], lengths), total[bounds]
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
     """This worker's encoder of a tokenizer file."""
     import os
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return worker_object(path, lambda: WordEncoder(path))

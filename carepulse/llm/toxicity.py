@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.batches import documents_frame, hashed_ids, text_slabs
+from carepulse.llm.batches import documents_frame, hashed_ids, text_slabs, worker_object
 from carepulse.llm.shingles import span_hashes, word_spans
 
 #: So many labelled texts of each kind are drawn for training; of these, longer ones are left out.
@@ -230,6 +230,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        worker_object("toxicity", dict)
         for texts in batches:
             slabs = text_slabs(pa.array(texts, pa.string()), 1 << 20)
             parts = [text_scores(sent.value, text, offsets) for _, _, text, offsets in slabs]

@@ -16,7 +16,7 @@ from carepulse import schema
 from carepulse.functions import columns as C
 
 # Canonical 8-4-4-4-12 hexadecimal UUID text, case ignored.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def check_rules() -> dict[str, list[tuple[str, Column]]]:

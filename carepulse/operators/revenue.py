@@ -71,8 +71,11 @@ def revenue_by_service_type(db) -> DataFrame:
     )
 
 
-def _invoices_per_visit(db, exclude_voided: bool) -> DataFrame:
+def _invoices_per_visit(db, exclude_voided: bool, visits: DataFrame | None = None) -> DataFrame:
+    """Number and total of invoices per visit; only those of ``visits`` are read on, if given."""
     inv = db.invoice
+    if visits is not None:
+        inv = inv.join(visits.select("appointment_id"), "appointment_id", "left_semi")
     if exclude_voided:
         inv = inv.filter(F.col("status") != "voided")
     return inv.groupBy("appointment_id").agg(
@@ -112,7 +115,7 @@ def doctor_leaderboard(db, start_date, end_date, by_visit: bool = False) -> Data
     visits = visits.filter(
         C.local_date("scheduled_at", F.col("tz")).between(F.lit(start), F.lit(end))
     )
-    billed = visits.join(_invoices_per_visit(db, exclude_voided=True), "appointment_id", "left")
+    billed = visits.join(_invoices_per_visit(db, exclude_voided=True, visits=visits), "appointment_id", "left")
     if by_visit:
         visit_count = F.count_distinct("appointment_id")
     else:
@@ -216,9 +219,7 @@ def _doctor_month_revenue(db, as_of: dt.datetime) -> DataFrame:
         "doctor_id",
         F.trunc(C.local_date("scheduled_at", F.col("timezone")), "month").alias("m"),
     ).filter(F.col("m").isin(F.lit(this_start), F.lit(last_start)))
-    lines = db.appointment_service.groupBy("appointment_id").agg(
-        F.sum(C.line_amount()).alias("revenue")
-    )
+    lines = db.appointment_service.select("appointment_id", C.line_amount().alias("revenue"))
     rows = visits.join(lines, "appointment_id")
     return rows.groupBy("doctor_id").agg(
         F.sum(F.when(F.col("m") == F.lit(this_start), F.col("revenue"))).alias("this_m"),

@@ -14,8 +14,6 @@ from carepulse.operators.revenue import _date, _instant, _utc_literal
 
 # Zone in which the standard utilisation report picks its report days.
 REPORT_DAY_ZONE = "America/Los_Angeles"
-# A calendar of at most this many days is broadcast to the slot join; longer ranges shuffle.
-CALENDAR_BROADCAST_DAYS = 100_000
 # Bucket widths of the overlap joins: one hour, in microseconds and in seconds.
 HOUR_MICROS = 3_600_000_000
 HOUR_SECONDS = 3_600
@@ -24,19 +22,14 @@ HOUR_SECONDS = 3_600
 _LONGEST_VISIT = dt.timedelta(minutes=32767) + dt.timedelta(days=1)
 
 
-def calendar(spark, start_date, end_date) -> DataFrame:
-    """Every date from ``start_date`` to ``end_date`` inclusive with its weekday (Sunday 0).
+def _on_each_date(slots: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per slot and ``calendar_date`` from ``start`` to ``end`` on the slot's weekday.
 
-    A reversed range gives no rows. Small ranges are marked for broadcast.
+    A reversed range gives no rows.
     """
-    start, end = _date(start_date), _date(end_date)
-    days = (end - start).days + 1
-    if days <= 0:
-        return spark.createDataFrame([], "calendar_date date, dow short")
-    cal = spark.range(days).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("calendar_date")
-    ).withColumn("dow", C.weekday_sun0(F.col("calendar_date")))
-    return F.broadcast(cal) if days <= CALENDAR_BROADCAST_DAYS else cal
+    first = F.date_add(F.lit(start), F.pmod(F.col("day_of_week") - F.lit(start.isoweekday() % 7), F.lit(7)).cast("int"))
+    dates = F.when(first <= F.lit(end), F.sequence(first, F.greatest(first, F.lit(end)), F.expr("INTERVAL 7 DAYS")))
+    return slots.select("*", F.explode(dates).alias("calendar_date"))
 
 
 def _open_slots(db, min_hours, doctor_id=None) -> DataFrame:
@@ -59,9 +52,8 @@ def available_slots(db, start_date, end_date, min_hours=2, doctor_id=None) -> Da
     every date of the range whose weekday is its ``day_of_week``; its one-off ``slot_date`` is
     not consulted and existing visits are not consulted. ``doctor_id=None`` means all doctors.
     """
-    cal = calendar(db.spark, start_date, end_date)
     slots = _open_slots(db, min_hours, doctor_id)
-    return slots.join(cal, slots["day_of_week"] == cal["dow"]).select(
+    return _on_each_date(slots, _date(start_date), _date(end_date)).select(
         "doctor_id", "availability_id", "slot_start", "slot_end", "calendar_date"
     )
 
@@ -74,9 +66,8 @@ def available_slots_unbooked(db, start_date, end_date, min_hours=2, doctor_id=No
     taken as wall-clock time in the slot site's zone; touching does not overlap.
     """
     start, end = _date(start_date), _date(end_date)
-    cal = calendar(db.spark, start, end)
     slots = _open_slots(db, min_hours, doctor_id)
-    cand = slots.join(cal, slots["day_of_week"] == cal["dow"]).filter(
+    cand = _on_each_date(slots, start, end).filter(
         F.col("slot_date").isNull() | (F.col("slot_date") == F.col("calendar_date"))
     )
     cand = cand.join(sites(db, "location_id", "timezone"), "location_id")

@@ -122,7 +122,10 @@ def delete_old_cancelled_visits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_line_changes_last_wins(spark: SparkSession, path: str) -> DataFrame:
-    """Upsert the service-line feed so the last change per line wins; write the new table."""
+    """Upsert the service-line feed so the last change per line wins; write the new table.
+
+    A line that exists already keeps the time it was recorded.
+    """
     db = _db(spark, path)
     feed = db.line_change.select("seq", "op", "appointment_service_id", "appointment_id",
                                  "service_id", "quantity", "unit_price", "notes", "changed_at")
@@ -132,6 +135,10 @@ def apply_line_changes_last_wins(spark: SparkSession, path: str) -> DataFrame:
         "appointment_service_id",
         ["appointment_id", "service_id", "quantity", "unit_price", "notes", "created_at"],
     )
+    recorded = db.appointment_service.groupBy("appointment_service_id").agg(F.min("created_at").alias("_recorded"))
+    out = out.join(recorded, "appointment_service_id", "left").withColumn(
+        "created_at", F.coalesce("_recorded", "created_at")
+    ).drop("_recorded")
     folder = new_run_dir(spark, "lines")
     snap = write_snapshot(spark, {"appointment_service": out}, folder)
     return snap.appointment_service.select(

@@ -8,6 +8,8 @@ staging folder and renamed into place, which is atomic on HDFS-like file systems
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse import schema
@@ -79,12 +81,20 @@ def read_snapshot(spark: SparkSession, folder: str) -> Tables:
 def write_result(df: DataFrame, folder: str) -> str:
     """Write one result to ``folder`` through a staging folder renamed into place.
 
-    A failed write leaves only the staging folder, never a partial ``folder``.
+    The staging folder is new for each call and starts with an underscore, so readers of the parent
+    folder skip it. A failed write removes it again: nothing is left behind and the call can be
+    repeated.
     """
     spark = df.sparkSession
     if path_exists(spark, folder):
         raise FileExistsError(folder)
-    staging = f"{folder.rstrip('/')}._staging"
-    df.write.mode("errorifexists").parquet(staging)
-    rename(spark, staging, folder)
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
+    try:
+        df.write.mode("errorifexists").parquet(staging)
+        rename(spark, staging, folder)
+    except Exception:
+        fs, path = _fs(spark, staging)
+        fs.delete(path, True)
+        raise
     return folder

@@ -19,7 +19,11 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("report", sorted(reference_sql()))
+# Reports without a SQL statement; tests/test_reports_by_hand.py has their expected rows.
+BY_HAND = {"upcoming_appointments", "clinic_utilization", "clinic_utilization_local_days", "top_prescribers"}
+
+
+@pytest.mark.parametrize("report", sorted(BY_HAND | set(reference_sql())))
 def test_report_plan(spark, data_root, report, capsys):
     plan = _plan(getattr(jobs, report)(spark, os.path.join(data_root, "sf0.01")), capsys)
     for op in FORBIDDEN:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLAB_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 
 
 _held: dict[object, object] = {}
@@ -23,9 +24,18 @@ def worker_object(key: object, make: Callable[[], object]) -> object:
     return _held[key]
 
 
-def documents_frame(docs: DataFrame, *extra: str) -> DataFrame:
-    """``doc_id`` and ``text`` (null text: empty) plus ``extra``; other columns are dropped."""
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *extra)
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to send texts to Python in batches of bounded size.
+
+    The default counts rows only, and ten thousand long texts do not fit a worker.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
+def documents_frame(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` (null text: empty), sent to Python in small batches."""
+    return small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
 def hashed_ids(rows: DataFrame, n: int) -> DataFrame:

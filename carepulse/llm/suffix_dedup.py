@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from carepulse.functions.ranking import rank_all
-from carepulse.llm.batches import text_slabs
+from carepulse.llm.batches import small_batches, text_slabs
 from carepulse.llm.shingles import mixed, span_hashes
 from carepulse.llm.suffix_sort import suffix_array
 
@@ -194,7 +194,7 @@ def remove_repeats(docs: DataFrame, folder: str, length: int = 100) -> DataFrame
     Documents without ``doc_id`` come first; those that share one follow each other by text.
     Columns of ``docs`` with the names of new ones are replaced.
     """
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "n", "ranges").withColumn("text", F.coalesce("text", F.lit("")))
+    docs = small_batches(docs).drop("kept", "n_bytes", "n_removed", "n_spans", "n", "ranges").withColumn("text", F.coalesce("text", F.lit("")))
     ids = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
     if ids.isEmpty():
         numbered = docs.withColumn("n", F.col("doc_id"))

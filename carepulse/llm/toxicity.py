@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.batches import documents_frame, hashed_ids, text_slabs, worker_object
+from carepulse.llm.batches import documents_frame, hashed_ids, small_batches, text_slabs, worker_object
 from carepulse.llm.shingles import span_hashes, word_spans
 
 #: So many labelled texts of each kind are drawn for training; of these, longer ones are left out.
@@ -30,7 +30,7 @@ HIDDEN, INPUTS = 8, 4
 GRAM = 5
 BATCH = 64
 _BUCKETS = 1 << 18
-_WINDOWS_AT_ONCE = 4_096
+_WINDOWS_AT_ONCE = 2_048
 
 # ASCII characters that are neither letters nor digits separate words.
 _BETWEEN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
@@ -225,14 +225,14 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     A ``score`` column that is there already is replaced. Without labels of both kinds to learn
     from, every text scores 0.
     """
-    docs = docs.drop("score").withColumn("text", F.coalesce("text", F.lit("")))
+    docs = small_batches(docs).drop("score").withColumn("text", F.coalesce("text", F.lit("")))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         worker_object("toxicity", dict)
         for texts in batches:
-            slabs = text_slabs(pa.array(texts, pa.string()), 1 << 20)
+            slabs = text_slabs(pa.array(texts, pa.string()), 1 << 19)
             parts = [text_scores(sent.value, text, offsets) for _, _, text, offsets in slabs]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 

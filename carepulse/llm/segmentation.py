@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from carepulse.llm.batches import documents_frame, ragged_take, text_slabs, worker_object
 
 #: Words whose best path a worker keeps; when full, it starts anew.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
 SPACE = "▁"
+_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
 
 #: Arcs that end at each place: where each starts, its score, and what it stands for.
 Arcs = list[list[tuple[int, float, object]]]
@@ -69,6 +70,10 @@ class Segmenter:
         plain = [k for k in every if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k) or model.is_unused(k))]
         self.pieces = {model.id_to_piece(k).replace(SPACE, " "): (model.get_score(k), k) for k in plain}
         self.longest = max(map(len, self.pieces))
+        # Marks that no piece holds after a letter start a word of their own.
+        joined = {b for piece in self.pieces for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        self.marks = np.zeros(256, bool)
+        self.marks[[ord(mark) for mark in ".,;:!?" if mark not in joined]] = True
         #: A character without a piece is spelled in bytes, at a worse score than any piece.
         self.spelled = min(score for score, _ in self.pieces.values()) - 10.0
         shown = [b""] * len(every)
@@ -144,6 +149,7 @@ def segment(docs: DataFrame, model_file: str, n: int = 3) -> DataFrame:
         for batch in batches:
             for row, end, text, offsets in text_slabs(batch.column("text"), 2 << 20):
                 begins = (text == 32) & (np.append(0, text[:-1]) != 32) | (text == 10) | (np.append(0, text[:-1]) == 10)
+                begins[1:] |= model.marks[text[1:]] & _LETTER[text[:-1]]
                 begins[offsets[:-1]] = True
                 starts = np.flatnonzero(begins)
                 cuts = pa.py_buffer(np.append(starts, len(text)).astype(np.int64))

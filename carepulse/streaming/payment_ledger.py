@@ -1,22 +1,21 @@
 """Continuous payment admission with Structured Streaming.
 
-Payments arrive as a file stream in ``seq`` order and pass two streaming queries, each with one
-stateful step, chained through a file sink:
-
-1. Copy flagging, grouped by payment id: the state is the first seq seen for the id, so a
-   payment id that comes back under a later seq is flagged 'duplicate' wherever it points.
-2. Admission, grouped by invoice: the flagged rows are joined to the static opening state of
-   the invoices and folded with ``applyInPandasWithState``. The per-invoice ledger (net, amount
-   paid, status, last seq) lives in the state store, so a refund that reopens an invoice months
-   later is judged against the right balance.
-
-Both states are bounded per key: a hot invoice keeps one small ledger and a much-copied payment
-one number. There is no watermark or timeout: an invoice can be paid or refunded at any time.
-Micro-batches of both queries are bounded by ``files_per_batch``, so a group held in memory is
-at most one key's rows of one batch. The flagged rows are written partitioned by invoice, one
-file per partition and batch, and the second query takes the sink's files in commit order; an
-invoice's rows of one flag batch therefore arrive in one admission batch, and later batches
-bring only later ``seq`` values.
+Payments arrive as a file stream, mostly but not always in ``seq`` order, and pass two streaming
+queries, each with one stateful step, chained through a file sink:
+
+1. Copy flagging, grouped by payment id: the state is the row with the lowest seq seen for the
+   id. Rows under a later seq are flagged 'duplicate' wherever they point. When a row with a lower
+   seq turns up, the former first row is sent on once more, now flagged.
+2. Admission, grouped by invoice. The state starts from the invoice table, which is read once, by
+   the first batch, and then holds the current ledger and the payments judged so far. Payments
+   that come in order only advance the ledger. A late or newly flagged one makes the
+   invoice's payments be judged again from its opening state, and the verdicts that follow it
+   are written again; of several verdicts for one seq the newest counts.
+
+So the result does not depend on the order in which files arrive. Payments in order are appended
+to the state, which costs the same however many the invoice has; only a late one reads them all,
+those of its one invoice. There is no watermark or timeout: an invoice can be paid or refunded at
+any time. Micro-batches of both queries are bounded by ``files_per_batch``.
 
 Every admission batch writes its verdicts and the new state of the invoices it touched to
 folders named by batch id, overwriting only that batch's folder, so a batch replayed after a
@@ -26,13 +25,14 @@ left off and admit no payment twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from carepulse import schema
 from carepulse.functions import columns as C
@@ -40,102 +40,119 @@ from carepulse.operators.payments import (
     FOLD_SCHEMA,
     InvoiceLedger,
     _money,
+    cents,
     invoice_opening,
     settled_invoices,
 )
 from carepulse.sources.snapshots import path_exists
 
-_STATE_SCHEMA = "found boolean, total long, paid long, status string, net long, last_seq long"
-_FIRST_SEQ_SCHEMA = "first_seq long"
-_FEED_COLUMNS = ["seq", "payment_id", "invoice_id", "amount", "payment_method"]
-_FOLD_COLUMNS = ("kind", "seq", "payment_id", "invoice_key", "verdict", "paid_cents", "status")
 _FLAGGED_SCHEMA = (
-    "seq long, payment_id string, invoice_id string, amount decimal(10,2), "
-    "payment_method string, duplicate boolean"
+    "seq long, payment_id string, invoice_key string, amount_cents long, method string, "
+    "duplicate boolean"
 )
+_FIRST_ROW_SCHEMA = "seq long, invoice_key string, amount_cents long, method string"
+_LEDGER_SCHEMA = (
+    "found boolean, total long, open_paid long, open_status string, "
+    "paid long, status string, net long, last_seq long"
+)
+_JUDGED_SCHEMA = "seq long, payment_id string, amount_cents long, method string, duplicate boolean"
+_JUDGED_COLUMNS = ["seq", "payment_id", "amount_cents", "method", "duplicate"]
+_FOLD_COLUMNS = ["kind", "seq", "payment_id", "invoice_key", "verdict", "paid_cents", "status"]
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _flag_copies(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Flag the rows of one payment id whose seq is later than the first seq of the id."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    seqs = pdf["seq"].to_numpy()
-    first = int(seqs.min())
+    """Flag the rows of one payment id whose seq is later than the lowest seq of the id."""
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq")
+    if pd.isna(key[0]):  # rows without an id are no copies of each other
+        yield rows.assign(duplicate=False)
+        return
+    first = rows.loc[rows["seq"].idxmin()]
     if state.exists:
-        first = min(first, int(state.get[0]))
-    state.update((first,))
-    pdf["duplicate"] = seqs > first
-    yield pdf
+        seq, *fields = state.get
+        rows = rows[rows["seq"] != seq]
+        if seq <= first["seq"]:
+            yield rows.assign(duplicate=True)
+            return
+        former = pd.DataFrame([[seq, key[0], *fields]], columns=list(rows.columns))
+        rows = pd.concat([rows, former], ignore_index=True)
+    state.update((int(first["seq"]), first["invoice_key"], int(first["amount_cents"]),
+                  first["method"]))
+    yield rows.assign(duplicate=rows["seq"] > first["seq"])
 
 
 def flag_copies(payments_stream: DataFrame) -> DataFrame:
-    """The payment stream with ``duplicate``: the id was first seen under an earlier seq."""
-    return payments_stream.select(*_FEED_COLUMNS).groupBy("payment_id").applyInPandasWithState(
-        _flag_copies, _FLAGGED_SCHEMA, _FIRST_SEQ_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _ledger_from_state(state_row) -> InvoiceLedger:
-    found, total, paid, status, net, last_seq = state_row
-    led = InvoiceLedger(bool(found), int(total), int(paid), status)
-    led.net = int(net)
-    led.last_seq = None if last_seq is None else int(last_seq)
-    return led
+    """The payment stream with ``duplicate``: the id was seen under a lower seq.
 
-
-def _admit_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(pdf) > 1 and not pdf["seq"].is_monotonic_increasing:
-        pdf = pdf.sort_values("seq", kind="stable")
-    if state.exists:
-        led = _ledger_from_state(state.get)
-    else:
-        found = pdf["found"].iat[0]
-        found = bool(found) if found == found and found is not None else False
-        led = InvoiceLedger(
-            found,
-            int(pdf["total_cents"].iat[0]) if found else 0,
-            int(pdf["open_paid_cents"].iat[0]) if found else 0,
-            pdf["open_status"].iat[0] if found else None,
-        )
-    inv_key = key[0]
-    out: dict[str, list] = {c: [] for c in _FOLD_COLUMNS}
-
-    def emit(kind, seq, pid, verdict):
-        out["kind"].append(kind)
-        out["seq"].append(seq)
-        out["payment_id"].append(pid)
-        out["invoice_key"].append(inv_key)
-        out["verdict"].append(verdict)
-        out["paid_cents"].append(led.paid if led.found else None)
-        out["status"].append(led.status if led.found else None)
-
-    for seq, pid, amt, method, dup in zip(pdf["seq"].tolist(), pdf["payment_id"].tolist(),
-                                          pdf["amount_cents"].tolist(), pdf["method"].tolist(),
-                                          pdf["duplicate"].tolist()):
-        verdict = led.admit(int(seq), pid, int(amt), method, bool(dup))
-        if verdict is not None:
-            emit("verdict", int(seq), pid, verdict)
-    if led.found:
-        emit("state", None, None, None)
-    state.update((led.found, led.total, led.paid, led.status, led.net, led.last_seq))
-    yield pd.DataFrame(out)
+    A row is sent again, flagged, when a lower seq of its id arrives after it.
+    """
+    feed = payments_stream.select(
+        "seq",
+        "payment_id",
+        F.col("invoice_id").alias("invoice_key"),
+        cents(F.col("amount")).alias("amount_cents"),
+        F.col("payment_method").alias("method"),
+    )
+    return feed.groupBy("payment_id").applyInPandasWithState(
+        _flag_copies, _FLAGGED_SCHEMA, _FIRST_ROW_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    ).withColumn("invoice_key", C.uuid_key("invoice_key"))
+
+
+class _Admission(StatefulProcessor):
+    """Judges the payments of each invoice; see the module's description."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._ledger = handle.getValueState("ledger", _LEDGER_SCHEMA)
+        self._judged = handle.getListState("judged", _JUDGED_SCHEMA)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        total, paid, status = initialState[["total_cents", "open_paid_cents", "open_status"]].iloc[0]
+        self._ledger.update((True, int(total), int(paid), status, int(paid), status, 0, None))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        found, total, open_paid, open_status, paid, status, net, last_seq = (
+            self._ledger.get() or (False, 0, 0, None, 0, None, 0, None))
+        arrived = _one_row_per_seq(
+            row for part in rows for row in part[_JUDGED_COLUMNS].itertuples(index=False, name=None))
+        since = arrived[0][0]
+        if last_seq is None or since > last_seq:
+            ledger = InvoiceLedger(found, total, paid, status)
+            ledger.net, ledger.last_seq = net, last_seq
+            self._judged.appendList(arrived)
+        else:
+            ledger = InvoiceLedger(found, total, open_paid, open_status)
+            arrived = _one_row_per_seq([*self._judged.get(), *arrived])
+            self._judged.put(arrived)
+        out = []
+        for seq, payment_id, amount, method, duplicate in arrived:
+            verdict = ledger.admit(seq, payment_id, amount, method, duplicate)
+            if seq >= since:
+                out.append(("verdict", seq, payment_id, key[0], verdict,
+                            ledger.paid if found else None, ledger.status))
+        if found:
+            out.append(("state", None, None, key[0], None, ledger.paid, ledger.status))
+        self._ledger.update((found, total, open_paid, open_status,
+                             ledger.paid, ledger.status, ledger.net, ledger.last_seq))
+        yield pd.DataFrame(out, columns=_FOLD_COLUMNS).astype({"seq": "Int64", "paid_cents": "Int64"})
+
+    def close(self) -> None:
+        pass
+
+
+def _one_row_per_seq(rows: Iterable[tuple]) -> list[tuple]:
+    """Payments in ``seq`` order; of several versions of one, a flagged one counts."""
+    latest: dict[int, tuple] = {}
+    for seq, payment_id, amount, method, duplicate in rows:
+        if duplicate or seq not in latest:
+            latest[int(seq)] = (int(seq), payment_id, int(amount), method, bool(duplicate))
+    return [latest[seq] for seq in sorted(latest)]
 
 
 def ledger_stream(flagged_stream: DataFrame, invoices: DataFrame) -> DataFrame:
     """The streaming fold of flagged payments: verdict rows and per-batch invoice state rows."""
-    feed = flagged_stream.select(
-        "seq",
-        "payment_id",
-        "duplicate",
-        C.uuid_key("invoice_id").alias("invoice_key"),
-        F.coalesce((F.col("amount") * 100).cast("long"), F.lit(0).cast("long")).alias(
-            "amount_cents"),
-        F.col("payment_method").alias("method"),
-    ).join(invoice_opening(invoices), "invoice_key", "left")
-    return feed.groupBy("invoice_key").applyInPandasWithState(
-        _admit_group, FOLD_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return flagged_stream.groupBy("invoice_key").transformWithStateInPandas(
+        _Admission(), FOLD_SCHEMA, "append", "None",
+        initialState=invoice_opening(invoices).groupBy("invoice_key"),
     )
 
 
@@ -197,12 +214,11 @@ def start_payment_ledger(spark: SparkSession, source: str, invoices: DataFrame,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     flagged_folder = f"{out_folder}/flagged"
-    # Each flag batch writes one file per invoice partition, so all rows of one invoice from one
-    # batch sit in one file and a bounded admission batch never splits them.
+    # Each flag batch writes one file per invoice partition, so a bounded admission batch does not
+    # split an invoice's rows and few of them come late.
     flag_writer = (
         flag_copies(reader.parquet(source))
-        .withColumn("_invoice_part", C.uuid_key("invoice_id"))
-        .repartition("_invoice_part").drop("_invoice_part")
+        .repartition("invoice_key")
         .writeStream.format("parquet")
         .option("path", flagged_folder)
         .option("checkpointLocation", f"{checkpoint}/flag")
@@ -212,8 +228,6 @@ def start_payment_ledger(spark: SparkSession, source: str, invoices: DataFrame,
     flag_query = flag_writer.start()
     if available_now:
         flag_query.awaitTermination()
-    # The file sink's log lists committed files batch by batch, and the source takes them in that
-    # order, so an invoice's rows reach admission batch after batch in seq order.
     flagged_reader = spark.readStream.schema(_FLAGGED_SCHEMA)
     if files_per_batch:
         flagged_reader = flagged_reader.option("maxFilesPerTrigger", files_per_batch)
@@ -225,13 +239,23 @@ def start_payment_ledger(spark: SparkSession, source: str, invoices: DataFrame,
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return [flag_query, writer.start()]
+    # A query keeps the settings it starts with; list state needs this state store.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, _ROCKSDB)
+    try:
+        return [flag_query, writer.start()]
+    finally:
+        spark.conf.set(provider, before)
 
 
 def ledger_verdicts(spark: SparkSession, out_folder: str) -> DataFrame:
-    """Every verdict written so far: one row per seq, in the batch admission's columns."""
-    v = spark.read.parquet(f"{out_folder}/verdicts")
-    return v.select(
+    """The newest verdict on every seq so far, in the batch admission's columns."""
+    written = spark.read.parquet(f"{out_folder}/verdicts")
+    newest = written.groupBy("seq").agg(F.max_by(
+        F.struct("payment_id", "invoice_key", "verdict", "paid_cents", "status"), "batch_id"
+    ).alias("v")).select("seq", "v.*")
+    return newest.select(
         "seq",
         "payment_id",
         F.col("invoice_key").alias("invoice_id"),

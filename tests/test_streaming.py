@@ -89,6 +89,26 @@ def test_payment_stream_with_a_hot_invoice_in_small_batches(spark, tmp_path):
     assert streamed == batch
 
 
+@pytest.mark.parametrize("seed", [2, 8])
+def test_payment_stream_with_shuffled_files_and_a_restart(spark, tmp_path, seed):
+    invoices = _invoices(spark)
+    rows = _payment_rows(seed, n=80)
+    arriving = rows + rows[20:24]  # with copies
+    random.Random(seed).shuffle(arriving)
+    src, out, ckpt = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt"
+    for start, part in [(0, arriving[:50]), (2, arriving[50:])]:
+        _write_parts(spark, part, src, 2, "payment", start=start)
+        for q in payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
+                                                     files_per_batch=1):
+            q.awaitTermination()
+    streamed = sorted(tuple(r) for r in payment_ledger.ledger_verdicts(spark, out).collect())
+    payment = table(spark, "payment", rows)
+    assert streamed == sorted(tuple(r) for r in payments.admit_payments(invoices, payment).collect())
+    settled = payments.settled_invoices(invoices, payments.fold_payments(invoices, payment))
+    current = payment_ledger.current_invoices(spark, out, invoices)
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, settled.collect()))
+
+
 def test_line_change_stream_equals_batch_with_late_rows(spark, tmp_path):
     lines = table(spark, "appointment_service", [
         {"appointment_service_id": f"l{n}", "appointment_id": f"v{n % 3}", "service_id": "s1",

@@ -315,14 +315,20 @@ def normalize_telehealth(spark: SparkSession, path: str) -> DataFrame:
     return snap.appointment.select("appointment_id", "mode", "room_id", "telehealth_url")
 
 
+def _publish_invoices(spark: SparkSession, invoices: DataFrame, folder: str) -> DataFrame:
+    """Write ``invoices`` with full amounts, then their snapshot from what was written."""
+    write_result(invoices, f"{folder}/invoices")
+    written = spark.read.parquet(f"{folder}/invoices")
+    write_snapshot(spark, {"invoice": written}, f"{folder}/snapshot")
+    return written
+
+
 def recompute_invoice_totals(spark: SparkSession, path: str) -> DataFrame:
     """Recompute every invoice's amounts from its lines and write the invoice snapshot."""
     db = _db(spark, path)
     folder = new_run_dir(spark, "invoices")
     new = billing.with_recomputed_totals(db.invoice, db.appointment_service)
-    write_result(new.select("invoice_id", "subtotal", "total_amount"), f"{folder}/amounts")
-    write_snapshot(spark, {"invoice": new}, f"{folder}/snapshot")
-    return spark.read.parquet(f"{folder}/amounts")
+    return _publish_invoices(spark, new, folder).select("invoice_id", "subtotal", "total_amount")
 
 
 def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
@@ -330,9 +336,7 @@ def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
     db = _db(spark, path)
     folder = new_run_dir(spark, "invoices")
     new = billing.with_settlement(db.invoice, db.payment)
-    write_result(new.select("invoice_id", "amount_paid", "status"), f"{folder}/settled")
-    write_snapshot(spark, {"invoice": new}, f"{folder}/snapshot")
-    return spark.read.parquet(f"{folder}/settled")
+    return _publish_invoices(spark, new, folder).select("invoice_id", "amount_paid", "status")
 
 
 def reopen_paid_invoices(spark: SparkSession, path: str) -> DataFrame:
@@ -342,10 +346,8 @@ def reopen_paid_invoices(spark: SparkSession, path: str) -> DataFrame:
     new = billing.with_settlement(
         billing.with_recomputed_totals(db.invoice, db.appointment_service), db.payment
     )
-    write_result(new.select("invoice_id", "total_amount", "amount_paid", "status"),
-                 f"{folder}/settled")
-    write_snapshot(spark, {"invoice": new}, f"{folder}/snapshot")
-    return spark.read.parquet(f"{folder}/settled")
+    return _publish_invoices(spark, new, folder).select(
+        "invoice_id", "total_amount", "amount_paid", "status")
 
 
 def audit_invoices(spark, path):
@@ -378,11 +380,11 @@ def apply_service_changes(spark: SparkSession, path: str) -> DataFrame:
     new_lines, invoices = changes.apply_service_changes(
         db.appointment_service, db.line_change, db.invoice, _written_at(f"{folder}/replay")
     )
-    write_result(invoices.select("invoice_id", "subtotal", "total_amount", "refreshed"),
-                 f"{folder}/invoices")
+    write_result(invoices, f"{folder}/invoices")
+    invoices = spark.read.parquet(f"{folder}/invoices")
     write_snapshot(spark, {"appointment_service": new_lines, "invoice": invoices},
                    f"{folder}/snapshot")
-    return spark.read.parquet(f"{folder}/invoices")
+    return invoices.select("invoice_id", "subtotal", "total_amount", "refreshed")
 
 
 def billing_close(spark: SparkSession, path: str) -> DataFrame:

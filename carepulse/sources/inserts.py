@@ -11,8 +11,19 @@ from carepulse.operators.revenue import _instant, _utc_literal
 
 # Declared defaults of columns an insert may omit, per table.
 DEFAULTS = {
+    "clinic_location": {"timezone": "America/Los_Angeles", "is_active": True},
+    "service": {"duration_mins": 30, "base_price": 0, "is_active": True},
+    "room": {"capacity": 1, "is_active": True},
+    "doctor": {"is_active": True},
+    "doctor_availability": {"is_booked": False, "is_blocked": False},
     "appointment": dict(schema.APPOINTMENT_DEFAULTS),
+    "appointment_service": {"quantity": 1},
+    "prescription": {"refills": 0, "is_active": True},
+    "invoice": {"subtotal": 0, "discount": 0, "tax": 0, "total_amount": 0, "amount_paid": 0,
+                "status": "draft"},
 }
+# Times that default to the moment of the insert where the table requires them.
+INSERT_TIMES = ("created_at", "issued_at", "payment_date")
 
 
 def conform_inserts(batch: DataFrame, table: str, as_of) -> DataFrame:
@@ -20,7 +31,8 @@ def conform_inserts(batch: DataFrame, table: str, as_of) -> DataFrame:
 
     Columns present in the batch are cast to their declared types (UUID columns lower-cased);
     explicit nulls stay null. Omitted columns take their declared default, or null; an omitted
-    primary key gets a new random version-4 UUID and ``created_at`` defaults to ``as_of``.
+    primary key gets a new random version-4 UUID; the time of creation, of a payment and of a
+    prescription's issue default to ``as_of``.
     The generated keys are not reproducible, so write the result before using it twice.
     """
     as_of = _instant(as_of)
@@ -34,7 +46,7 @@ def conform_inserts(batch: DataFrame, table: str, as_of) -> DataFrame:
             out.append(c.cast(col.dtype).alias(col.name))
         elif col.name == key:
             out.append(F.expr("uuid()").alias(col.name))
-        elif col.name == "created_at":
+        elif col.required and col.name in INSERT_TIMES:
             out.append(_utc_literal(as_of).alias(col.name))
         elif col.name in defaults:
             out.append(F.lit(defaults[col.name]).cast(col.dtype).alias(col.name))

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from carepulse import schema
 from carepulse.operators import billing, changes
+from carepulse.sources.inserts import conform_inserts
 from carepulse.sources.tables import Tables
 
 from .frames import money, table, ts
@@ -34,6 +36,59 @@ def test_telehealth_visit_holds_no_room(spark):
     assert got == {"a1": None, "a2": "r6", "a3": "r6"}
 
 
+def test_telehealth_rule_on_updated_visits(spark):
+    before = table(spark, "appointment", [
+        {"appointment_id": "a1", "mode": "telehealth", "telehealth_url": "old"},
+        {"appointment_id": "a2", "mode": "in_person", "room_id": "r6", "telehealth_url": "old"},
+        {"appointment_id": "a3", "mode": "in_person", "room_id": "r6", "telehealth_url": "old"},
+        {"appointment_id": "a4", "mode": "telehealth", "telehealth_url": "old"},
+    ])
+    after = table(spark, "appointment", [
+        {"appointment_id": "a1", "mode": "in_person", "room_id": "r6", "telehealth_url": "old"},
+        {"appointment_id": "a2", "mode": "telehealth", "room_id": "r6"},
+        {"appointment_id": "a3", "mode": "telehealth", "room_id": "r6", "telehealth_url": "new"},
+        {"appointment_id": "a4", "mode": "telehealth"},
+        {"appointment_id": "a5", "mode": "in_person", "telehealth_url": "kept"},
+    ])
+    ruled = billing.normalize_telehealth(after, before)
+    assert ruled.columns == after.columns
+    assert {r["appointment_id"]: (r["room_id"], r["telehealth_url"]) for r in ruled.collect()} == {
+        "a1": ("r6", None),  # moved to in-person
+        "a2": (None, "old"),  # moved to telehealth without a URL of its own
+        "a3": (None, "new"),
+        "a4": (None, None),  # held no room: left as given
+        "a5": (None, "kept"),  # a new visit
+    }
+
+
+def test_invoice_settles_at_nothing_when_its_last_payment_is_deleted(spark):
+    invoices = table(spark, "invoice", [
+        _invoice("i1", "v1", total="50", paid="50", status="paid"),
+        _invoice("i2", "v2", total="50", paid="50", status="paid"),
+        _invoice("i3", "v3", total="50", paid="50", status="voided"),
+    ])
+    changed = spark.createDataFrame([("I1",), ("i1",), ("i3",), ("unknown",)], "invoice_id string")
+    settled = billing.settle_invoices(invoices, table(spark, "payment", []), changed)
+    assert sorted(map(tuple, settled.collect())) == [
+        ("i1", money("0"), "issued"), ("i2", money("50"), "paid"), ("i3", money("50"), "voided")]
+
+
+@pytest.mark.parametrize("name, given, filled", [
+    ("invoice", {"patient_id": "P1"},
+     {"patient_id": "p1", "subtotal": money("0"), "amount_paid": money("0"), "status": "draft",
+      "issued_at": None}),
+    ("room", {"room_number": "7"}, {"capacity": 1, "is_active": True}),
+    ("doctor_availability", {"day_of_week": 2}, {"is_booked": False, "is_blocked": False}),
+    ("service", {"name": "Checkup"}, {"duration_mins": 30, "base_price": money("0")}),
+    ("appointment", {"patient_id": "p1"}, {"mode": "in_person", "status": "scheduled"}),
+])
+def test_omitted_columns_take_their_defaults(spark, name, given, filled):
+    batch = spark.createDataFrame([tuple(given.values())], list(given))
+    row = conform_inserts(batch, name, "2026-07-01T00:00:00Z").first().asDict()
+    assert {column: row[column] for column in filled} == filled
+    assert row["created_at"] is not None and len(row[schema.key_column(name)]) == 36
+
+
 def test_totals_from_lines(spark):
     lines = table(spark, "appointment_service", [
         _line("l1", "v1", "s1", "250"), _line("l2", "v1", "s5", "55"), _line("l3", "v1", "s4", "85"),

@@ -5,7 +5,9 @@ it, so equal strings have equal anchors at equal places. Neighbouring strings wi
 snippet. Snippets meet by their anchor's hash: copies of a whole snippet are folded into the
 earliest at once, and only where an anchor stands in different snippets are their bytes sent on.
 There, suffix arrays over blocks of bytes, built by Lyndon grouping, bring equal strings
-together, and all but the earliest of each are removed.
+together, and all but the earliest of each are removed. An anchor in more different snippets than a
+task should hold, as at the edges of a passage that many documents quote, has its snippets cut into
+single strings instead, which Spark deals out and sorts by their bytes.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from carepulse.llm.suffix_sort import suffix_array
 ANCHOR = 24
 #: Bytes that are one symbol of a suffix array.
 BLOCK = 20
-#: Snippets that are sorted together; an anchor with more has an array of its own.
+#: Snippets that are sorted together; those of an anchor with more are compared string by string.
 SNIPPETS_AT_ONCE = 10_000
 
 
@@ -139,10 +141,11 @@ def repeated_ranges(docs: DataFrame, folder: str, length: int) -> DataFrame:
     by_anchor = Window.partitionBy("anchor")
     ordered = by_anchor.orderBy("content", "n", "place")
     rows = docs.mapInArrow(find, "anchor long, content long, n long, place long")
-    rows = rows.select("*", F.lag("content").over(ordered).eqNullSafe(F.col("content")).alias("again"),
-                       (F.min("content").over(by_anchor) != F.max("content").over(by_anchor)).alias("varied"))
-    rows.where("again or varied").write.partitionBy("again").parquet(f"{folder}/snippets")
-    known = spark.read.schema("anchor long, n long, place long, varied boolean, again boolean").parquet(f"{folder}/snippets")
+    rows = rows.withColumn("again", F.lag("content").over(ordered).eqNullSafe(F.col("content")))
+    rows = rows.withColumn("different", F.count_if(~F.col("again")).over(by_anchor))
+    rows = rows.where("again or different > 1").select("anchor", "n", "place", "again", (F.col("different") > SNIPPETS_AT_ONCE).alias("crowded"))
+    rows.write.partitionBy("again", "crowded").parquet(f"{folder}/snippets")
+    known = spark.read.schema("anchor long, n long, place long, again boolean, crowded boolean").parquet(f"{folder}/snippets")
     start, count = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255)
     whole = known.where("again").select("n", start.alias("start"), (start + count + length - 1).alias("end"))
 
@@ -155,8 +158,10 @@ def repeated_ranges(docs: DataFrame, folder: str, length: int) -> DataFrame:
                 own = [data[s["place"] >> 16 : (s["place"] >> 16) + (s["place"] >> 8 & 255) + length - 1] for s in spots]
                 yield pa.RecordBatch.from_arrays([pa.array([s["anchor"] for s in spots]), pa.array([n.as_py()] * len(spots)), pa.array([s["place"] for s in spots]), pa.array(own, pa.binary())], schema=sent)
 
-    spots = known.where("not again").groupBy("n").agg(F.collect_list(F.struct("anchor", "place")).alias("spots"))
-    pieces = docs.join(spots, "n").mapInArrow(cut, "anchor long, n long, place long, bytes binary")
+    def pieces(chosen: DataFrame) -> DataFrame:
+        spots = chosen.groupBy("n").agg(F.collect_list(F.struct("anchor", "place")).alias("spots"))
+        return docs.join(spots, "n").mapInArrow(cut, "anchor long, n long, place long, bytes binary")
+
     ranges = pa.schema([(c, pa.int64()) for c in ("n", "start", "end")])
 
     def compare(table: pa.Table) -> pa.RecordBatch:
@@ -181,8 +186,15 @@ def repeated_ranges(docs: DataFrame, folder: str, length: int) -> DataFrame:
         if rows:
             yield compare(pa.Table.from_batches(held))
 
-    partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "n long, start long, end long")
-    return whole.unionByName(partly).groupBy("n").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    few = pieces(known.where("not again and not crowded"))
+    repeats = whole.unionByName(few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "n long, start long, end long"))
+    crowded = known.where("not again and crowded")
+    if not crowded.isEmpty():
+        strings = pieces(crowded).select("n", start.alias("first"), "bytes", F.explode(F.sequence(F.lit(0), count.cast("int") - 1)).alias("k"))
+        strings = strings.select("n", (F.col("first") + F.col("k")).alias("start"), F.substring("bytes", F.col("k") + 1, F.lit(length)).alias("string"))
+        earlier = F.row_number().over(Window.partitionBy("string").orderBy("n", "start")) - 1
+        repeats = repeats.unionByName(strings.select("n", "start", (F.col("start") + length).alias("end"), earlier.alias("earlier")).where("earlier > 0").drop("earlier"))
+    return repeats.groupBy("n").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, folder: str, length: int = 100) -> DataFrame:

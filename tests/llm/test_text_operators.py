@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carepulse.llm import fingerprints, licenses, line_dedup, near_dedup, packing, segmentation, suffix_dedup, token_archive, toxicity
+from tests.llm.conftest import LONG
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -84,8 +85,7 @@ def test_fingerprints_tell_equal_from_edited(odd, rows):
     assert fingerprints.edited_paragraphs(one, two) == [1]
 
 
-def test_repeated_strings_go_but_for_the_first(spark, rows, folder):
-    docs = [(d, t) for k, (d, t) in enumerate(rows) if k < 14]
+def check_removed_strings(spark, docs: list[tuple], folder: str) -> None:
     got = {r.doc_id: r for r in suffix_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), folder, 40).collect()}
     seen = set()
     for d, t in docs:
@@ -98,6 +98,20 @@ def test_repeated_strings_go_but_for_the_first(spark, rows, folder):
         assert got[d].n_removed == gone.sum()
 
 
+def test_repeated_strings_go_but_for_the_first(spark, rows, folder):
+    check_removed_strings(spark, [(d, t) for k, (d, t) in enumerate(rows) if k < 14], folder)
+
+
+def test_a_passage_in_many_surroundings_never_fills_one_group(spark, folder, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SNIPPETS_AT_ONCE", 20)
+    rng = np.random.default_rng(3)
+    around = lambda: "".join(rng.choice(list("abcdé "), 60))
+    check_removed_strings(spark, [(k, around() + LONG[:150] + around()) for k in range(70)], folder)
+    together = spark.read.parquet(f"{folder}/snippets").where("not again and not crowded").groupBy("anchor").count()
+    assert together.where("count > 20").isEmpty()
+    assert not spark.read.parquet(f"{folder}/snippets").where("not again and crowded").isEmpty()
+
+
 def test_repeated_ids_and_none_do_not_stop_string_removal(odd, rows, folder):
     got = suffix_dedup.remove_repeats(odd, folder, 40)
     assert got.count() == len(rows) and got.columns[:4] == ["doc_id", "text", "score", "keep"]

@@ -1,10 +1,11 @@
-"""Exact top-k inner products by reading sorted lists only from their ends.
+"""Exact top-k inner products by the bounds that reading sorted lists from their ends gives.
 
 Every dimension is a list of candidates sorted by component. A query reads the lists with positive
 weight from the top and those with negative weight from the bottom, all to the same depth. What a
 candidate has shown so far gives a lower and an upper bound of its score; what it has not is
-bounded by the list's ends. Reading stops when no candidate outside can still qualify. Bounds of
-a block of queries are matrix products over components clipped at the depth read.
+bounded by the list's ends. A query is done when no candidate outside can still qualify. The lists are
+not read entry by entry: bounds of a block of queries are matrix products over all components,
+clipped at the depth, and queries still open at the full depth get the plain product.
 """
 
 from __future__ import annotations

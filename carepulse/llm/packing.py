@@ -2,7 +2,8 @@
 
 Only documents longer than a sequence are cut: into whole sequences and one shorter first piece.
 Pieces meet in groups of bounded size, dealt by a hash of their key, so no group grows with the
-data; each group leaves at most a few sequences underfull. Within a group, best fit gives a first
+data. The underfull sequences of all groups are packed again in fewer groups, with full ones of many
+short pieces that fill gaps, as long as this saves sequences. Within a group, best fit gives a first
 packing; then pieces move or are exchanged between underfull sequences, one for one or two for
 one, as long as the sum of squared fills grows. That empties the least filled sequences.
 """
@@ -110,14 +111,12 @@ def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[l
     return done + under
 
 
-def place(pieces: DataFrame, size: int) -> DataFrame:
-    """``piece_key, sequence_id, offset`` of every piece given by ``piece_key, length``.
+def pack_groups(pieces: DataFrame, size: int, first: int, groups: int) -> DataFrame:
+    """Place ``pieces`` (``piece_key, length``) in ``groups`` groups, numbered from ``first`` on.
 
-    A full-size piece is a sequence of its own.
+    Adds ``sequence_id, offset`` and ``open``: whether to pack the piece's sequence again with those of
+    other groups. That holds for underfull ones and, up to half of all pieces, full ones of most pieces.
     """
-    keys = pieces.select("piece_key", "length")
-    short = keys.where(F.col("length") < size)
-    groups = max(1, -(-short.count() // GROUP_PIECES))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("piece_key", ignore_index=True)
@@ -128,26 +127,58 @@ def place(pieces: DataFrame, size: int) -> DataFrame:
         length = rows["length"].to_numpy()[order]
         end = np.cumsum(length)
         first = np.searchsorted(number, number)
-        out = rows.loc[order, ["piece_key"]].reset_index(drop=True)
+        out = rows.loc[order, ["piece_key", "length"]].reset_index(drop=True)
         out["sequence_id"] = (int(rows["group"].iloc[0]) << 32) + number
         out["offset"] = end - length - (end - length)[first]
+        full, count = np.bincount(number, length) == size, np.bincount(number)
+        by_use = np.lexsort((-count, full))
+        chosen = ~full
+        chosen[by_use[np.cumsum(count[by_use]) <= len(rows) // 2]] = True
+        out["open"] = chosen[number]
         return out
 
-    packed = (short.withColumn("group", F.pmod(F.xxhash64("piece_key"), F.lit(groups))).groupBy("group")
-              .applyInPandas(pack, "piece_key long, sequence_id long, offset long"))
+    group = F.pmod(F.xxhash64("piece_key", F.lit(first)), F.lit(groups)) + first
+    return pieces.select("piece_key", "length", group.alias("group")).groupBy("group").applyInPandas(pack, "piece_key long, length long, sequence_id long, offset long, open boolean")
+
+
+def place(pieces: DataFrame, size: int, folder: str) -> DataFrame:
+    """``piece_key, sequence_id, offset`` of every piece given by ``piece_key, length``.
+
+    A full-size piece is a sequence of its own. Where one group does not hold all others, each round
+    of packing is written below ``folder``, and the pieces of its open sequences are packed again.
+    """
+    keys, columns = pieces.select("piece_key", "length"), ["piece_key", "sequence_id", "offset"]
     # Numbers below zero are free for sequences that one piece fills.
-    full = keys.where(F.col("length") == size).select(
+    placed = keys.where(F.col("length") == size).select(
         "piece_key", (-1 - F.col("piece_key")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return packed.unionByName(full)
+    rest = keys.where(F.col("length") < size)
+    first, groups = 0, max(1, -(-rest.count() // GROUP_PIECES))
+    if groups == 1:
+        return placed.unionByName(pack_groups(rest, size, first, groups).select(columns))
+    last, before = None, float("inf")
+    while True:
+        pack_groups(rest, size, first, groups).write.parquet(f"{folder}/{first}")
+        packed = pieces.sparkSession.read.parquet(f"{folder}/{first}")
+        left = packed.agg(F.count_if("open").alias("pieces"), F.count_if(F.col("offset") == 0).alias("sequences"), F.sum("length").alias("tokens")).first()
+        # Sequences beyond those that all tokens need.
+        spare = left["sequences"] - -(-left["tokens"] // size)
+        if spare >= before:
+            return placed.unionByName(last.select(columns))
+        fewer = -(-left["pieces"] // GROUP_PIECES)
+        if not spare or fewer >= groups:
+            return placed.unionByName(packed.select(columns))
+        placed = placed.unionByName(packed.where("not open").select(columns))
+        last = rest = packed.where("open")
+        first, groups, before = first + groups, fewer, spare
 
 
 def pack_documents(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, size: int) -> DataFrame:
     """Tokenise, cut and pack ``docs``: every piece with its ``ids`` and its place.
 
-    Pieces are written to ``folder`` once and read back, so packing and the ids' readers share one
+    Pieces are written below ``folder`` once and read back, so packing and the ids' readers share one
     tokenisation. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    tokenized_pieces(docs, tokenizer_file, end_id, size).write.option("compression", "zstd").parquet(folder)
-    pieces = spark.read.parquet(folder)
-    return pieces.join(place(pieces, size), "piece_key")
+    tokenized_pieces(docs, tokenizer_file, end_id, size).write.option("compression", "zstd").parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+    return pieces.join(place(pieces, size, f"{folder}/rounds"), "piece_key")

@@ -49,6 +49,18 @@ def test_packing_keeps_every_id_and_fills_sequences(odd, rows, vocabulary, folde
     assert len(sequences) <= -(-total // 64) + 1
 
 
+def test_packing_in_many_groups_leaves_few_sequences_to_spare(spark, vocabulary, folder, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 400)
+    docs = [(k, "one " * int(n)) for k, n in enumerate(np.random.default_rng(4).integers(1, 60, 2_000))]
+    got = packing.pack_documents(spark.createDataFrame(docs, "doc_id long, text string"), folder, f"{vocabulary}/{BYTES}", 2, 64).collect()
+    fill = defaultdict(int)
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == fill[r.sequence_id]
+        fill[r.sequence_id] += r.length
+    assert sorted(r.doc_id for r in got if r.piece == 0) == list(range(2_000)) and max(fill.values()) <= 64
+    assert len(fill) <= 1.01 * sum(fill.values()) / 64
+
+
 def test_local_search_empties_a_sequence_that_best_fit_leaves():
     lengths = [6, 5, 5, 4, 4, 3, 3]
     bins = packing.local_search([[0], [1, 3], [2, 4], [5, 6]], lengths, 10)

@@ -83,6 +83,18 @@ class Scanner:
             self.seeds.add_word(part, (len(part), where))
         self.seeds.make_automaton()
 
+    def matches(self, k: int, words: str, start: int, end: int) -> Iterator:
+        """Matches of notice ``k`` in a window: the best one, then those before and behind it."""
+        text, _, errors, pattern = self.notices[k]
+        windows = [(start, end)]
+        while windows:
+            a, b = windows.pop()
+            # A match lacks at most ``errors`` characters of the notice.
+            m = pattern.search(words, a, b) if b - a >= len(text) - errors else None
+            if m:
+                yield m
+                windows += [(a, m.start()), (m.end(), b)]
+
     def find(self, words: str) -> list[Notice]:
         """Notices in ``normal_words`` of a text; of overlapping ones those with the fewest errors."""
         reach: dict[int, list[list[int]]] = {}
@@ -98,9 +110,9 @@ class Scanner:
                     spans.append([a, b])
         found = []
         for k, spans in reach.items():
-            _, label, _, pattern = self.notices[k]
+            label = self.notices[k][1]
             for a, b in spans:
-                for m in pattern.finditer(words, a, b):
+                for m in self.matches(k, words, a, b):
                     found.append((sum(m.fuzzy_counts), m.start(), m.end(), label))
         kept: list[tuple[int, int, int, str]] = []
         for errors, a, b, label in sorted(found, key=lambda f: (f[0], f[1] - f[2], f[1], f[3])):

@@ -180,6 +180,13 @@ def test_licenses_exact_and_with_errors(spark, odd, rows):
     assert (got[3].labels, got[3].score, got[4].n_words) == ("", 0.0, 0)
 
 
+def test_a_license_with_more_errors_before_a_better_match_is_found():
+    # Misspelled on purpose, made up for the test.
+    text = "Licensed under teh GNU General Public Licence version 2. Licensed under the GNU General Public License version 3."
+    found = licenses.scanner().find(licenses.normal_words(text))
+    assert [(n.label, n.first_word, n.end_word) for n in found] == [("gpl-2", 0, 9), ("gpl-3", 9, 18)]
+
+
 def test_toxicity_learns_words_and_keeps_others(spark, odd, rows):
     # Texts and insults made up for the test.
     rng = np.random.default_rng(2)

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import (fingerprints, licenses, line_dedup, near_dedup, packing, segmentation, suffix_dedup,
-                           token_archive, top_scores, toxicity)
+from carepulse.llm import (fill_in_middle, fingerprints, licenses, line_dedup, near_dedup, packing, segmentation, suffix_dedup,
+                           token_archive, top_scores, toxicity, url_filter, whitening)
 from carepulse.session import new_run_dir
 from carepulse.sources.tables import table_path
 
@@ -95,3 +95,38 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their runs of four words."""
     return near_dedup.near_duplicates(documents(spark, folder), new_run_dir(spark, "near"), width=4, percent=80)
+
+
+#: Whole sites and parts of sites that are allowed or blocked, whatever else is known of a page.
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+#: Addresses known for spam, gambling, adverts or adult content; each stands for all below it.
+BLOCKED_SITES = [f"http://{site}.example.{end}/" for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm") for end in ("com", "net", "org")]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages' addresses allowed or blocked, by site rules and a list of known bad sites."""
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    blocked = spark.createDataFrame([(url,) for url in BLOCKED_SITES], "url string")
+    return url_filter.judge_urls(pages, rules, blocked, new_run_dir(spark, "addresses"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as whole numbers, whitened: one row for each embedding and component."""
+    vectors = whitening.usable(spark.read.parquet(table_path(folder, "embeddings")), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = vectors.select("vec_id", steps.alias("x"))
+    n, sums = whitening.column_sums(vectors, "x")
+    whitened = whitening.whiten(vectors, "x", (n, sums), new_run_dir(spark, "whitening"), components=8)
+    off = F.zip_with("x", F.lit(sums) if sums else F.array().cast("array<long>"), lambda x, s: (n * x - s) * (n * x - s))
+    whitened = whitened.withColumn("deviation", F.aggregate(off, F.lit(0).cast("long"), lambda a, b: a + b))
+    cells = whitened.select("vec_id", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("k", "value"))
+    return cells.select("vec_id", (F.col("k") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+                        F.col("value").alias("whitened"), F.get("explained", F.col("k")).alias("explained"), "identity_error")
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as fill-in-the-middle examples: form, cuts, and checksums of each example and the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(documents(spark, folder), seed=1)
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))

@@ -44,6 +44,16 @@ def check_rules() -> dict[str, list[tuple[str, Column]]]:
             ("payment_amount", F.col("amount") > 0),
             ("payment_method", F.col("payment_method").isin(*schema.PAYMENT_METHODS)),
         ],
+        "lab_order": [
+            ("lab_priority", F.col("priority").isin(*schema.LAB_PRIORITIES)),
+            ("lab_status", F.col("status").isin(*schema.LAB_STATUSES)),
+        ],
+        "insurance_claim": [
+            ("claim_status", F.col("status").isin(*schema.CLAIM_STATUSES)),
+        ],
+        "feedback": [
+            ("feedback_rating", F.col("rating").between(1, 5)),
+        ],
     }
 
 
@@ -100,7 +110,7 @@ def check_findings(df: DataFrame, table: str) -> DataFrame:
 
 def check_violations(db, tables: list[str] | None = None) -> DataFrame:
     """Rows breaking the schema's CHECK rules, one row per (table, row, rule)."""
-    parts = [check_findings(db[t], t) for t in tables or list(check_rules())]
+    parts = [check_findings(db[t], t) for t in tables or schema.CLINIC_TABLES if t in check_rules()]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
@@ -137,7 +147,7 @@ def key_violations(db, tables: list[str] | None = None) -> DataFrame:
 
 
 def orphan_rows(db, tables: list[str] | None = None) -> DataFrame:
-    """Non-null foreign keys whose parent row does not exist, over every relation.
+    """Non-null foreign keys of ``tables`` whose parent row does not exist, over every relation.
 
     Ids compare ignoring case. Each relation is an anti join of the child's non-null key
     against the parent's distinct keys.
@@ -145,7 +155,7 @@ def orphan_rows(db, tables: list[str] | None = None) -> DataFrame:
     wanted = set(tables or schema.CLINIC_TABLES)
     parts = []
     for child, col, parent, _ in schema.FOREIGN_KEYS:
-        if child not in wanted or parent not in wanted:
+        if child not in wanted or not db.has(parent):
             continue
         parents = db[parent].select(C.uuid_key(schema.key_column(parent)).alias("_pk")).distinct()
         kids = db[child].filter(F.col(col).isNotNull()).select(
@@ -158,3 +168,24 @@ def orphan_rows(db, tables: list[str] | None = None) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def care_record_findings(db) -> DataFrame:
+    """Rules that lab orders, insurance claims and ratings break: ``table_name, row_key, rule``.
+
+    Besides the CHECK rules and the references to other tables (``orphan_<column>``), a visit may
+    be rated once: ``repeated_rating`` marks every rating of a visit by a patient after the first
+    one that breaks no other rule. A rating that is refused therefore never stands in the way of a
+    later, good one. "First" goes by ``created_at``, then by id.
+    """
+    tables = schema.CARE_RECORD_TABLES
+    orphans = orphan_rows(db, tables).select("table_name", "row_key", F.concat(F.lit("orphan_"), "column_name").alias("rule"))
+    found = check_violations(db, tables).unionByName(orphans)
+
+    ratings = db.feedback.select(
+        F.col("feedback_id").alias("row_key"), C.uuid_key("patient_id").alias("patient"), C.uuid_key("appointment_id").alias("visit"),
+        F.struct("created_at", C.uuid_key("feedback_id").alias("id")).alias("place"))
+    refused = found.where(F.col("table_name") == "feedback").select("row_key").distinct()
+    first = ratings.join(refused, "row_key", "left_anti").groupBy("patient", "visit").agg(F.min("place").alias("first"))
+    repeated = ratings.join(first, ["patient", "visit"]).where(F.col("place") > F.col("first"))
+    return found.unionByName(repeated.select(F.lit("feedback").alias("table_name"), "row_key", F.lit("repeated_rating").alias("rule")).distinct())

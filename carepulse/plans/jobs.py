@@ -16,6 +16,7 @@ from carepulse import schema
 from carepulse.operators import (
     billing,
     changes,
+    deletes,
     integrity,
     patients,
     payments,
@@ -24,7 +25,7 @@ from carepulse.operators import (
 )
 from carepulse.plans import pipelines
 from carepulse.session import new_run_dir, use_utc
-from carepulse.sources.snapshots import write_result, write_snapshot
+from carepulse.sources.snapshots import APPLIED_CHANGES, pending_changes, write_result, write_snapshot
 from carepulse.sources.tables import Tables, feed_path, load_tables, table_row_counts
 from carepulse.streaming import invoice_totals as invoice_stream
 from carepulse.streaming import payment_ledger
@@ -43,6 +44,8 @@ PRESCRIBER_SITE = "Harborview Family Clinic"
 PAYMENT_MONTHS = (5, 6)
 # Old cancelled visits are purged when scheduled before this instant.
 PURGE_BEFORE = "2025-01-01T00:00:00Z"
+# Checks paid in since this instant have bounced.
+BOUNCED_SINCE = "2026-01-01T00:00:00Z"
 # Files a streaming micro-batch takes at most, which bounds the rows one batch holds.
 STREAM_FILES_PER_BATCH = 64
 
@@ -69,15 +72,15 @@ def _written_at(folder: str):
 def load_tables_job(spark: SparkSession, path: str) -> DataFrame:
     """Scan every table with its declared schema, register it for SQL and count its rows."""
     use_utc(spark)
-    return table_row_counts(load_tables(spark, path))
+    return table_row_counts(load_tables(spark, path, schema.SNAPSHOT_TABLES), schema.SNAPSHOT_TABLES)
 
 
 def write_snapshot_job(spark: SparkSession, path: str) -> DataFrame:
     """Copy every table unchanged into a new, complete snapshot folder; count what was written."""
     db = _db(spark, path)
     folder = new_run_dir(spark, "snapshot")
-    snap = write_snapshot(spark, {t: db[t] for t in schema.TABLES}, folder)
-    return table_row_counts(snap)
+    snap = write_snapshot(spark, {t: db[t] for t in schema.SNAPSHOT_TABLES}, folder)
+    return table_row_counts(snap, schema.SNAPSHOT_TABLES)
 
 
 # --- integrity -------------------------------------------------------------------------------
@@ -98,27 +101,45 @@ def orphan_rows(spark, path):
     return integrity.orphan_rows(_db(spark, path))
 
 
+def _delete(db: Tables, requests: dict[str, DataFrame], folder: str, **counted: F.Column) -> DataFrame:
+    """Run a delete, write every changed table and the report, and return the report."""
+    outcomes, effects, snapshots = deletes.delete_rows(db, requests, folder)
+    write_snapshot(db.spark, snapshots, f"{folder}/snapshot")
+    write_result(deletes.effect_counts(outcomes, effects, **counted), f"{folder}/report")
+    return db.spark.read.parquet(f"{folder}/report")
+
+
 def delete_old_cancelled_visits(spark: SparkSession, path: str) -> DataFrame:
-    """Delete cancelled visits scheduled before the purge date, with cascade and set-null.
+    """Delete cancelled visits scheduled before the purge date, with all that belongs to them alone.
 
-    Writes new appointment, appointment_service and prescription snapshots and returns one row
-    per requested visit with its outcome and the rows affected.
+    Writes new snapshots of the visits, their lines and ratings, and of the prescriptions and lab
+    orders that lose their visit. Returns one row per requested visit with its outcome.
     """
     db = _db(spark, path)
     cutoff = F.lit(PURGE_BEFORE.replace("Z", "+00:00")).cast("timestamp")
-    keys = db.appointment.filter(
-        (F.col("status") == "cancelled") & (F.col("scheduled_at") < cutoff)
-    ).select("appointment_id")
-    report, snaps = changes.delete_rows(db, "appointment", keys)
-    folder = new_run_dir(spark, "delete")
-    write_snapshot(spark, snaps, f"{folder}/snapshot")
-    write_result(report, f"{folder}/report")
-    return spark.read.parquet(f"{folder}/report").select(
-        F.col("key").alias("appointment_id"),
-        "outcome",
-        F.col("appointment_service_cascade").alias("deleted_lines"),
-        F.col("prescription_set_null").alias("nulled_prescriptions"),
-    )
+    old = db.appointment.filter((F.col("status") == "cancelled") & (F.col("scheduled_at") < cutoff))
+    changed = F.col("changed_table")
+    report = _delete(db, {"appointment": old}, new_run_dir(spark, "delete"),
+                     deleted_lines=changed == "appointment_service",
+                     nulled_prescriptions=changed == "prescription")
+    return report.withColumnRenamed("row_key", "appointment_id").drop("table_name")
+
+
+def retire_inactive(spark: SparkSession, path: str) -> DataFrame:
+    """Delete inactive sites, rooms, doctors and services, unless other records still need them.
+
+    Writes new snapshots of all tables that change. Returns one row per inactive row: its outcome,
+    the rows deleted with it and the references to deleted rows that were cleared.
+    """
+    db = _db(spark, path)
+    inactive = {t: db[t].where(~F.col("is_active")) for t in ("clinic_location", "room", "doctor", "service")}
+    cleared = F.col("cleared_column").isNotNull()
+    return _delete(db, inactive, new_run_dir(spark, "retire"), deleted_rows=~cleared, cleared_references=cleared)
+
+
+def intake_care_records(spark: SparkSession, path: str) -> DataFrame:
+    """Take in lab orders, insurance claims and ratings: bad rows are set aside, the rest published."""
+    return pipelines.intake_care_records(_db(spark, path), new_run_dir(spark, "intake"))
 
 
 def apply_line_changes_last_wins(spark: SparkSession, path: str) -> DataFrame:
@@ -374,15 +395,19 @@ def admit_payments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_service_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Apply the service-line feed, refresh touched invoices, write both snapshots."""
+    """Apply the service-line feed, refresh touched invoices, write both snapshots.
+
+    The new snapshot records how far the feed was applied. The same feed changes nothing there.
+    """
     db = _db(spark, path)
     folder = new_run_dir(spark, "line-changes")
+    feed, applied = pending_changes(db)
     new_lines, invoices = changes.apply_service_changes(
-        db.appointment_service, db.line_change, db.invoice, _written_at(f"{folder}/replay")
+        db.appointment_service, feed, db.invoice, _written_at(f"{folder}/replay")
     )
     write_result(invoices, f"{folder}/invoices")
     invoices = spark.read.parquet(f"{folder}/invoices")
-    write_snapshot(spark, {"appointment_service": new_lines, "invoice": invoices},
+    write_snapshot(spark, {"appointment_service": new_lines, "invoice": invoices, APPLIED_CHANGES: applied},
                    f"{folder}/snapshot")
     return invoices.select("invoice_id", "subtotal", "total_amount", "refreshed")
 
@@ -391,16 +416,48 @@ def billing_close(spark: SparkSession, path: str) -> DataFrame:
     """Month-end close over the snapshot; writes the new lines and the closed invoices."""
     db = _db(spark, path)
     folder = new_run_dir(spark, "billing-close")
+    feed, applied = pending_changes(db)
     result, new_lines, closed = pipelines.billing_close(
-        db.appointment_service, db.line_change, db.invoice, db.payment,
+        db.appointment_service, feed, db.invoice, db.payment,
         _written_at(f"{folder}/replay"),
     )
     write_result(result, f"{folder}/close")
-    write_snapshot(spark, {"appointment_service": new_lines, "invoice": closed},
+    write_snapshot(spark, {"appointment_service": new_lines, "invoice": closed, APPLIED_CHANGES: applied},
                    f"{folder}/snapshot")
     return spark.read.parquet(f"{folder}/close")
 
 
+def rebuild_billing(spark: SparkSession, path: str) -> DataFrame:
+    """Rebuild every invoice from its lines and payments alone, and compare the amount paid.
+
+    Stored totals and payment states are not trusted: each invoice opens unpaid with the total of
+    its lines, and all payments are admitted again in ``seq`` order. Writes the rebuilt invoices and the
+    rejected payments with their reason.
+    """
+    db = _db(spark, path)
+    folder = new_run_dir(spark, "rebuild")
+    write_result(payments.unpaid_invoices(db.invoice, db.appointment_service), f"{folder}/unpaid")
+    unpaid = spark.read.parquet(f"{folder}/unpaid")
+    write_result(payments.fold_payments(unpaid, db.payment), f"{folder}/fold")
+    folded = spark.read.parquet(f"{folder}/fold")
+    write_result(payments.verdicts(folded).filter(F.col("verdict") != "accepted"), f"{folder}/rejected")
+    rebuilt = _publish_invoices(spark, payments.rebuilt_invoices(db.invoice, unpaid, folded), folder)
+    return rebuilt.select("invoice_id", "subtotal", "total_amount", "amount_paid", "status",
+                          "accepted_payments", "rejected_payments", "paid_differs")
+
+
+def reverse_payments(spark: SparkSession, path: str) -> DataFrame:
+    """Withdraw the bounced check payments and settle every invoice that they had paid."""
+    db = _db(spark, path)
+    folder = new_run_dir(spark, "reversal")
+    since = F.lit(BOUNCED_SINCE.replace("Z", "+00:00")).cast("timestamp")
+    bounced = (F.col("payment_method") == "check") & (F.col("payment_date") >= since)
+    report, remaining, invoices = billing.withdraw_payments(db.invoice, db.payment, bounced)
+    write_result(report, f"{folder}/report")
+    write_snapshot(spark, {"payment": remaining, "invoice": invoices}, f"{folder}/snapshot")
+    return spark.read.parquet(f"{folder}/report")
+
+
 # --- pipelines -------------------------------------------------------------------------------
 
 def ingest_with_quarantine(spark: SparkSession, path: str) -> DataFrame:

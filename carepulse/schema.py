@@ -185,6 +185,53 @@ TABLES: dict[str, list[Column]] = {
         # Arrival order of the payment feed; not a column of the clinic schema itself.
         _col("seq", T.LongType()),
     ],
+    "lab_order": [
+        _uuid("lab_order_id"),
+        _uuid("patient_id"),
+        _uuid("doctor_id"),
+        _uuid("appointment_id", required=False),
+        _text("test_name", 160, True),
+        _text("test_code", 100),
+        _text("priority", 20, True),
+        _text("status", 30, True),
+        _col("ordered_at", _TS, True),
+        _col("resulted_at", _TS),
+        _text("result_summary"),
+        _text("result_document_url"),
+        _text("notes"),
+        _CREATED,
+    ],
+    "insurance_claim": [
+        _uuid("claim_id"),
+        _uuid("invoice_id"),
+        _uuid("patient_id"),
+        _text("payer_name", 120, True),
+        _text("payer_id", 60),
+        _text("member_id", 60, True),
+        _text("group_id", 60),
+        _text("claim_number", 80),
+        _col("submitted_at", _TS),
+        _col("adjudicated_at", _TS),
+        _text("status", 40, True),
+        _col("approved_amount", MONEY),
+        _col("denied_amount", MONEY),
+        _text("denial_reason"),
+        _text("notes"),
+        _CREATED,
+    ],
+    "feedback": [
+        _uuid("feedback_id"),
+        _uuid("patient_id"),
+        _uuid("appointment_id"),
+        _uuid("doctor_id", required=False),
+        _col("rating", T.ShortType(), True),
+        _text("comment"),
+        _col("is_anonymous", T.BooleanType(), True),
+        _uuid("reviewed_by", required=False),
+        _col("reviewed_at", _TS),
+        _text("review_notes"),
+        _CREATED,
+    ],
     # A feed of changes to appointment_service; ``op`` is insert, update or delete.
     "line_change": [
         _col("seq", T.LongType()),
@@ -199,8 +246,12 @@ TABLES: dict[str, list[Column]] = {
     ],
 }
 
-# The eleven tables of the clinic schema proper (line_change is a feed, not a table of it).
-CLINIC_TABLES = [t for t in TABLES if t != "line_change"]
+# Records of care that arrive apart from visits and bills, and are checked when they are taken in.
+CARE_RECORD_TABLES = ["lab_order", "insurance_claim", "feedback"]
+# The eleven tables of scheduling and billing (line_change is a feed, not a table of the schema).
+CLINIC_TABLES = [t for t in TABLES if t not in ("line_change", *CARE_RECORD_TABLES)]
+# What a snapshot of scheduling and billing holds: its tables and the feed not applied to them yet.
+SNAPSHOT_TABLES = [*CLINIC_TABLES, "line_change"]
 
 
 def struct(table: str) -> T.StructType:
@@ -224,6 +275,7 @@ UNIQUE_KEYS: list[tuple[str, tuple[str, ...]]] = [
     ("doctor", ("license_number",)),
     ("doctor", ("email",)),
     ("appointment_service", ("appointment_id", "service_id")),
+    ("feedback", ("patient_id", "appointment_id")),
 ]
 
 # Foreign keys: (child table, child column, parent table, on delete) where on delete is
@@ -245,7 +297,18 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("invoice", "appointment_id", "appointment", "restrict"),
     ("invoice", "patient_id", "patient", "restrict"),
     ("payment", "invoice_id", "invoice", "restrict"),
+    ("lab_order", "patient_id", "patient", "restrict"),
+    ("lab_order", "doctor_id", "doctor", "restrict"),
+    ("lab_order", "appointment_id", "appointment", "set_null"),
+    ("insurance_claim", "invoice_id", "invoice", "restrict"),
+    ("insurance_claim", "patient_id", "patient", "restrict"),
+    ("feedback", "patient_id", "patient", "restrict"),
+    ("feedback", "appointment_id", "appointment", "cascade"),
+    ("feedback", "doctor_id", "doctor", "set_null"),
+    ("feedback", "reviewed_by", "doctor", "set_null"),
 ]
+# Tables whose rows may be delivered more than once, as identical copies.
+TABLES_WITH_COPIES = ["payment", "lab_order"]
 
 # Value domains of the coded columns, as the schema's CHECK rules state them.
 APPOINTMENT_MODES = ["in_person", "telehealth"]
@@ -260,9 +323,31 @@ NOT_LIVE_STATUSES = ["cancelled", "no_show"]
 # Invoice statuses whose amount paid and status are frozen by settlement.
 FROZEN_INVOICE_STATUSES = ["voided", "collections"]
 
-# Defaults of the appointment columns a bulk insert may omit.
-APPOINTMENT_DEFAULTS = {
-    "duration_mins": 30,
-    "mode": "in_person",
-    "status": "scheduled",
+LAB_PRIORITIES = ["routine", "urgent", "stat"]
+LAB_STATUSES = ["ordered", "specimen_collected", "in_progress", "resulted", "cancelled"]
+CLAIM_STATUSES = ["pending", "submitted", "acknowledged", "approved", "denied", "appealed", "paid", "void"]
+
+# The moment of an insert, as a default.
+NOW = "now"
+# Declared defaults of columns that an insert may omit; ``created_at`` is NOW in every table.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "clinic_location": {"timezone": "America/Los_Angeles", "is_active": True},
+    "service": {"duration_mins": 30, "base_price": 0, "is_active": True},
+    "room": {"capacity": 1, "is_active": True},
+    "doctor": {"is_active": True},
+    "doctor_availability": {"is_booked": False, "is_blocked": False},
+    "patient": {},
+    "appointment": {"duration_mins": 30, "mode": "in_person", "status": "scheduled"},
+    "appointment_service": {"quantity": 1},
+    "prescription": {"refills": 0, "issued_at": NOW, "is_active": True},
+    "lab_order": {"priority": "routine", "status": "ordered", "ordered_at": NOW},
+    "invoice": {"subtotal": 0, "discount": 0, "tax": 0, "total_amount": 0, "amount_paid": 0, "status": "draft"},
+    "payment": {"payment_date": NOW},
+    "insurance_claim": {"status": "pending"},
+    "feedback": {"is_anonymous": False},
 }
+
+
+def defaults(table: str) -> dict[str, object]:
+    """Default values of ``table``'s columns, the time of recording included."""
+    return {**DEFAULTS[table], "created_at": NOW}

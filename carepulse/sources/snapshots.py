@@ -11,11 +11,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepulse import schema
 from carepulse.sources.tables import Tables, table_path
 
 COMPLETE_MARKER = "_SNAPSHOT_COMPLETE"
+# Says up to which seq a snapshot's lines hold the feed of line changes.
+APPLIED_CHANGES = "applied_changes"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -98,3 +101,22 @@ def write_result(df: DataFrame, folder: str) -> str:
         fs.delete(path, True)
         raise
     return folder
+
+
+def applied_seq(spark: SparkSession, root: str | None) -> int | None:
+    """The largest seq of the line-change feed that the snapshot ``root`` holds; None if none is."""
+    if root is None or not path_exists(spark, table_path(root, APPLIED_CHANGES)):
+        return None
+    return spark.read.schema("seq long").parquet(table_path(root, APPLIED_CHANGES)).agg(F.max("seq")).first()[0]
+
+
+def pending_changes(db: Tables) -> tuple[DataFrame, DataFrame]:
+    """The line changes that the snapshot does not hold yet, and the record of how far it then will.
+
+    The record goes into the new snapshot as its table ``applied_changes``. Without it, a feed that is applied
+    twice could change lines again: an update that came before its line's insert would find the line.
+    """
+    done = applied_seq(db.spark, db.root)
+    feed = db.line_change if done is None else db.line_change.where(F.col("seq") > done)
+    last = F.greatest(F.max("seq"), F.lit(done).cast("long"))
+    return feed, db.line_change.agg(last.alias("seq"))

@@ -95,6 +95,10 @@ class Tables:
             raise AttributeError(table)
         return self[table]
 
+    def has(self, table: str) -> bool:
+        """Whether the bundle has ``table``; one that reads a folder is taken to be whole."""
+        return self.root is not None or table in self._frames
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle sharing this one's tables except those given."""
         merged = dict(self._frames)

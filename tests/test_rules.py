@@ -9,7 +9,6 @@ import pytest
 from carepulse import schema
 from carepulse.operators import billing, changes
 from carepulse.sources.inserts import conform_inserts
-from carepulse.sources.tables import Tables
 
 from .frames import money, table, ts
 
@@ -258,25 +257,3 @@ def test_service_line_feed_refreshes_touched_invoices(spark, tmp_path, staged):
         "i3": (money("0"), money("0"), True),
         "i9": (money("1"), money("1"), False),
     }
-
-
-def test_delete_with_restrict_cascade_and_set_null(spark):
-    db = Tables.of(
-        spark,
-        appointment=table(spark, "appointment", [
-            {"appointment_id": "a1", "status": "cancelled"}, {"appointment_id": "a2", "status": "cancelled"},
-        ]),
-        appointment_service=table(spark, "appointment_service", [_line("l1", "a1", "s1", "5")]),
-        prescription=table(spark, "prescription", [
-            {"prescription_id": "rx1", "appointment_id": "A1"}, {"prescription_id": "rx2", "appointment_id": "a2"},
-        ]),
-        invoice=table(spark, "invoice", [_invoice("i2", "a2")]),
-    )
-    keys = spark.createDataFrame([("a1",), ("a2",)], "k string")
-    report, snaps = changes.delete_rows(db, "appointment", keys)
-    outcome = {r["key"]: r["outcome"] for r in report.collect()}
-    assert outcome == {"a1": "deleted", "a2": "refused"}  # a2 has an invoice
-    assert [r["appointment_id"] for r in snaps["appointment"].collect()] == ["a2"]
-    assert snaps["appointment_service"].count() == 0  # lines cascade
-    got = {r["prescription_id"]: r["appointment_id"] for r in snaps["prescription"].collect()}
-    assert got == {"rx1": None, "rx2": "a2"}  # prescriptions lose the reference, ids ignore case

@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.batches import documents_frame, text_slabs
@@ -58,9 +58,25 @@ def band_hashes(coordinates: np.ndarray) -> np.ndarray:
     return mixed(key)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A set's parity sketch: for each part of the hashes' range, whether the set has an odd number there.
+
+    Two sets' sketches differ in no more bits than the sets do in shingles.
+    """
+    part = np.uint64(65 - PARITY_BITS.bit_length())
+    return np.packbits(np.bincount((shingles >> part).astype(np.int64), minlength=PARITY_BITS) & 1).view(np.int64)
+
+
+def can_be_near(percent: int) -> Column:
+    """Whether the sketches and sizes ``a_parity, a_n`` and ``b_parity, b_n`` allow that two sets are similar enough."""
+    differ = " + ".join(f"bit_count(a_parity[{k}] ^ b_parity[{k}])" for k in range(PARITY_BITS // 64))
+    return F.expr(f"({100 + percent}) * ({differ}) <= ({100 - percent}) * (a_n + b_n)")
+
+
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, set_hash`` (two numbers), ``bands`` of every whole text."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("s1", pa.int64()), ("s2", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    """``doc_id, n_shingles, s1, s2`` (two hashes of the set), ``bands`` and ``parity`` of every whole text."""
+    longs = pa.list_(pa.int64())
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("s1", pa.int64()), ("s2", pa.int64()), ("bands", longs), ("parity", longs)])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,44 +86,44 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 for a, b in zip(bounds, bounds[1:]):
                     own = np.unique(hashes[a:b])
                     bands = band_hashes(signature(own)).view(np.int64) if len(own) else np.zeros(0, np.int64)
-                    out.append((len(own), int(own.sum().view(np.int64)), int((own * own ^ own >> np.uint64(7)).sum().view(np.int64)), bands))
-                n, s1, s2, bands = zip(*out)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.array(n), pa.array(s1), pa.array(s2), pa.array(bands, schema[4].type)], schema=schema)
+                    out.append((len(own), int(own.sum().view(np.int64)), int((own * own ^ own >> np.uint64(7)).sum().view(np.int64)), bands, parity(own)))
+                n, s1, s2, bands, odd = zip(*out)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.array(n), pa.array(s1), pa.array(s2), pa.array(bands, longs), pa.array(odd, longs)], schema=schema)
 
-    return documents_frame(docs).mapInArrow(sign, "doc_id long, n_shingles long, s1 long, s2 long, bands array<long>")
+    return documents_frame(docs).mapInArrow(sign, "doc_id long, n_shingles long, s1 long, s2 long, bands array<long>, parity array<long>")
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``shingles`` (the distinct hashes of every whole text) and ``parity``.
-
-    ``parity`` holds for each part of the hashes' range whether the set has an odd number there. Two
-    sets' parities differ in no more bits than the sets do in shingles.
-    """
-    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
-    part = np.uint64(65 - PARITY_BITS.bit_length())
+    """``doc_id`` and ``shingles``, the distinct hashes of every whole text."""
+    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, text, offsets in text_slabs(batch.column("text"), 1 << 20):
                 hashes, bounds = shingle_hashes(text, offsets, width)
-                own = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
-                odd = [np.packbits(np.bincount((x >> part).astype(np.int64), minlength=PARITY_BITS) & 1).view(np.int64) for x in own]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.array([x.view(np.int64) for x in own], schema[1].type), pa.array(odd, schema[2].type)], schema=schema)
+                own = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.array(own, schema[1].type)], schema=schema)
 
-    return documents_frame(docs).mapInArrow(gather, "doc_id long, shingles array<long>, parity array<long>")
+    return documents_frame(docs).mapInArrow(gather, "doc_id long, shingles array<long>")
+
+
+def sketched(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that their sketches do not rule out. No similar pair is lost."""
+    side = lambda k: signed.select(F.col("doc_id").alias(k), F.col("parity").alias(f"{k}_parity"), F.col("n_shingles").alias(f"{k}_n"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(can_be_near(percent)).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = shingle_sets(docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width).drop("parity")
+    sets = shingle_sets(docs.join(asked, "doc_id", "left_semi"), width)
     one, two = sets.toDF("a", "left"), sets.toDF("b", "right")
     both = F.size(F.array_intersect("left", "right"))
     similar = 100 * both >= percent * (F.size("left") + F.size("right") - both)
     return pairs.join(two, "b").join(one, "a").where(similar).select("a", "b")
 
 
-def rare_shingle_pairs(members: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
+def rare_shingle_pairs(members: DataFrame, docs: DataFrame, signed: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of ``members`` in different groups that can be similar enough, all of them.
 
     ``members`` has ``doc_id``, ``group`` and ``asks``; one side of a pair asks. Shingles are ordered
@@ -116,7 +132,7 @@ def rare_shingle_pairs(members: DataFrame, docs: DataFrame, folder: str, width:
     Within a family of loose copies the parity sketches then rule out, without error, most pairs.
     """
     spark = docs.sparkSession
-    shingle_sets(docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width).write.parquet(folder)
+    shingle_sets(docs.join(members, "doc_id", "left_semi"), width).write.parquet(folder)
     sets = spark.read.parquet(folder)
     held = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
@@ -124,15 +140,12 @@ def rare_shingle_pairs(members: DataFrame, docs: DataFrame, folder: str, width:
     # Shingles that no other member holds come first and bring nobody together.
     first = F.expr(f"greatest(0, n - ({percent} * n + 99) div 100 + 1 - (n - size(all)))").cast("int")
     rare = ordered.select("doc_id", F.explode(F.slice("all", F.lit(1), first)).alias("s")).select("doc_id", "s.shingle")
-    rare = rare.join(sets.select("doc_id", "parity", F.size("shingles").alias("n")), "doc_id").join(members, "doc_id")
+    rare = rare.join(signed.select("doc_id", "parity", F.col("n_shingles").alias("n")), "doc_id").join(members, "doc_id")
     one = rare.where("asks").select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "parity", "n")))
     two = rare.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "group", "parity", "n", "asks")))
-    differ = " + ".join(f"bit_count(a_parity[{k}] ^ b_parity[{k}])" for k in range(PARITY_BITS // 64))
-    near = F.expr(f"({100 + percent}) * ({differ}) <= ({100 - percent}) * (a_n + b_n)")
     pairs = one.join(two, (one["shingle"] == two["shingle"]) & (F.col("a_group") != F.col("b_group"))
-                     & (~F.col("b_asks") | (F.col("a_doc_id") < F.col("b_doc_id"))) & near)
-    pairs = pairs.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
-    return pairs.select("a", "b")
+                     & (~F.col("b_asks") | (F.col("a_doc_id") < F.col("b_doc_id"))) & can_be_near(percent))
+    return pairs.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -141,7 +154,8 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int =
     Documents are linked when their sets of ``width``-word shingles overlap by ``percent`` of their
     union or more; ``component_id`` is the smallest ``doc_id`` reachable and ``kept`` marks it.
     Documents without words link with nothing. Rows that share a ``doc_id`` are one document, for
-    which one of their texts speaks; rows without one stand alone, kept, with a null component.
+    which the smallest of their texts speaks; ``n_shingles`` is each row's own. Rows without an id
+    stand alone, kept, with a null component. Other columns than ``doc_id`` and ``text`` are left out.
     Intermediate tables go below ``folder``.
     """
     spark = docs.sparkSession
@@ -151,7 +165,10 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int =
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select("doc_id", "text")
-    signed = stored(signatures(docs, width), "signatures")
+    signed = every = stored(signatures(docs, width), "signatures")
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("text")), "documents")
+        signed = stored(signatures(docs, width), "own_signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "s1", "s2"]
     classes = known.groupBy(*same).agg(F.min("doc_id").alias("head"))
@@ -162,7 +179,8 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int =
     hubs = members.join(weight, "doc_id").groupBy("band").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("doc"))).alias("hub"))
     hubs = hubs.select("band", (-F.col("hub.doc")).alias("hub"))
     stars = stored(members.join(hubs, "band").where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "stars")
-    links = stored(confirmed(stars, docs, width, percent), "links")
+    likely = stored(sketched(stars, known, percent), "likely")
+    links = stored(confirmed(likely, docs, width, percent), "links")
     groups = connected(links, f"{folder}/groups")
 
     # What hubs left apart: members outside their hub's component.
@@ -174,15 +192,15 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int =
     others = small.select("band", F.col("doc_id").alias("b"), F.col("group").alias("gb"), (F.col("group") == F.col("main")).alias("in_main"))
     rest = apart.join(others, (apart["band"] == others["band"]) & (F.col("ga") != F.col("gb")) & (F.col("in_main") | (F.col("a") < F.col("b"))))
     crowd = placed.where(F.col("members") > SMALL_BUCKET).groupBy("doc_id", "group").agg(F.max(F.col("group") != F.col("main")).alias("asks"))
-    rest = rest.select("a", "b").unionByName(rare_shingle_pairs(stored(crowd, "crowd"), docs, f"{folder}/crowd_sets", width, percent))
+    rest = rest.select("a", "b").unionByName(rare_shingle_pairs(stored(crowd, "crowd"), docs, known, f"{folder}/crowd_sets", width, percent))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stored(rest.join(tested, ["a", "b"], "left_anti"), "rest")
+    rest = stored(sketched(rest.join(tested, ["a", "b"], "left_anti"), known, percent), "rest")
     more = confirmed(rest, docs, width, percent)
     found = connected(links.unionByName(more), f"{folder}/components")
 
     members = known.join(classes, same).select("doc_id", "head").distinct()
     component = members.join(found, F.col("head") == F.col("node"), "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "head")).alias("component_id"))
-    out = signed.select("doc_id", "n_shingles").join(component, "doc_id", "left")
+    out = every.select("doc_id", "n_shingles").join(component, "doc_id", "left")
     own = F.coalesce("component_id", "doc_id")
     return out.select("doc_id", "n_shingles", own.alias("component_id"), (own.isNull() | (own == F.col("doc_id"))).alias("kept"))

@@ -15,11 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from carepulse.functions.ranking import rank_all
 from carepulse.llm.batches import small_batches, text_slabs
@@ -126,22 +124,30 @@ def repeated_ranges(docs: DataFrame, folder: str, length: int) -> DataFrame:
     ``n`` is unique and says which document comes first. Intermediate tables go below ``folder``.
     """
     spark = docs.sparkSession
-    found = pa.schema([(c, pa.int64()) for c in ("anchor", "content", "n", "place")])
+    found = pa.schema([(c, pa.int64()) for c in ("anchor", "content", "n", "place")] + [("known", pa.bool_())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.column("n").to_numpy()
             for row, _, text, offsets in text_slabs(batch.column("text"), 2 << 20):
                 anchor, content, doc, start, count, offset = snippets(text, offsets, length)
-                columns = anchor.view(np.int64), (content >> np.uint64(16)).view(np.int64), n[row + doc], (start << 16) + (count << 8) + offset
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=found)
+                content, place = content >> np.uint64(16), (start << 16) + (count << 8) + offset
+                # Of equal snippets in one slab only the earliest has to meet those of other slabs. The
+                # others are known to repeat it and are dealt out evenly, so a common anchor is no hot key.
+                same = mixed(anchor) + content
+                order = np.lexsort((place, n[row + doc], same))
+                known = np.zeros(len(order), bool)
+                known[order[1:]] = same[order[1:]] == same[order[:-1]]
+                anchor = np.where(known, mixed(anchor + place.astype(np.uint64) + doc.astype(np.uint64)), anchor)
+                columns = anchor.view(np.int64), content.view(np.int64), n[row + doc], place
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(known)], schema=found)
 
     if length - ANCHOR >= 256:
         raise ValueError("strings of more than 279 bytes are not supported")
     by_anchor = Window.partitionBy("anchor")
     ordered = by_anchor.orderBy("content", "n", "place")
-    rows = docs.mapInArrow(find, "anchor long, content long, n long, place long")
-    rows = rows.withColumn("again", F.lag("content").over(ordered).eqNullSafe(F.col("content")))
+    rows = docs.mapInArrow(find, "anchor long, content long, n long, place long, known boolean")
+    rows = rows.withColumn("again", F.col("known") | F.lag("content").over(ordered).eqNullSafe(F.col("content")))
     rows = rows.withColumn("different", F.count_if(~F.col("again")).over(by_anchor))
     rows = rows.where("again or different > 1").select("anchor", "n", "place", "again", (F.col("different") > SNIPPETS_AT_ONCE).alias("crowded"))
     rows.write.partitionBy("again", "crowded").parquet(f"{folder}/snippets")
@@ -197,41 +203,57 @@ def repeated_ranges(docs: DataFrame, folder: str, length: int) -> DataFrame:
     return repeats.groupBy("n").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
-def remove_repeats(docs: DataFrame, folder: str, length: int = 100) -> DataFrame:
+def without_ranges(text: np.ndarray, offsets: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray, whole_characters: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a slab's texts outside some ranges, and where each text then begins and ends.
+
+    The ranges are ``merged``. With ``whole_characters``, a character that lost a byte goes whole.
+    """
+    steps = np.zeros(len(text) + 1, np.int8)
+    steps[offsets[doc] + start] += 1
+    steps[offsets[doc] + end] -= 1
+    kept = np.cumsum(steps[:-1], dtype=np.int8) == 0
+    if whole_characters and len(text):
+        first = np.flatnonzero((text & 0xC0) != 0x80)
+        kept = np.repeat(np.logical_and.reduceat(kept, first), np.diff(np.append(first, len(text))))
+    return text[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
+def remove_repeats(docs: DataFrame, folder: str, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the bytes that stay, UTF-8), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Every byte goes that is covered by a string of ``length`` bytes which also starts earlier: in a
     document with a smaller ``doc_id``, or before it in the same one. Strings are compared as they
     stand in the input, and never reach over the end of a document. Null texts count as empty.
     Documents without ``doc_id`` come first; those that share one follow each other by text.
-    Columns of ``docs`` with the names of new ones are replaced.
+    Columns of ``docs`` with the names of new ones are replaced. With ``whole_characters``, what is
+    left of a character that a removal cuts goes too, so that ``kept`` is valid text.
     """
-    docs = small_batches(docs).drop("kept", "n_bytes", "n_removed", "n_spans", "n", "ranges").withColumn("text", F.coalesce("text", F.lit("")))
-    ids = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    new = ["kept", "n_bytes", "n_removed", "n_spans"]
+    docs = small_batches(docs).drop(*new).withColumn("text", F.coalesce("text", F.lit("")))
+    # The row travels as one struct beside the operator's own columns, whatever its columns are called.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times")).where("doc_id is null or times > 1")
     if ids.isEmpty():
-        numbered = docs.withColumn("n", F.col("doc_id"))
+        numbered = rows.select("row", F.col("doc_id").alias("n"))
     else:
-        numbered = rank_all(docs, [F.asc_nulls_first("doc_id"), F.asc("text")], "n", unique=True).withColumn("n", F.col("n").cast("long"))
-    spans = repeated_ranges(numbered.select("n", "text"), folder, length)
-    joined = numbered.join(spans, "n", "left")
-
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def keep(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, own in zip(texts, ranges):
-            data, kept, at, spans, removed = text.encode(), [], 0, 0, 0
-            if own is not None and len(own):
-                starts, ends = (np.array([r[c] for r in own]) for c in ("start", "end"))
-                for _, a, b in zip(*merged(np.zeros(len(starts), np.int64), starts, ends)):
-                    kept.append(data[at:a])
-                    at, spans, removed = b, spans + 1, removed + int(b - a)
-            out.append((b"".join([*kept, data[at:]]), len(data), removed, spans))
-        return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
-
-    return joined.withColumn("_kept", keep("text", "ranges")).select(*docs.columns, "_kept.*")
-
-
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Text of ``kept`` bytes, without characters that a removal has cut."""
-    return kept.map(lambda data: data.decode("utf-8", "ignore"))
+        numbered = rank_all(rows, [F.asc_nulls_first("doc_id"), F.asc("text")], "n", unique=True).select("row", F.col("n").cast("long").alias("n"))
+    spans = repeated_ranges(numbered.select("n", F.col("row.text").alias("text")), folder, length)
+    kinds = {"kept": pa.binary(), **{c: pa.int64() for c in new[1:]}}
+
+    @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    def keep(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        flat = ranges.flatten()
+        doc = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        doc, start, end = merged(doc, *(flat.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("start", "end")))
+        parts = []
+        for first, last, text, offsets in text_slabs(texts, 1 << 20):
+            a, b = np.searchsorted(doc, (first, last))
+            of, size = doc[a:b] - first, end[a:b] - start[a:b]
+            left, bounds = without_ranges(text, offsets, of, start[a:b], end[a:b], whole_characters)
+            data = pa.Array.from_buffers(pa.large_binary(), last - first, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(left)])
+            removed = np.bincount(of, size, last - first).astype(np.int64)
+            columns = [data.cast(pa.binary()), np.diff(offsets), removed, np.bincount(of, minlength=last - first)]
+            parts.append(pa.StructArray.from_arrays([pa.array(c, t) if isinstance(c, np.ndarray) else c for c, t in zip(columns, kinds.values())], list(kinds)))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(kinds.items())))
+
+    return numbered.join(spans, "n", "left").select("row", keep("row.text", "ranges").alias("cut")).select("row.*", "cut.*")

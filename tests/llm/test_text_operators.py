@@ -124,6 +124,25 @@ def test_a_passage_in_many_surroundings_never_fills_one_group(spark, folder, mon
     assert not spark.read.parquet(f"{folder}/snippets").where("not again and crowded").isEmpty()
 
 
+def test_a_cut_character_goes_whole_on_request(spark, folder):
+    han = "".join(chr(0x4E00 + k) for k in range(20))  # three bytes each
+    # The second text shares 38 bytes with the first: twelve characters and two bytes of another one.
+    docs = [(0, han), (1, "é" + han[:12] + chr(ord(han[12]) + 1) + "x"), (2, None)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    plain, whole = ({r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(rows, f"{folder}-{w}", 37, whole_characters=w).collect()} for w in (False, True))
+    assert plain == {0: han.encode(), 1: "é".encode() + docs[1][1].encode()[-2:], 2: b""}
+    assert whole == {0: han.encode(), 1: "éx".encode(), 2: b""}
+
+
+def test_equal_rows_of_one_id_are_compared_by_the_same_text_in_every_run(spark, folder):
+    words = " ".join(f"w{k}" for k in range(60))
+    docs = [(1, words), (5, "other words that stand here alone"), (5, words), (5, None)]
+    for turn in range(3):
+        rows = spark.createDataFrame(docs[turn:] + docs[:turn], "doc_id long, text string").repartition(3)
+        got = near_dedup.near_duplicates(rows, f"{folder}-{turn}", 4).collect()
+        assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(1, 57, 1), (5, 0, 5), (5, 3, 5), (5, 57, 5)]
+
+
 def test_repeated_ids_and_none_do_not_stop_string_removal(odd, rows, folder):
     got = suffix_dedup.remove_repeats(odd, folder, 40)
     assert got.count() == len(rows) and got.columns[:4] == ["doc_id", "text", "score", "keep"]

@@ -7,7 +7,7 @@ executor or a failed stage never repeats the stages before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm import jobs, line_dedup, near_dedup, packing, suffix_dedup, toxicity
@@ -15,39 +15,56 @@ from carepulse.session import new_run_dir
 from carepulse.sources.tables import table_path
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs``; ``n_chars``, where there is one, follows the new text."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+def _narrow(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, all other columns out of an operator's way in one struct."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("_"), *others).alias("others"))
+
+
+def _wide(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    """``changed``, made from ``_narrow(docs)``, in the columns of ``docs``; ``n_chars`` follows the text."""
+    def column(name: str) -> Column:
+        if name in ("doc_id", "text"):
+            return F.col(name)
+        if name == "n_chars":
+            return F.char_length("text").cast(docs.schema[name].dataType).alias(name)
+        return F.col("others").getField(name).alias(name)
+    return changed.select(*map(column, docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that do not score as toxic."""
+    """Documents that do not score as toxic; empty ones, and null texts as empty ones, stay.
+
+    Without labels of both kinds nothing is learned and every document stays.
+    """
     model = toxicity.fit(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return toxicity.score_toxicity(docs, model).where(F.col("score") < jobs.TOXIC).select(docs.columns)
+    return _wide(docs, toxicity.score_toxicity(_narrow(docs), model).where(F.col("score") < jobs.TOXIC))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, lines that many of them share kept in one only."""
-    return _with_text(docs, line_dedup.dedup_lines(docs, new_run_dir(spark, "lines")))
+    """All documents, lines that many of them share kept in one only. Repeated rows all stay."""
+    return _wide(docs, line_dedup.dedup_lines(_narrow(docs), new_run_dir(spark, "lines")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Documents without words or without an id are nobody's duplicates and stay, as do rows that
+    repeat the id of a document that stays.
+    """
     groups = near_dedup.near_duplicates(docs, new_run_dir(spark, "near"))
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without long strings that occur earlier."""
-    kept = suffix_dedup.remove_repeats(docs, new_run_dir(spark, "repeats"))
-    return _with_text(docs, kept.withColumn("text", suffix_dedup.whole_characters("kept")))
+    """All documents, without long strings that occur earlier; a text may end up empty."""
+    kept = suffix_dedup.remove_repeats(_narrow(docs), new_run_dir(spark, "repeats"), whole_characters=True)
+    return _wide(docs, kept.withColumn("text", F.col("kept").cast("string")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, packed into sequences."""
-    return packing.pack_documents(docs, new_run_dir(spark, "pieces"), jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, jobs.SEQUENCE_TOKENS)
+    """Token ids of all documents, packed into sequences; an empty document is its end id alone."""
+    return packing.pack_documents(docs.select("doc_id", "text"), new_run_dir(spark, "pieces"), jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [

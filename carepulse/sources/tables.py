@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +50,56 @@ def check_file_schema(stored: T.StructType, table: str) -> None:
         raise ValueError(f"table {table}: " + "; ".join(problems))
 
 
+# With this key in a column's metadata Spark reads a value for files that were written without the column.
+_VALUE_WHERE_ABSENT = "EXISTS_DEFAULT"
+# Values that no row is expected to hold; the outermost of their types, so that file statistics rule them out.
+_UNLIKELY = {
+    T.StringType(): "'\U0010FFFD absent'",
+    T.ShortType(): "-32768S",
+    T.IntegerType(): "-2147483648",
+    T.LongType(): "-9223372036854775808",
+    schema.MONEY: "cast(-99999999.99 as decimal(10,2))",
+    T.DateType(): "date'0001-01-01'",
+    T.TimestampType(): "timestamp'0001-01-01 00:00:00'",
+}
+
+
+def check_part_files(spark: SparkSession, root: str, table: str) -> None:
+    """Fail when any of a table's files lacks a declared column or stores an incompatible type.
+
+    All footers are merged by a distributed job, which stops at types that differ. A column that only
+    some files lack does not show there. So each column is read with an unlikely value in place of
+    an absent one, and rows with such a value are looked for: in files that have all columns the
+    statistics rule them out, and next to nothing is read. Booleans have no unlikely value; they are
+    counted twice, with true and with false where they are absent. A file found in either way is
+    judged by its own schema.
+    """
+    path = table_path(root, table)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e):
+            raise
+        raise ValueError(f"table {table}: its files store a column in different types") from e
+    check_file_schema(merged, table)
+    types = {f.name: f.dataType for f in merged.fields}
+
+    def scan(names: list[str], values: dict[T.DataType, str]) -> DataFrame:
+        fields = [T.StructField(n, types[n], True, {_VALUE_WHERE_ABSENT: values[types[n]]}) for n in names]
+        return spark.read.schema(T.StructType(fields)).parquet(path)
+
+    names = [n for n in schema.columns(table) if types[n] in _UNLIKELY]
+    unlikely = reduce(Column.__or__, [F.col(n) == F.expr(_UNLIKELY[types[n]]) for n in names])
+    suspects = scan(names, _UNLIKELY).where(unlikely).select("_metadata.file_path").distinct()
+    flags = [n for n in schema.columns(table) if types[n] == T.BooleanType()]
+    if flags:
+        counts = [scan(flags, {T.BooleanType(): value}).groupBy("_metadata.file_path").agg(*(F.count_if(n).alias(n) for n in flags))
+                  for value in ("true", "false")]
+        suspects = suspects.unionByName(counts[0].exceptAll(counts[1]).select("file_path"))
+    for row in suspects.toLocalIterator():
+        check_file_schema(spark.read.parquet(row.file_path).schema, table)
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Scan one table with its declared schema.
 
@@ -110,10 +162,12 @@ def load_tables(spark: SparkSession, root: str, tables: list[str] | None = None,
                 register: bool = True) -> Tables:
     """Scan every table with its declared schema and register each as a temp view for SQL.
 
-    Fails immediately when a file lacks a declared column or stores an incompatible type.
+    Fails immediately when a file, any part of a table included, lacks a declared column or stores
+    an incompatible type.
     """
     db = Tables(spark, root)
     for table in tables or list(schema.TABLES):
+        check_part_files(spark, root, table)
         df = db[table]
         if register:
             df.createOrReplaceTempView(table)

@@ -17,14 +17,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.batches import documents_frame, hashed_ids, small_batches, text_slabs, worker_object
 from carepulse.llm.shingles import span_hashes, word_spans
 
-#: So many labelled texts of each kind are drawn for training; of these, longer ones are left out.
-TRAINING_TEXTS, TRAINING_CHARS = 1_800, 8_000
+#: So many labelled texts of each kind are drawn for training, and so many characters of each at most: a
+#: longer one gives as many runs, evenly spread over it.
+TRAINING_TEXTS, TRAINING_CHARS, TRAINING_RUNS = 1_800, 8_000, 8
 WINDOW, STEP = 32, 16
 HIDDEN, INPUTS = 8, 4
 GRAM = 5
@@ -201,11 +202,20 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 800) -> Model:
     return model._replace(weights=weights)
 
 
+def training_part(text: Column) -> Column:
+    """A text of up to ``TRAINING_CHARS`` whole; of a longer one, runs from its start to its end."""
+    run = TRAINING_CHARS // TRAINING_RUNS
+    last = F.char_length(text) - run
+    runs = [F.substring(text, (last * k / (TRAINING_RUNS - 1)).cast("int") + 1, F.lit(run)) for k in range(TRAINING_RUNS)]
+    return F.when(F.char_length(text) <= TRAINING_CHARS, text).otherwise(F.concat_ws(" ", *runs))
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on a bounded sample of ``labels`` (``doc_id``, ``toxic``), picked by a hash of the id."""
     clean, toxic = (hashed_ids(labels.where(F.col("toxic") == label), TRAINING_TEXTS).withColumn("toxic", F.lit(label)) for label in (0, 1))
-    drawn = documents_frame(docs).where(F.char_length("text").between(1, TRAINING_CHARS)).join(F.broadcast(clean.unionByName(toxic)), "doc_id")
-    rows = sorted(drawn.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
+    drawn = documents_frame(docs).where("text != ''").join(F.broadcast(clean.unionByName(toxic)), "doc_id")
+    parts = drawn.select("doc_id", "toxic", training_part(F.col("text")).alias("text"))
+    rows = sorted(parts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
     return train([r.text for r in rows], np.array([r.toxic for r in rows], np.int64))
 
 

@@ -7,10 +7,12 @@ there, bounded-error matching checks the whole notice and gives its span.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -41,6 +43,8 @@ NOTICES = {
 }
 #: One error is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 14
+#: Longest part of a text that is searched at once, in lengths of the notice.
+WINDOW = 16
 
 # ASCII letters in lower case; other ASCII characters but digits become a space.
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -62,6 +66,14 @@ def normal_words(text: str) -> str:
     return f" {b' '.join(words).decode('latin-1')} " if words else " "
 
 
+def word_numbers(words: str, places: list[int]) -> list[int]:
+    """How many spaces stand before each place."""
+    if not places:
+        return []
+    spaces = np.flatnonzero(np.frombuffer(words.encode("latin-1"), np.uint8) == 32)
+    return np.searchsorted(spaces, places).tolist()
+
+
 class Scanner:
     """Searches normalised texts for a set of notices."""
 
@@ -111,16 +123,23 @@ class Scanner:
         found = []
         for k, spans in reach.items():
             label = self.notices[k][1]
+            reaches = len(self.notices[k][0]) + self.notices[k][2]
             for a, b in spans:
-                for m in self.matches(k, words, a, b):
-                    found.append((sum(m.fuzzy_counts), m.start(), m.end(), label))
+                # Long windows are searched in parts that share the length of a match, so that the
+                # search for the best one stays short however often a text repeats a notice.
+                for c in range(a, b, WINDOW * reaches):
+                    for m in self.matches(k, words, c, min(b, c + (WINDOW + 1) * reaches)):
+                        found.append((sum(m.fuzzy_counts), m.start(), m.end(), label))
+        # Kept notices never overlap, so their order by start is also that by end.
         kept: list[tuple[int, int, int, str]] = []
         for errors, a, b, label in sorted(found, key=lambda f: (f[0], f[1] - f[2], f[1], f[3])):
-            if all(b <= c or d <= a for _, c, d, _ in kept):
-                kept.append((errors, a, b, label))
-        word = lambda at: words.count(" ", 0, at)
-        return [Notice(label, word(a + 1) - 1, word(b - 1), errors, max(0.0, 1 - errors / (b - a)))
-                for errors, a, b, label in sorted(kept, key=lambda f: f[1])]
+            at = bisect_left(kept, (a,))
+            if (at == len(kept) or b <= kept[at][0]) and (at == 0 or kept[at - 1][1] <= a):
+                kept.insert(at, (a, b, errors, label))
+        if not kept:
+            return []
+        first, last = (word_numbers(words, [x[k] + d for x in kept]) for k, d in ((0, 1), (1, -1)))
+        return [Notice(label, i - 1, j, errors, max(0.0, 1 - errors / (b - a))) for (a, b, errors, label), i, j in zip(kept, first, last)]
 
 
 @lru_cache(maxsize=1)
@@ -130,13 +149,14 @@ def scanner() -> Scanner:
 
 def phrase_places(words: str) -> list[tuple[int, str]]:
     """The first word's number and the label of every place where a phrase's words stand."""
-    found = []
+    places, labels = [], []
     for phrase, label in PHRASES.items():
         at = words.find(f" {phrase} ")
         while at >= 0:
-            found.append((words.count(" ", 0, at), label))
+            places.append(at)
+            labels.append(label)
             at = words.find(f" {phrase} ", at + 1)
-    return found
+    return list(zip(word_numbers(words, places), labels))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -144,7 +164,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_words, n_base`` (places of exact phrases), ``first_word, last_word`` (the
     first and last of these, null without one), ``base_labels``, ``labels`` (with those of notices
-    found with errors), ``score`` (how closely the best one matches, 0 to 1) and ``notices``.
+    found with errors), ``score`` (how closely the best one matches, 0 to 1) and ``notices``. Repeated
+    rows and rows without an id are scanned each on their own; no rows give no rows.
     """
     notice = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("errors", pa.int32()), ("likeness", pa.float64())])
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()),

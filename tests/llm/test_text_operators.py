@@ -206,6 +206,27 @@ def test_a_license_with_more_errors_before_a_better_match_is_found():
     assert [(n.label, n.first_word, n.end_word) for n in found] == [("gpl-2", 0, 9), ("gpl-3", 9, 18)]
 
 
+def test_a_text_that_repeats_notices_is_scanned_in_one_pass():
+    times = 3_000
+    words = licenses.normal_words("licensed under CC-BY-NC 4.0, all rights reserved " * times)
+    found = licenses.scanner().find(words)
+    assert [(n.label, n.first_word, n.end_word, n.errors) for n in found] == [
+        x for k in range(times) for x in (("cc-by-nc", 10 * k, 10 * k + 7, 0), ("all-rights-reserved", 10 * k + 7, 10 * k + 10, 0))]
+    assert licenses.phrase_places(words) == [(10 * k + 2, "cc-by-nc") for k in range(times)]
+
+
+def test_toxicity_is_learned_from_long_texts_alone(spark):
+    # An insult made up for the test, all over every second text.
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("aeioubdgklmnrst"), 5)) for _ in range(300)]
+    texts = [" ".join(rng.choice(words + ["zorgwit"] * (30 * (k % 2)), 2_500)) for k in range(60)]
+    assert min(map(len, texts)) > toxicity.TRAINING_CHARS
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")).where("doc_id < 40"))
+    got = toxicity.score_toxicity(docs.where("doc_id >= 40"), model).collect()
+    assert [r.score >= 0.7 for r in got] == [r.doc_id % 2 == 1 for r in got]
+
+
 def test_toxicity_learns_words_and_keeps_others(spark, odd, rows):
     # Texts and insults made up for the test.
     rng = np.random.default_rng(2)

@@ -128,8 +128,8 @@ def rare_shingle_pairs(members: DataFrame, docs: DataFrame, signed: DataFrame, f
 
     ``members`` has ``doc_id``, ``group`` and ``asks``; one side of a pair asks. Shingles are ordered
     by the number of members that hold them. Similar sets share one of their first few, so a
-    shingle of many members brings documents together only where they have hardly anything else.
-    Within a family of loose copies the parity sketches then rule out, without error, most pairs.
+    shingle of many members brings documents together only where they have hardly anything else, and
+    only where enough shingles are left behind it. Within a family of loose copies the parity sketches then rule out, without error, most pairs.
     """
     spark = docs.sparkSession
     shingle_sets(docs.join(members, "doc_id", "left_semi"), width).write.parquet(folder)
@@ -139,12 +139,15 @@ def rare_shingle_pairs(members: DataFrame, docs: DataFrame, signed: DataFrame, f
     ordered = held.join(shared, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("all"))
     # Shingles that no other member holds come first and bring nobody together.
     first = F.expr(f"greatest(0, n - ({percent} * n + 99) div 100 + 1 - (n - size(all)))").cast("int")
-    rare = ordered.select("doc_id", F.explode(F.slice("all", F.lit(1), first)).alias("s")).select("doc_id", "s.shingle")
+    rare = ordered.select("doc_id", F.posexplode(F.slice("all", F.lit(1), first)).alias("k", "s"), (F.size("all") - F.col("k")).alias("left"))
+    rare = rare.select("doc_id", "left", "s.shingle")
     rare = rare.join(signed.select("doc_id", "parity", F.col("n_shingles").alias("n")), "doc_id").join(members, "doc_id")
-    one = rare.where("asks").select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "parity", "n")))
-    two = rare.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "group", "parity", "n", "asks")))
+    one = rare.where("asks").select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "parity", "n", "left")))
+    two = rare.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "group", "parity", "n", "left", "asks")))
+    # At the first shingle that two sets share, all others they share are still to come in both.
+    enough = F.expr(f"{100 + percent} * least(a_left, b_left) >= {percent} * (a_n + b_n)")
     pairs = one.join(two, (one["shingle"] == two["shingle"]) & (F.col("a_group") != F.col("b_group"))
-                     & (~F.col("b_asks") | (F.col("a_doc_id") < F.col("b_doc_id"))) & can_be_near(percent))
+                     & (~F.col("b_asks") | (F.col("a_doc_id") < F.col("b_doc_id"))) & enough & can_be_near(percent))
     return pairs.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
 
 
@@ -191,7 +194,10 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int =
     apart = small.where("group != main").select("band", F.col("doc_id").alias("a"), F.col("group").alias("ga"))
     others = small.select("band", F.col("doc_id").alias("b"), F.col("group").alias("gb"), (F.col("group") == F.col("main")).alias("in_main"))
     rest = apart.join(others, (apart["band"] == others["band"]) & (F.col("ga") != F.col("gb")) & (F.col("in_main") | (F.col("a") < F.col("b"))))
-    crowd = placed.where(F.col("members") > SMALL_BUCKET).groupBy("doc_id", "group").agg(F.max(F.col("group") != F.col("main")).alias("asks"))
+    # A bucket whose members are all linked to its hub has nothing left to compare.
+    large = placed.where(F.col("members") > SMALL_BUCKET)
+    loose = large.where(F.col("group") != F.col("main")).select("band").distinct()
+    crowd = large.join(loose, "band", "left_semi").groupBy("doc_id", "group").agg(F.max(F.col("group") != F.col("main")).alias("asks"))
     rest = rest.select("a", "b").unionByName(rare_shingle_pairs(stored(crowd, "crowd"), docs, known, f"{folder}/crowd_sets", width, percent))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

@@ -123,25 +123,53 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return pairs.join(two, "b").join(one, "a").where(similar).select("a", "b")
 
 
+def holders_by_place(sets: DataFrame) -> np.ndarray:
+    """How many of ``sets`` hold a shingle of each place, over ``1 << PLACES_BITS`` places of the hashes' range.
+
+    Its length is fixed, whatever the input, so every task can have a copy.
+    """
+    place = F.shiftrightunsigned("shingle", 64 - PLACES_BITS).alias("place")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(place).agg(F.count(F.lit(1)).alias("holders")).toArrow()
+    holders = np.zeros(1 << PLACES_BITS, np.int64)
+    holders[counted["place"].to_numpy()] = counted["holders"].to_numpy()
+    return holders
+
+
+def rarest(own: np.ndarray, holders: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of a set, rare ones first, and how many are left from each on.
+
+    Two similar enough sets always share one of them. Shingles that no other set holds are left out.
+    """
+    held = holders[(own.view(np.uint64) >> np.uint64(64 - PLACES_BITS)).astype(np.int64)]
+    order = np.lexsort((own, held))[: len(own) - (percent * len(own) + 99) // 100 + 1]
+    order, left = order[held[order] > 1], (len(own) - np.arange(len(order)))[held[order] > 1]
+    return own[order], left
+
+
 def rare_shingle_pairs(members: DataFrame, docs: DataFrame, signed: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of ``members`` in different groups that can be similar enough, all of them.
 
     ``members`` has ``doc_id``, ``group`` and ``asks``; one side of a pair asks. Shingles are ordered
-    by the number of members that hold them. Similar sets share one of their first few, so a
+    by the number of members that hold one of their place. Similar sets share one of their first few, so a
     shingle of many members brings documents together only where they have hardly anything else, and
     only where enough shingles are left behind it. Within a family of loose copies the parity sketches then rule out, without error, most pairs.
     """
     spark = docs.sparkSession
     shingle_sets(docs.join(members, "doc_id", "left_semi"), width).write.parquet(folder)
     sets = spark.read.parquet(folder)
-    held = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    ordered = held.join(shared, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("all"))
-    # Shingles that no other member holds come first and bring nobody together.
-    first = F.expr(f"greatest(0, n - ({percent} * n + 99) div 100 + 1 - (n - size(all)))").cast("int")
-    rare = ordered.select("doc_id", F.posexplode(F.slice("all", F.lit(1), first)).alias("k", "s"), (F.size("all") - F.col("k")).alias("left"))
-    rare = rare.select("doc_id", "left", "s.shingle")
+    holders = holders_by_place(sets)
+    kinds = pa.schema([("doc_id", pa.int64()), ("rare", pa.list_(pa.struct([("shingle", pa.int64()), ("left", pa.int64())])))])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            chosen = [rarest(s.values.to_numpy(), holders, percent) for s in batch.column("shingles")]
+            ends = np.cumsum([0, *(len(s) for s, _ in chosen)]).astype(np.int32)
+            both = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*chosen)], fields=list(kinds[1].type.value_type))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, both, type=kinds[1].type)], schema=kinds)
+
+    rare = sets.mapInArrow(choose, "doc_id long, rare array<struct<shingle: long, left: long>>")
     rare = rare.join(signed.select("doc_id", "parity", F.col("n_shingles").alias("n")), "doc_id").join(members, "doc_id")
+    rare = rare.select("doc_id", "group", "asks", "parity", "n", F.inline("rare"))
     one = rare.where("asks").select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "parity", "n", "left")))
     two = rare.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "group", "parity", "n", "left", "asks")))
     # At the first shingle that two sets share, all others they share are still to come in both.

@@ -181,6 +181,21 @@ def test_near_duplicates_equal_all_pairs(spark, folder):
     assert got[None].kept and got[None].component_id is None
 
 
+def test_rare_shingles_find_every_similar_pair_between_groups(spark, folder):
+    rng, passage = np.random.default_rng(3), [f"p{k}" for k in range(40)]
+    texts = []
+    for family in range(25):  # a passage that all share, and three loose copies of the rest
+        own = [f"f{family}w{k}" for k in range(90)]
+        texts += [" ".join(passage + [w if rng.random() > 0.02 else f"x{rng.integers(9)}" for w in own]) for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    members = docs.selectExpr("doc_id", "doc_id group", "doc_id % 3 > 0 asks")
+    pairs = near_dedup.rare_shingle_pairs(members, docs, near_dedup.signatures(docs, 4), folder, 4, 80).collect()
+    got = {(min(r.a, r.b), max(r.a, r.b)) for r in pairs}
+    sets = [{tuple(w[k : k + 4]) for k in range(len(w) - 3)} for w in map(str.split, texts)]
+    near = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(near) > 20 and near <= got and len(got) < 100
+
+
 def test_parity_never_exceeds_the_difference():
     rng = np.random.default_rng(1)
     for n in (3, 200, 4_000):

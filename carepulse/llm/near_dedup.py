@@ -126,10 +126,17 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 def holders_by_place(sets: DataFrame) -> np.ndarray:
     """How many of ``sets`` hold a shingle of each place, over ``1 << PLACES_BITS`` places of the hashes' range.
 
-    Its length is fixed, whatever the input, so every task can have a copy.
+    Its length is fixed, whatever the input, so every task can have a copy. Tasks count before the shuffle.
     """
-    place = F.shiftrightunsigned("shingle", 64 - PLACES_BITS).alias("place")
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(place).agg(F.count(F.lit(1)).alias("holders")).toArrow()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(1 << PLACES_BITS, np.int64)
+        for batch in batches:
+            own = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+            np.add.at(holders, (own >> np.uint64(64 - PLACES_BITS)).astype(np.int64), 1)
+        places = np.flatnonzero(holders)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(holders[places])], names=["place", "holders"])
+
+    counted = sets.select("shingles").mapInArrow(count, "place long, holders long").groupBy("place").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(1 << PLACES_BITS, np.int64)
     holders[counted["place"].to_numpy()] = counted["holders"].to_numpy()
     return holders

@@ -1,344 +1,260 @@
 """Invoice totals kept current while a feed of service-line changes arrives.
 
-State is kept as per-batch deltas below the output folder, so a micro-batch writes only what it
-changed, never a whole table:
-
-* ``changes/batch_id=N``: the batch's changes (copies within the batch dropped), the log,
-  partitioned by a hash bucket of the line id so a look-up of some lines' changes (a late
-  change's history, the originals of copies) reads only their buckets.
-* ``lines/batch_id=N``: the final state of every line the batch changed, deleted lines included
-  as rows with ``present`` false.
-* ``touches/batch_id=N``: (line, visit) for each visit a change of the batch touched, and
-  ``replaced/batch_id=N``: lines whose whole history the batch rebuilt (their earlier touches
-  no longer count).
-* ``invoices/batch_id=N``: refreshed or restored totals of the invoices of the visits the batch
-  affected.
-* ``base/batch_id=N``: every ``compact_every`` batches, the current lines, touches and invoice
-  totals written whole, so readers need not go back further than the latest base.
-* ``progress/batch_id=N``: the largest seq applied so far and the base in force, written last;
-  a batch without it is unfinished and ignored.
-
-The current table of lines (or invoices) is the latest base (or the starting table) with each
-key's latest later delta laid over it, found by ``max_by`` on the batch id. Each line's
-history is independent of the others: in-order changes (seq above everything applied before)
-are folded from the current state of the lines they name, and a late change (seq at or below
-one already applied, not a copy) makes its line be rebuilt from the starting table and its
-logged changes in seq order. An invoice is refreshed when a change ever touched its visit,
-with totals from the visit's current lines; a batch recomputes exactly the visits it touched
-or whose touches it replaced.
-The result does not depend on how rows were grouped into batches. A batch replayed after a
-failure reads only finished earlier batches and overwrites its own folders with the same
-content.
+One streaming query with two steps of keyed state:
+
+1. By line: the line's opening rows, the changes applied so far and its present state. Changes in
+   ``seq`` order are applied to the present state; a late one makes its line be replayed from the
+   opening. Copies of a change are ignored. The step sends on by how much the line's amount at each
+   visit changed, and whether the line began or ceased to touch the visit.
+2. By visit: the sum of its lines and the number of lines that touched it. Both only add up what the
+   first step sends, so a visit's state has the same size however many lines it has.
+
+The starting tables are read once, by the first batch, as initial state. The result does not depend
+on how changes were grouped into batches. Each batch writes the lines and invoices it changed to one
+folder named by its id, and overwrites only that folder when it is run again after a failure.
+Readers take each key's latest row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from carepulse import schema
 from carepulse.functions import columns as C
-from carepulse.operators.changes import fold_line_changes, refresh_touched_invoices
+from carepulse.operators.changes import LineState, apply_line_change, cents, whole_number
 from carepulse.sources.snapshots import path_exists
+from carepulse.streaming.keyed_state import keyed_state
 
 _LINE = "appointment_service_id"
-_STATE = ["present", "appointment_id", "service_id", "quantity", "price_cents", "notes",
-          "created_at"]
-_SCHEMAS = {
-    "lines": "appointment_service_id string, present boolean, appointment_id string, "
-             "service_id string, quantity int, price_cents long, notes string, "
-             "created_at timestamp, batch_id long",
-    "touches": "appointment_service_id string, appointment_id string, batch_id long",
-    "replaced": "appointment_service_id string, batch_id long",
-    "invoices": "invoice_id string, subtotal decimal(20,2), total_amount decimal(20,2), "
-                "refreshed boolean, batch_id long",
-    "progress": "max_seq long, base_batch long, batch_id long",
-}
-_NO_BASE = -1
-# Hash buckets of line ids the change log is partitioned by.
-LOG_BUCKETS = 64
-
-
-def _bucket(line: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(line), F.lit(LOG_BUCKETS)).cast("int")
-
-
-def _log_schema() -> T.StructType:
-    """The line-change columns plus the log's two partition columns (a new schema object)."""
-    return T.StructType([
-        *schema.struct("line_change").fields,
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("line_bucket", T.IntegerType()),
-    ])
-
-
-def _log_of(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """The log rows in the buckets of the line ids in ``keys``.
-
-    The bucket numbers (at most ``LOG_BUCKETS`` of them) are read on the driver and become a
-    partition filter, so the scan skips every other bucket.
-    """
-    rows = keys.select(_bucket(F.col(_LINE)).alias("b")).distinct().collect()
-    return log.filter(F.col("line_bucket").isin([r["b"] for r in rows]))
-
-
-def _previous(spark: SparkSession, out_folder: str, batch_id: int):
-    """(batch id, largest applied seq, base in force) of the last finished batch before
-    ``batch_id``, or None."""
-    progress = _deltas(spark, out_folder, "progress", batch_id - 1)
-    if progress is None:
-        return None
-    rows = progress.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    if not rows:
-        return None
-    return rows[0]["batch_id"], rows[0]["max_seq"], rows[0]["base_batch"]
-
-
-def _deltas(spark: SparkSession, out_folder: str, kind: str, upto: int,
-            after: int = _NO_BASE) -> DataFrame | None:
-    """Rows of ``kind`` written by batches after ``after`` up to ``upto``, or None if none."""
-    folder = f"{out_folder}/{kind}"
-    if upto <= after or not path_exists(spark, folder):
-        return None
-    rows = spark.read.schema(_SCHEMAS[kind]).parquet(folder)
-    return rows.filter((F.col("batch_id") > after) & (F.col("batch_id") <= upto))
-
-
-def _base(spark: SparkSession, out_folder: str, kind: str, base: int) -> DataFrame:
-    return spark.read.parquet(f"{out_folder}/base/batch_id={base}/{kind}")
-
-
-def _staged(folder: str):
-    """Write a fold's output to ``folder`` (overwriting a failed attempt) and read it back."""
-    def stage(df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(folder)
-        return df.sparkSession.read.parquet(folder)
-    return stage
-
-
-def _as_lines(state: DataFrame) -> DataFrame:
-    """Present line states in the declared line columns."""
-    return state.filter(F.col("present")).select(
-        _LINE,
-        "appointment_id",
-        "service_id",
-        F.col("quantity").cast("short").alias("quantity"),
-        (F.col("price_cents").cast("decimal(20,0)") / 100).cast(schema.MONEY).alias("unit_price"),
-        "notes",
-        "created_at",
-    )
-
-
-def current_lines(spark: SparkSession, lines: DataFrame, out_folder: str, upto: int,
-                  base_batch: int = _NO_BASE, ids: DataFrame | None = None,
-                  visits: DataFrame | None = None) -> DataFrame:
-    """The line table after batch ``upto``, optionally only some line ids or some visits.
-
-    ``base_batch`` names the base in force (none: the starting table ``lines``).
-    """
-    start = lines if base_batch == _NO_BASE else _base(spark, out_folder, "lines", base_batch)
-    base = start.select(*schema.columns("appointment_service"))
-    deltas = _deltas(spark, out_folder, "lines", upto, base_batch)
-    if ids is not None:
-        base = base.join(ids, _LINE, "left_semi")
-        deltas = None if deltas is None else deltas.join(ids, _LINE, "left_semi")
-    if deltas is None:
-        out = base
-    else:
-        latest = deltas.groupBy(_LINE).agg(
-            F.max_by(F.struct(*_STATE), "batch_id").alias("s")
-        ).select(_LINE, "s.*")
-        if visits is not None:
-            base = base.join(visits, "appointment_id", "left_semi")
-        out = base.join(latest.select(_LINE), _LINE, "left_anti").unionByName(_as_lines(latest))
-    if visits is not None:
-        out = out.join(visits, "appointment_id", "left_semi")
-    return out
-
-
-def _touches(spark: SparkSession, out_folder: str, upto: int, base_batch: int = _NO_BASE,
-             visits: DataFrame | None = None) -> DataFrame | None:
-    """(line, visit) touches in force after batch ``upto``: none from before a line's rebuild.
-
-    Touches of the base count as made by the base's batch.
+_FIELDS = ["appointment_id", "service_id", "quantity", "price_cents", "notes", "recorded"]
+_FIELD_TYPES = ("appointment_id string, service_id string, quantity int, price_cents long, "
+                "notes string, recorded long")
+_CHANGE = ["seq", "op", *_FIELDS]
+# Rows between the steps: a changed line, or a change of what one line adds to a visit.
+_MOVES = ["visit", "cents", "touches", _LINE, "present", *_FIELDS]
+_MOVES_SCHEMA = ("visit string, cents long, touches long, appointment_service_id string, "
+                 f"present boolean, {_FIELD_TYPES}")
+# Rows of a batch: changed lines and changed invoices, told apart by which id they have.
+_CHANGED = [_LINE, "present", *_FIELDS, "invoice_id", "subtotal_cents", "total_cents", "refreshed"]
+_CHANGED_SCHEMA = (f"appointment_service_id string, present boolean, {_FIELD_TYPES}, "
+                   "invoice_id string, subtotal_cents long, total_cents long, refreshed boolean")
+
+
+def _state(present: bool, fields: tuple) -> LineState:
+    visit, service, quantity, price, notes, recorded = fields
+    return {"present": present, "appointment_id": visit, "service_id": service,
+            "quantity": whole_number(quantity), "price": whole_number(price), "notes": notes,
+            "created_at": whole_number(recorded)}
+
+
+def _fields(state: LineState) -> tuple:
+    return tuple(state[k] for k in ("appointment_id", "service_id", "quantity", "price", "notes",
+                                    "created_at"))
+
+
+def _add(shares: dict, visit: str | None, state: LineState) -> None:
+    """Add a line's amount to its visit's share."""
+    amount, touched = shares.get(visit, (0, False))
+    shares[visit] = (amount + (state["quantity"] or 0) * (state["price"] or 0), touched)
+
+
+class _Lines(StatefulProcessor):
+    """Applies each line's changes; see the module's description."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._opening = handle.getListState("opening", _FIELD_TYPES)
+        self._changes = handle.getListState("changes", f"seq long, op string, {_FIELD_TYPES}")
+        self._present = handle.getValueState(
+            "present", f"last_seq long, present boolean, {_FIELD_TYPES}")
+        # What the visits were told about this line: its amount there, and whether it touched them.
+        self._shares = handle.getListState("shares", "visit string, cents long, touched boolean")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        rows = initialState[_FIELDS].itertuples(index=False, name=None)
+        self._opening.put([_fields(_state(True, row)) for row in rows])
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        arrived = {int(row[0]): row for part in rows
+                   for row in part[_CHANGE].itertuples(index=False, name=None)}
+        before = self._present.get()
+        if before is None:
+            last_seq, told = None, {}
+            for row in self._opening.get():
+                _add(told, row[0], _state(True, row))
+        else:
+            last_seq = before[0]
+            told = {visit: (amount, touched) for visit, amount, touched in self._shares.get()}
+        applied = []
+        if last_seq is not None and min(arrived) <= last_seq:
+            applied = list(self._changes.get())
+            for row in applied:
+                arrived.pop(row[0], None)
+            if not arrived:
+                return
+        late = last_seq is not None and min(arrived) < last_seq
+        fresh = [(seq, row[1], *_fields(_state(True, row[2:]))) for seq, row in sorted(arrived.items())]
+        self._changes.appendList(fresh)
+        if before is None or late:
+            opening = next(iter(self._opening.get()), None)
+            state = _state(opening is not None, opening or (None,) * len(_FIELDS))
+            touched = set()
+            fresh = sorted([*applied, *fresh], key=lambda row: row[0])
+        else:
+            state = _state(before[1], before[2:])
+            touched = {visit for visit, (_, touches) in told.items() if touches}
+        for _, op, *fields in fresh:
+            new = _state(True, tuple(fields))
+            touched.update(apply_line_change(state, op, new, new["created_at"]))
+        shares = {visit: (0, True) for visit in touched}
+        if state["present"]:
+            _add(shares, state["appointment_id"], state)
+        self._present.update((max(fresh[-1][0], last_seq or fresh[-1][0]), state["present"],
+                              *_fields(state)))
+        if shares:
+            self._shares.put([(visit, *share) for visit, share in shares.items()])
+        else:
+            self._shares.clear()
+        line = (key[0], state["present"], *_fields(state))
+        out = [(state["appointment_id"] or "", None, None, *line)]
+        for visit in {*told, *shares} - {None}:
+            (was, had), (now, has) = told.get(visit, (0, False)), shares.get(visit, (0, False))
+            if (was, had) != (now, has):
+                out.append((visit, now - was, int(has) - int(had), *(None,) * len(line)))
+        yield pd.DataFrame(out, columns=_MOVES, dtype=object)
+
+    def close(self) -> None:
+        pass
+
+
+class _Visits(StatefulProcessor):
+    """Adds up what lines send to each visit; see the module's description."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._visit = handle.getValueState(
+            "visit", "invoice_id string, cents long, touches long, extra_cents long")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        invoice, amount, extra = initialState[["invoice_id", "cents", "extra_cents"]].iloc[0]
+        self._visit.update((invoice, int(amount), 0, whole_number(extra)))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        amount = touches = moves = 0
+        for part in rows:
+            lines = part[part[_LINE].notna()]
+            if len(lines):
+                yield lines.reindex(columns=_CHANGED).astype(object).where(lambda x: x.notna(), None)
+            moves += len(part) - len(lines)
+            amount, touches = amount + int(part["cents"].sum()), touches + int(part["touches"].sum())
+        visit = self._visit.get() if moves else None
+        if visit is None:  # nothing moved, or the visit has no invoice
+            return
+        invoice, amount, touches, extra = visit[0], visit[1] + amount, visit[2] + touches, visit[3]
+        self._visit.update((invoice, amount, touches, extra))
+        total = 0 if extra is None else max(amount + extra, 0)
+        row = (*(None,) * (len(_CHANGED) - 4), invoice, amount, total, touches > 0)
+        yield pd.DataFrame([row], columns=_CHANGED, dtype=object)
+
+    def close(self) -> None:
+        pass
+
+
+def _opening_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col(_LINE).isNotNull()).select(
+        _LINE, "appointment_id", "service_id", F.col("quantity").cast("int").alias("quantity"),
+        cents(F.col("unit_price")).alias("price_cents"), "notes",
+        F.unix_micros("created_at").alias("recorded"))
+
+
+def _opening_visits(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each invoiced visit's first invoice, sum of lines, and tax less discount."""
+    extra = cents(F.col("tax") - F.col("discount"))
+    first = invoices.where("appointment_id is not null").groupBy("appointment_id").agg(
+        F.min_by(F.struct("invoice_id", extra.alias("extra_cents")), "invoice_id").alias("i"))
+    sums = lines.groupBy("appointment_id").agg(cents(F.sum(C.line_amount())).alias("cents"))
+    return first.join(sums, "appointment_id", "left").select(
+        F.col("appointment_id").alias("visit"), "i.invoice_id",
+        F.coalesce("cents", F.lit(0)).alias("cents"), "i.extra_cents")
+
+
+def changed_rows(feed: DataFrame, lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The lines and invoices that each batch of the streamed ``feed`` changes.
+
+    Changes without a line id are ignored.
     """
-    touches = _deltas(spark, out_folder, "touches", upto, base_batch)
-    if base_batch != _NO_BASE:
-        kept = _base(spark, out_folder, "touches", base_batch).select(
-            _LINE, "appointment_id", F.lit(base_batch).cast("long").alias("batch_id"))
-        touches = kept if touches is None else kept.unionByName(touches)
-    if touches is None:
-        return None
-    if visits is not None:
-        touches = touches.join(visits, "appointment_id", "left_semi")
-    replaced = _deltas(spark, out_folder, "replaced", upto, base_batch)
-    if replaced is not None:
-        rebuilt = replaced.groupBy(_LINE).agg(F.max("batch_id").alias("_rebuilt"))
-        touches = touches.join(rebuilt, _LINE, "left").filter(
-            F.col("_rebuilt").isNull() | (F.col("batch_id") >= F.col("_rebuilt"))
-        ).drop("_rebuilt")
-    return touches
-
-
-def _fold(base: DataFrame, feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Fold ``feed`` over ``base``: (final state of each changed line, touch rows)."""
-    folded = _staged(folder)(fold_line_changes(base, feed))
-    states = folded.filter(F.col("kind") == "line").select(_LINE, *_STATE)
-    touches = folded.filter(F.col("kind") == "touch").select(_LINE, "appointment_id")
-    return states, touches
-
-
-def _latest_invoices(spark: SparkSession, out_folder: str, upto: int,
-                     base_batch: int) -> DataFrame | None:
-    """Each recomputed invoice's latest totals after batch ``upto``, with ``batch_id``."""
-    rows = _deltas(spark, out_folder, "invoices", upto, base_batch)
-    if base_batch != _NO_BASE:
-        kept = _base(spark, out_folder, "invoices", base_batch).withColumn(
-            "batch_id", F.lit(base_batch).cast("long"))
-        rows = kept if rows is None else kept.unionByName(rows)
-    if rows is None:
-        return None
-    return rows.groupBy("invoice_id").agg(
-        F.max_by(F.struct("subtotal", "total_amount", "refreshed"), "batch_id").alias("s")
-    ).select("invoice_id", "s.*")
-
-
-def _write_base(spark: SparkSession, lines: DataFrame, out_folder: str, batch_id: int,
-                base_batch: int) -> None:
-    """Write the state after ``batch_id`` whole, as the base later batches start from."""
-    folder = f"{out_folder}/base/batch_id={batch_id}"
-    current_lines(spark, lines, out_folder, batch_id, base_batch).write.mode("overwrite").parquet(
-        f"{folder}/lines")
-    touches = _touches(spark, out_folder, batch_id, base_batch)
-    touches.select(_LINE, "appointment_id").distinct().write.mode("overwrite").parquet(
-        f"{folder}/touches")
-    invoices = _latest_invoices(spark, out_folder, batch_id, base_batch)
-    invoices.write.mode("overwrite").parquet(f"{folder}/invoices")
-
-
-def _write_batch(lines: DataFrame, invoices: DataFrame, out_folder: str,
-                 compact_every: int | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        scratch = f"{out_folder}/replay/batch_id={batch_id}"
-
-        def put(df: DataFrame, kind: str) -> None:
-            df.write.mode("overwrite").parquet(f"{out_folder}/{kind}/batch_id={batch_id}")
-
-        logged = batch.dropDuplicates(["seq"]).withColumn("line_bucket", _bucket(F.col(_LINE)))
-        logged.write.mode("overwrite").partitionBy("line_bucket").parquet(
-            f"{out_folder}/changes/batch_id={batch_id}"
-        )
-        cols = schema.columns("line_change")
-        # Folders of batches after this one may exist when a batch is replayed; leave them out.
-        log = spark.read.schema(_log_schema()).parquet(f"{out_folder}/changes").filter(
-            F.col("batch_id") <= batch_id)
-        current = log.filter(F.col("batch_id") == batch_id).select(*cols)
-        prev = _previous(spark, out_folder, batch_id)
-        prev_id, base_batch, late_lines, fresh = -1, _NO_BASE, None, current
-        if prev is not None:
-            prev_id, prev_max, base_batch = prev
-            # Rows at or below the applied seq are copies unless the log lacks their seq; only
-            # then is the log consulted, so an in-order batch reads just its own rows.
-            behind = current.filter(F.col("seq") <= prev_max)
-            if not behind.isEmpty():
-                # A copy repeats its original row, line id included: look in its bucket only.
-                earlier = _log_of(log.filter(F.col("batch_id") < batch_id), behind)
-                late = behind.join(earlier.select("seq"), "seq", "left_anti")
-                late_lines = None if late.isEmpty() else late.select(_LINE).distinct()
-            fresh = current.filter(F.col("seq") > prev_max)
-        if late_lines is not None:
-            fresh = fresh.join(late_lines, _LINE, "left_anti")
-        base = current_lines(spark, lines, out_folder, prev_id, base_batch,
-                             ids=fresh.select(_LINE).distinct())
-        states, touches = _fold(base, fresh, f"{scratch}/fresh")
-        affected = touches.select("appointment_id")
-        if late_lines is not None:
-            history = (_log_of(log, late_lines).select(*cols).dropDuplicates(["seq"])
-                       .join(late_lines, _LINE, "left_semi"))
-            start = lines.join(late_lines, _LINE, "left_semi")
-            late_states, late_touches = _fold(start, history, f"{scratch}/late")
-            states = states.unionByName(late_states)
-            touches = touches.unionByName(late_touches)
-            affected = affected.unionByName(late_touches.select("appointment_id"))
-            before = _touches(spark, out_folder, prev_id, base_batch)
-            if before is not None:
-                affected = affected.unionByName(
-                    before.join(late_lines, _LINE, "left_semi").select("appointment_id")
-                )
-            put(late_lines, "replaced")
-        put(states, "lines")
-        put(touches.distinct(), "touches")
-        visits = affected.filter(F.col("appointment_id").isNotNull()).distinct()
-        touched = _touches(spark, out_folder, batch_id, base_batch, visits).select(
-            "appointment_id").distinct()
-        refreshed = refresh_touched_invoices(
-            invoices.join(visits, "appointment_id", "left_semi"),
-            current_lines(spark, lines, out_folder, batch_id, base_batch, visits=visits),
-            touched,
-        )
-        put(refreshed.select("invoice_id", "subtotal", "total_amount", "refreshed"), "invoices")
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            _write_base(spark, lines, out_folder, batch_id, base_batch)
-            base_batch = batch_id
-        applied = current.agg(F.max("seq").alias("max_seq"))
-        if prev is not None:
-            applied = applied.select(F.greatest("max_seq", F.lit(prev[1])).alias("max_seq"))
-        put(applied.withColumn("base_batch", F.lit(base_batch).cast("long")), "progress")
-    return write
+    changes = feed.where(F.col(_LINE).isNotNull()).select(
+        _LINE, "seq", "op", "appointment_id", "service_id",
+        F.col("quantity").cast("int").alias("quantity"),
+        cents(F.col("unit_price")).alias("price_cents"), "notes",
+        F.unix_micros("changed_at").alias("recorded"))
+    moves = changes.groupBy(_LINE).transformWithStateInPandas(
+        _Lines(), _MOVES_SCHEMA, "append", "None",
+        initialState=_opening_lines(lines).groupBy(_LINE))
+    return moves.groupBy("visit").transformWithStateInPandas(
+        _Visits(), _CHANGED_SCHEMA, "append", "None",
+        initialState=_opening_visits(lines, invoices).groupBy("visit"))
 
 
 def start_invoice_totals(spark: SparkSession, source: str, lines: DataFrame, invoices: DataFrame,
                          out_folder: str, checkpoint: str, files_per_batch: int | None = None,
-                         available_now: bool = True, compact_every: int | None = 32):
-    """Start the query over the change files at ``source``; returns the query.
+                         available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Start the query over the change files at ``source``; returns the query."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_folder}/batch_id={batch_id}")
 
-    Every ``compact_every`` batches the current state is written whole as a new base.
-    """
     reader = spark.readStream.schema(schema.struct("line_change"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
-        reader.parquet(source).writeStream.foreachBatch(
-            _write_batch(lines, invoices, out_folder, compact_every))
+        changed_rows(reader.parquet(source), lines, invoices).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
+        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with keyed_state(spark, state_partitions):
+        return writer.start()
+
+
+def _latest(spark: SparkSession, out_folder: str, key: str, fields: list[str]) -> DataFrame:
+    """Each changed line's or invoice's ``fields`` after the last batch that changed it."""
+    columns = f"{_CHANGED_SCHEMA}, batch_id long"
+    if path_exists(spark, out_folder):
+        rows = spark.read.schema(columns).parquet(out_folder)
+    else:
+        rows = spark.createDataFrame([], columns)
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max_by(F.struct(*fields), "batch_id").alias("s")).select(key, "s.*")
 
 
-def _last_finished(spark: SparkSession, out_folder: str) -> tuple[int, int]:
-    """(last finished batch, base in force after it); (-1, no base) before the first."""
-    progress = spark.read.schema(_SCHEMAS["progress"]).parquet(f"{out_folder}/progress")
-    rows = progress.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    if not rows:
-        return -1, _NO_BASE
-    return int(rows[0]["batch_id"]), int(rows[0]["base_batch"])
+def _money(column: str) -> Column:
+    return F.col(column).cast("decimal(20,0)") / 100
 
 
 def latest_invoice_totals(spark: SparkSession, out_folder: str, invoices: DataFrame) -> DataFrame:
-    """Every invoice's totals after the last finished batch, with ``refreshed``."""
-    stored = invoices.select(
-        "invoice_id",
-        C.amount(F.col("subtotal")).alias("subtotal"),
-        C.amount(F.col("total_amount")).alias("total_amount"),
-    )
-    last, base_batch = _last_finished(spark, out_folder)
-    latest = _latest_invoices(spark, out_folder, last, base_batch)
-    if latest is None:
-        return stored.withColumn("refreshed", F.lit(False))
-    latest = latest.select(
-        "invoice_id", F.struct("subtotal", "total_amount", "refreshed").alias("s"))
-    return stored.join(latest, "invoice_id", "left").select(
+    """Every invoice's totals after the last batch, with ``refreshed``."""
+    latest = _latest(spark, out_folder, "invoice_id", ["subtotal_cents", "total_cents", "refreshed"])
+    hit = F.coalesce("refreshed", F.lit(False))
+    return invoices.select("invoice_id", "subtotal", "total_amount").join(
+        latest, "invoice_id", "left").select(
         "invoice_id",
-        F.coalesce(F.col("s.subtotal"), F.col("subtotal")).alias("subtotal"),
-        F.coalesce(F.col("s.total_amount"), F.col("total_amount")).alias("total_amount"),
-        F.coalesce(F.col("s.refreshed"), F.lit(False)).alias("refreshed"),
+        C.amount(F.when(hit, _money("subtotal_cents")).otherwise(F.col("subtotal"))).alias("subtotal"),
+        C.amount(F.when(hit, _money("total_cents")).otherwise(F.col("total_amount"))).alias("total_amount"),
+        hit.alias("refreshed"),
     )
 
 
 def latest_lines(spark: SparkSession, out_folder: str, lines: DataFrame) -> DataFrame:
-    """The service-line table after the last finished batch."""
-    last, base_batch = _last_finished(spark, out_folder)
-    return current_lines(spark, lines, out_folder, last, base_batch)
+    """The service-line table after the last batch."""
+    latest = _latest(spark, out_folder, _LINE, ["present", *_FIELDS])
+    changed = latest.where("present").select(
+        _LINE, "appointment_id", "service_id", F.col("quantity").cast("short").alias("quantity"),
+        _money("price_cents").cast(schema.MONEY).alias("unit_price"), "notes",
+        F.timestamp_micros("recorded").alias("created_at"))
+    kept = lines.select(*schema.columns("appointment_service"))
+    return kept.join(latest.select(_LINE), _LINE, "left_anti").unionByName(changed)

@@ -1,7 +1,7 @@
 """Continuous payment admission with Structured Streaming.
 
-Payments arrive as a file stream, mostly but not always in ``seq`` order, and pass two streaming
-queries, each with one stateful step, chained through a file sink:
+Payments arrive as a file stream, mostly but not always in ``seq`` order, and pass two steps of
+keyed state in one streaming query:
 
 1. Copy flagging, grouped by payment id: the state is the row with the lowest seq seen for the
    id. Rows under a later seq are flagged 'duplicate' wherever they point. When a row with a lower
@@ -15,12 +15,12 @@ queries, each with one stateful step, chained through a file sink:
 So the result does not depend on the order in which files arrive. Payments in order are appended
 to the state, which costs the same however many the invoice has; only a late one reads them all,
 those of its one invoice. There is no watermark or timeout: an invoice can be paid or refunded at
-any time. Micro-batches of both queries are bounded by ``files_per_batch``.
+any time. Micro-batches are bounded by ``files_per_batch``.
 
 Every admission batch writes its verdicts and the new state of the invoices it touched to
 folders named by batch id, overwriting only that batch's folder, so a batch replayed after a
-failure writes the same files again. With the checkpoints, stopped queries resume where they
-left off and admit no payment twice.
+failure writes the same files again. With its checkpoint, a stopped query resumes where it
+left off and admits no payment twice.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from carepulse import schema
@@ -45,6 +44,7 @@ from carepulse.operators.payments import (
     settled_invoices,
 )
 from carepulse.sources.snapshots import path_exists
+from carepulse.streaming.keyed_state import keyed_state
 
 _FLAGGED_SCHEMA = (
     "seq long, payment_id string, invoice_key string, amount_cents long, method string, "
@@ -58,27 +58,34 @@ _LEDGER_SCHEMA = (
 _JUDGED_SCHEMA = "seq long, payment_id string, amount_cents long, method string, duplicate boolean"
 _JUDGED_COLUMNS = ["seq", "payment_id", "amount_cents", "method", "duplicate"]
 _FOLD_COLUMNS = ["kind", "seq", "payment_id", "invoice_key", "verdict", "paid_cents", "status"]
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _flag_copies(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Flag the rows of one payment id whose seq is later than the lowest seq of the id."""
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq")
-    if pd.isna(key[0]):  # rows without an id are no copies of each other
-        yield rows.assign(duplicate=False)
-        return
-    first = rows.loc[rows["seq"].idxmin()]
-    if state.exists:
-        seq, *fields = state.get
-        rows = rows[rows["seq"] != seq]
-        if seq <= first["seq"]:
-            yield rows.assign(duplicate=True)
+
+
+class _Copies(StatefulProcessor):
+    """Flags the rows of one payment id whose seq is later than the lowest seq of the id."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._first = handle.getValueState("first", _FIRST_ROW_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(rows), ignore_index=True).drop_duplicates("seq")
+        if pd.isna(key[0]):  # rows without an id are no copies of each other
+            yield rows.assign(duplicate=False)
             return
-        former = pd.DataFrame([[seq, key[0], *fields]], columns=list(rows.columns))
-        rows = pd.concat([rows, former], ignore_index=True)
-    state.update((int(first["seq"]), first["invoice_key"], int(first["amount_cents"]),
-                  first["method"]))
-    yield rows.assign(duplicate=rows["seq"] > first["seq"])
+        first, former = rows.loc[rows["seq"].idxmin()], self._first.get()
+        if former is not None:
+            seq, *fields = former
+            rows = rows[rows["seq"] != seq]
+            if seq <= first["seq"]:
+                yield rows.assign(duplicate=True)
+                return
+            former = pd.DataFrame([[seq, key[0], *fields]], columns=list(rows.columns))
+            rows = pd.concat([rows, former], ignore_index=True)
+        self._first.update((int(first["seq"]), first["invoice_key"], int(first["amount_cents"]),
+                            first["method"]))
+        yield rows.assign(duplicate=rows["seq"] > first["seq"])
+
+    def close(self) -> None:
+        pass
 
 
 def flag_copies(payments_stream: DataFrame) -> DataFrame:
@@ -93,8 +100,8 @@ def flag_copies(payments_stream: DataFrame) -> DataFrame:
         cents(F.col("amount")).alias("amount_cents"),
         F.col("payment_method").alias("method"),
     )
-    return feed.groupBy("payment_id").applyInPandasWithState(
-        _flag_copies, _FLAGGED_SCHEMA, _FIRST_ROW_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return feed.groupBy("payment_id").transformWithStateInPandas(
+        _Copies(), _FLAGGED_SCHEMA, "append", "None"
     ).withColumn("invoice_key", C.uuid_key("invoice_key"))
 
 
@@ -201,52 +208,24 @@ def _write_batch(out_folder: str, compact_every: int | None = None):
 
 def start_payment_ledger(spark: SparkSession, source: str, invoices: DataFrame, out_folder: str,
                          checkpoint: str, files_per_batch: int | None = None,
-                         available_now: bool = True,
-                         compact_every: int | None = 32) -> list[StreamingQuery]:
-    """Start the two ledger queries over the payment files at ``source``.
-
-    Every ``compact_every`` admission batches the latest invoice states are written whole.
+                         available_now: bool = True, compact_every: int | None = 32,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Start the ledger query over the payment files at ``source``; returns the query.
 
-    With ``available_now`` the flagging query drains its input before admission starts, so
-    awaiting both returned queries processes everything present. Otherwise both run on.
+    Every ``compact_every`` batches the latest invoice states are written whole.
     """
     reader = spark.readStream.schema(schema.struct("payment"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    flagged_folder = f"{out_folder}/flagged"
-    # Each flag batch writes one file per invoice partition, so a bounded admission batch does not
-    # split an invoice's rows and few of them come late.
-    flag_writer = (
-        flag_copies(reader.parquet(source))
-        .repartition("invoice_key")
-        .writeStream.format("parquet")
-        .option("path", flagged_folder)
-        .option("checkpointLocation", f"{checkpoint}/flag")
-        .outputMode("append")
-    )
-    flag_writer = flag_writer.trigger(availableNow=True) if available_now else flag_writer
-    flag_query = flag_writer.start()
-    if available_now:
-        flag_query.awaitTermination()
-    flagged_reader = spark.readStream.schema(_FLAGGED_SCHEMA)
-    if files_per_batch:
-        flagged_reader = flagged_reader.option("maxFilesPerTrigger", files_per_batch)
-    flagged = flagged_reader.parquet(flagged_folder)
     writer = (
-        ledger_stream(flagged, invoices).writeStream.foreachBatch(
+        ledger_stream(flag_copies(reader.parquet(source)), invoices).writeStream.foreachBatch(
             _write_batch(out_folder, compact_every))
-        .option("checkpointLocation", f"{checkpoint}/ledger")
+        .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    # A query keeps the settings it starts with; list state needs this state store.
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, _ROCKSDB)
-    try:
-        return [flag_query, writer.start()]
-    finally:
-        spark.conf.set(provider, before)
+    with keyed_state(spark, state_partitions):
+        return writer.start()
 
 
 def ledger_verdicts(spark: SparkSession, out_folder: str) -> DataFrame:

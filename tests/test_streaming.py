@@ -51,14 +51,12 @@ def test_payment_stream_equals_batch_across_restart(spark, tmp_path):
     rows += rows[10:15]  # copies arriving later in the feed
     src, out, ckpt = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt"
     _write_parts(spark, rows[:50], src, 3, "payment")
-    for q in payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
-                                                 files_per_batch=1, compact_every=2):
-        q.awaitTermination()
+    payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
+                                        files_per_batch=1, compact_every=2).awaitTermination()
     first = payment_ledger.ledger_verdicts(spark, out).count()
     _write_parts(spark, rows[50:], src, 2, "payment", start=3)
-    for q in payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
-                                                 files_per_batch=1, compact_every=2):
-        q.awaitTermination()
+    payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
+                                        files_per_batch=1, compact_every=2).awaitTermination()
     streamed = sorted(tuple(r) for r in payment_ledger.ledger_verdicts(spark, out).collect())
     batch = sorted(tuple(r) for r in payments.admit_payments(invoices, table(spark, "payment", rows)).collect())
     assert 0 < first < len(streamed)
@@ -80,9 +78,8 @@ def test_payment_stream_with_a_hot_invoice_in_small_batches(spark, tmp_path):
     rows += rows[40:44]  # copies arriving later in the feed
     src, out, ckpt = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt"
     _write_parts(spark, rows, src, 7, "payment")
-    for q in payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
-                                                 files_per_batch=2):
-        q.awaitTermination()
+    payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
+                                        files_per_batch=2).awaitTermination()
     streamed = sorted(tuple(r) for r in payment_ledger.ledger_verdicts(spark, out).collect())
     batch = sorted(tuple(r) for r in
                    payments.admit_payments(invoices, table(spark, "payment", rows)).collect())
@@ -98,9 +95,8 @@ def test_payment_stream_with_shuffled_files_and_a_restart(spark, tmp_path, seed)
     src, out, ckpt = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt"
     for start, part in [(0, arriving[:50]), (2, arriving[50:])]:
         _write_parts(spark, part, src, 2, "payment", start=start)
-        for q in payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
-                                                     files_per_batch=1):
-            q.awaitTermination()
+        payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, ckpt,
+                                        files_per_batch=1).awaitTermination()
     streamed = sorted(tuple(r) for r in payment_ledger.ledger_verdicts(spark, out).collect())
     payment = table(spark, "payment", rows)
     assert streamed == sorted(tuple(r) for r in payments.admit_payments(invoices, payment).collect())
@@ -168,11 +164,12 @@ def test_line_change_stream_with_shuffled_arrival(spark, tmp_path, seed):
     rng.shuffle(arriving)  # every batch after the first may carry late changes
     arriving += rng.sample(feed, 6)  # copies
     src, out, ckpt = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt"
-    _write_parts(spark, arriving, src, 5, "line_change")
-    # A base every other batch: later batches read a base plus the deltas after it.
-    invoice_totals.start_invoice_totals(spark, f"{src}/*", lines, invoices, out, ckpt,
-                                        files_per_batch=1, compact_every=2).awaitTermination()
-    assert len(os.listdir(f"{out}/base")) >= 2
+    _write_parts(spark, arriving[:40], src, 3, "line_change")
+    for part in range(2):  # stopped once, then resumed
+        invoice_totals.start_invoice_totals(spark, f"{src}/*", lines, invoices, out, ckpt,
+                                        files_per_batch=2).awaitTermination()
+        if part == 0:
+            _write_parts(spark, arriving[40:], src, 2, "line_change", start=3)
     new_lines, refreshed = changes.apply_service_changes(
         lines, table(spark, "line_change", feed), invoices)
     streamed = sorted(tuple(r) for r in

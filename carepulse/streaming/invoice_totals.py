@@ -68,7 +68,9 @@ class _Lines(StatefulProcessor):
     """Applies each line's changes; see the module's description."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._opening = handle.getListState("opening", _FIELD_TYPES)
+        self._opening = handle.getValueState("opening", _FIELD_TYPES)
+        # Further rows of the starting table under the same id.
+        self._repeats = handle.getListState("repeats", _FIELD_TYPES)
         self._changes = handle.getListState("changes", f"seq long, op string, {_FIELD_TYPES}")
         self._present = handle.getValueState(
             "present", f"last_seq long, present boolean, {_FIELD_TYPES}")
@@ -76,8 +78,10 @@ class _Lines(StatefulProcessor):
         self._shares = handle.getListState("shares", "visit string, cents long, touched boolean")
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        rows = initialState[_FIELDS].itertuples(index=False, name=None)
-        self._opening.put([_fields(_state(True, row)) for row in rows])
+        first, *others = (_fields(_state(True, row)) for row in zip(*map(initialState.get, _FIELDS)))
+        self._opening.update(first)
+        if others:
+            self._repeats.put(others)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         arrived = {int(row[0]): row for part in rows
@@ -85,7 +89,8 @@ class _Lines(StatefulProcessor):
         before = self._present.get()
         if before is None:
             last_seq, told = None, {}
-            for row in self._opening.get():
+            opening = self._opening.get()
+            for row in [opening, *self._repeats.get()] if opening else []:
                 _add(told, row[0], _state(True, row))
         else:
             last_seq = before[0]
@@ -101,7 +106,7 @@ class _Lines(StatefulProcessor):
         fresh = [(seq, row[1], *_fields(_state(True, row[2:]))) for seq, row in sorted(arrived.items())]
         self._changes.appendList(fresh)
         if before is None or late:
-            opening = next(iter(self._opening.get()), None)
+            opening = self._opening.get()
             state = _state(opening is not None, opening or (None,) * len(_FIELDS))
             touched = set()
             fresh = sorted([*applied, *fresh], key=lambda row: row[0])

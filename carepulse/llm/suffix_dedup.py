@@ -7,7 +7,7 @@ earliest at once, and only where an anchor stands in different snippets are thei
 There, suffix arrays over blocks of bytes, built by Lyndon grouping, bring equal strings
 together, and all but the earliest of each are removed. An anchor in more different snippets than a
 task should hold, as at the edges of a passage that many documents quote, has its snippets cut into
-single strings instead, which Spark deals out and sorts by their bytes.
+single strings instead, of which an aggregate by their bytes finds the earliest.
 """
 
 from __future__ import annotations
@@ -133,7 +133,7 @@ def repeated_ranges(docs: DataFrame, folder: str, length: int) -> DataFrame:
                 anchor, content, doc, start, count, offset = snippets(text, offsets, length)
                 content, place = content >> np.uint64(16), (start << 16) + (count << 8) + offset
                 # Of equal snippets in one slab only the earliest has to meet those of other slabs. The
-                # others are known to repeat it and are dealt out evenly, so a common anchor is no hot key.
+                # others are known to repeat it and are dealt out evenly, so a common snippet is no hot key.
                 same = mixed(anchor) + content
                 order = np.lexsort((place, n[row + doc], same))
                 known = np.zeros(len(order), bool)
@@ -144,14 +144,17 @@ def repeated_ranges(docs: DataFrame, folder: str, length: int) -> DataFrame:
 
     if length - ANCHOR >= 256:
         raise ValueError("strings of more than 279 bytes are not supported")
-    by_anchor = Window.partitionBy("anchor")
-    ordered = by_anchor.orderBy("content", "n", "place")
     rows = docs.mapInArrow(find, "anchor long, content long, n long, place long, known boolean")
-    rows = rows.withColumn("again", F.col("known") | F.lag("content").over(ordered).eqNullSafe(F.col("content")))
-    rows = rows.withColumn("different", F.count_if(~F.col("again")).over(by_anchor))
-    rows = rows.where("again or different > 1").select("anchor", "n", "place", "again", (F.col("different") > SNIPPETS_AT_ONCE).alias("crowded"))
-    rows.write.partitionBy("again", "crowded").parquet(f"{folder}/snippets")
-    known = spark.read.schema("anchor long, n long, place long, again boolean, crowded boolean").parquet(f"{folder}/snippets")
+    ordered = Window.partitionBy("anchor", "content").orderBy("n", "place")
+    rows = rows.withColumn("again", F.col("known") | (F.row_number().over(ordered) > 1))
+    rows.select("anchor", "n", "place", "again").write.partitionBy("again").parquet(f"{folder}/snippets")
+    known = spark.read.schema("anchor long, n long, place long, again boolean").parquet(f"{folder}/snippets")
+    # An anchor may stand in as many different snippets as there are documents: those are only counted.
+    firsts = known.where("not again")
+    shared = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
+    crowd = (F.col("different") > SNIPPETS_AT_ONCE).alias("crowded")
+    firsts.join(shared, "anchor").select("anchor", "n", "place", crowd).write.partitionBy("crowded").parquet(f"{folder}/differing")
+    differing = spark.read.schema("anchor long, n long, place long, crowded boolean").parquet(f"{folder}/differing")
     start, count = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255)
     whole = known.where("again").select("n", start.alias("start"), (start + count + length - 1).alias("end"))
 
@@ -192,14 +195,17 @@ def repeated_ranges(docs: DataFrame, folder: str, length: int) -> DataFrame:
         if rows:
             yield compare(pa.Table.from_batches(held))
 
-    few = pieces(known.where("not again and not crowded"))
+    few = pieces(differing.where("not crowded"))
     repeats = whole.unionByName(few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "n long, start long, end long"))
-    crowded = known.where("not again and crowded")
+    crowded = differing.where("crowded")
     if not crowded.isEmpty():
-        strings = pieces(crowded).select("n", start.alias("first"), "bytes", F.explode(F.sequence(F.lit(0), count.cast("int") - 1)).alias("k"))
+        pieces(crowded).select("n", "place", "bytes").write.parquet(f"{folder}/crowded")
+        strings = spark.read.parquet(f"{folder}/crowded").select("n", start.alias("first"), "bytes", F.explode(F.sequence(F.lit(0), count.cast("int") - 1)).alias("k"))
         strings = strings.select("n", (F.col("first") + F.col("k")).alias("start"), F.substring("bytes", F.col("k") + 1, F.lit(length)).alias("string"))
-        earlier = F.row_number().over(Window.partitionBy("string").orderBy("n", "start")) - 1
-        repeats = repeats.unionByName(strings.select("n", "start", (F.col("start") + length).alias("end"), earlier.alias("earlier")).where("earlier > 0").drop("earlier"))
+        # Tasks find the earliest of equal strings before the shuffle; all others are told by their place.
+        earliest = strings.groupBy("string").agg(F.min(F.struct("n", "start")).alias("first")).select("first.*")
+        later = strings.select("n", "start").join(earliest, ["n", "start"], "left_anti")
+        repeats = repeats.unionByName(later.withColumn("end", F.col("start") + length))
     return repeats.groupBy("n").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 

@@ -119,7 +119,7 @@ def test_a_passage_in_many_surroundings_never_fills_one_group(spark, folder, mon
     rng = np.random.default_rng(3)
     around = lambda: "".join(rng.choice(list("abcdé "), 60))
     check_removed_strings(spark, [(k, around() + LONG[:150] + around()) for k in range(70)], folder)
-    differing = spark.read.parquet(f"{folder}/differing")
+    differing = spark.read.schema("anchor long, crowded boolean").parquet(f"{folder}/differing")
     assert differing.where("not crowded").groupBy("anchor").count().where("count > 20").isEmpty()
     assert not differing.where("crowded").isEmpty()
 

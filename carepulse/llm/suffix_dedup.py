@@ -200,11 +200,16 @@ def repeated_ranges(docs: DataFrame, folder: str, length: int) -> DataFrame:
     crowded = differing.where("crowded")
     if not crowded.isEmpty():
         pieces(crowded).select("n", "place", "bytes").write.parquet(f"{folder}/crowded")
-        strings = spark.read.parquet(f"{folder}/crowded").select("n", start.alias("first"), "bytes", F.explode(F.sequence(F.lit(0), count.cast("int") - 1)).alias("k"))
-        strings = strings.select("n", (F.col("first") + F.col("k")).alias("start"), F.substring("bytes", F.col("k") + 1, F.lit(length)).alias("string"))
-        # Tasks find the earliest of equal strings before the shuffle; all others are told by their place.
-        earliest = strings.groupBy("string").agg(F.min(F.struct("n", "start")).alias("first")).select("first.*")
-        later = strings.select("n", "start").join(earliest, ["n", "start"], "left_anti")
+        crowded = spark.read.parquet(f"{folder}/crowded")
+        strings = crowded.select("n", "place", "bytes", F.explode(F.sequence(F.lit(0), count.cast("int") - 1)).alias("k"))
+        spot = F.shiftleft("place", 8) + F.col("k")
+        strings = strings.select("n", spot.alias("spot"), F.substring("bytes", F.col("k") + 1, F.lit(length)).alias("string"))
+        # Tasks find the earliest of equal strings before the shuffle; a snippet's other strings are repeats.
+        earliest = strings.groupBy("string").agg(F.min(F.struct("n", "spot")).alias("first")).select("first.*")
+        earliest = earliest.groupBy("n", F.shiftright("spot", 8).alias("place")).agg(F.collect_list(F.col("spot").bitwiseAND(255)).alias("firsts"))
+        others = F.array_except(F.sequence(F.lit(0).cast("long"), count - 1), F.coalesce("firsts", F.array().cast("array<long>")))
+        later = crowded.select("n", "place").join(earliest, ["n", "place"], "left").select("n", start.alias("first"), F.explode(others).alias("k"))
+        later = later.select("n", (F.col("first") + F.col("k")).alias("start"))
         repeats = repeats.unionByName(later.withColumn("end", F.col("start") + length))
     return repeats.groupBy("n").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 

@@ -9,7 +9,8 @@ One streaming query with two steps of keyed state:
 2. By visit: the sum of its lines and the number of lines that touched it. Both only add up what the
    first step sends, so a visit's state has the same size however many lines it has.
 
-The starting tables are read once, by the first batch, as initial state. The result does not depend
+Both keep their state for groups of lines or visits. The starting tables are read once, by the first
+batch, as initial state. The result does not depend
 on how changes were grouped into batches. Each batch writes the lines and invoices it changed to one
 folder named by its id, and overwrites only that folder when it is run again after a failure.
 Readers take each key's latest row.
@@ -17,6 +18,7 @@ Readers take each key's latest row.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,7 +31,7 @@ from carepulse import schema
 from carepulse.functions import columns as C
 from carepulse.operators.changes import LineState, apply_line_change, cents, whole_number
 from carepulse.sources.snapshots import path_exists
-from carepulse.streaming.keyed_state import keyed_state
+from carepulse.streaming.keyed_state import PACKED, by_key, key_group, keyed_state, packed, rows_by_key, rows_of
 
 _LINE = "appointment_service_id"
 _FIELDS = ["appointment_id", "service_id", "quantity", "price_cents", "notes", "recorded"]
@@ -65,105 +67,118 @@ def _add(shares: dict, visit: str | None, state: LineState) -> None:
 
 
 class _Lines(StatefulProcessor):
-    """Applies each line's changes; see the module's description."""
+    """Applies the changes of a group of lines; see the module's description."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._opening = handle.getValueState("opening", _FIELD_TYPES)
-        # Further rows of the starting table under the same id.
-        self._repeats = handle.getListState("repeats", _FIELD_TYPES)
-        self._changes = handle.getListState("changes", f"seq long, op string, {_FIELD_TYPES}")
-        self._present = handle.getValueState(
-            "present", f"last_seq long, present boolean, {_FIELD_TYPES}")
-        # What the visits were told about this line: its amount there, and whether it touched them.
-        self._shares = handle.getListState("shares", "visit string, cents long, touched boolean")
+        self._opening = handle.getListState("opening", PACKED)
+        self._changes = handle.getListState("changes", PACKED)
+        # By changed line: its last seq, whether it is present, its fields, and what the visits were
+        # told about it: its amount there, and whether it touched them.
+        self._changed = handle.getValueState("changed", PACKED)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        first, *others = (_fields(_state(True, row)) for row in zip(*map(initialState.get, _FIELDS)))
-        self._opening.update(first)
-        if others:
-            self._repeats.put(others)
+        self._opening.appendValue(packed(rows_of(initialState, [_LINE, *_FIELDS])))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        arrived = {int(row[0]): row for part in rows
-                   for row in part[_CHANGE].itertuples(index=False, name=None)}
-        before = self._present.get()
-        if before is None:
-            last_seq, told = None, {}
-            opening = self._opening.get()
-            for row in [opening, *self._repeats.get()] if opening else []:
-                _add(told, row[0], _state(True, row))
-        else:
-            last_seq = before[0]
-            told = {visit: (amount, touched) for visit, amount, touched in self._shares.get()}
-        applied = []
-        if last_seq is not None and min(arrived) <= last_seq:
-            applied = list(self._changes.get())
-            for row in applied:
-                arrived.pop(row[0], None)
-            if not arrived:
-                return
-        late = last_seq is not None and min(arrived) < last_seq
-        fresh = [(seq, row[1], *_fields(_state(True, row[2:]))) for seq, row in sorted(arrived.items())]
-        self._changes.appendList(fresh)
-        if before is None or late:
-            opening = self._opening.get()
-            state = _state(opening is not None, opening or (None,) * len(_FIELDS))
-            touched = set()
-            fresh = sorted([*applied, *fresh], key=lambda row: row[0])
-        else:
-            state = _state(before[1], before[2:])
-            touched = {visit for visit, (_, touches) in told.items() if touches}
-        for _, op, *fields in fresh:
-            new = _state(True, tuple(fields))
-            touched.update(apply_line_change(state, op, new, new["created_at"]))
-        shares = {visit: (0, True) for visit in touched}
-        if state["present"]:
-            _add(shares, state["appointment_id"], state)
-        self._present.update((max(fresh[-1][0], last_seq or fresh[-1][0]), state["present"],
-                              *_fields(state)))
-        if shares:
-            self._shares.put([(visit, *share) for visit, share in shares.items()])
-        else:
-            self._shares.clear()
-        line = (key[0], state["present"], *_fields(state))
-        out = [(state["appointment_id"] or "", None, None, *line)]
-        for visit in {*told, *shares} - {None}:
-            (was, had), (now, has) = told.get(visit, (0, False)), shares.get(visit, (0, False))
-            if (was, had) != (now, has):
-                out.append((visit, now - was, int(has) - int(had), *(None,) * len(line)))
-        yield pd.DataFrame(out, columns=_MOVES, dtype=object)
+        arrived: dict[str, dict[int, tuple]] = defaultdict(dict)
+        for part in rows:
+            for line, seq, *change in rows_of(part, [_LINE, *_CHANGE]):
+                arrived[line][int(seq)] = (int(seq), *change)
+        changed = by_key(self._changed)
+        late = {line for line, changes in arrived.items()
+                if line in changed and min(changes) <= changed[line][0]}
+        applied = rows_by_key(self._changes, late)
+        opening = rows_by_key(self._opening, late | (arrived.keys() - changed.keys()))
+        out, added = [], []
+        for line, changes in arrived.items():
+            for row in applied[line]:
+                changes.pop(row[0], None)
+            if changes:
+                fresh = [changes[seq] for seq in sorted(changes)]
+                added += [(line, *change) for change in fresh]
+                changed[line], moves = _changed_line(
+                    line, changed.get(line), opening[line], applied[line], fresh)
+                out += moves
+        if out:
+            self._changes.appendValue(packed(added))
+            self._changed.update(packed(changed.items()))
+            yield pd.DataFrame(out, columns=_MOVES, dtype=object)
 
     def close(self) -> None:
         pass
 
 
+def _changed_line(line: str, before: list | None, opening: list[tuple], applied: list[tuple],
+                  fresh: list[tuple]) -> tuple[tuple, list[tuple]]:
+    """A line's state after its ``fresh`` changes, and the rows that tell of it.
+
+    ``applied`` has its earlier changes if one of the fresh ones is late. They are then replayed
+    from the line's ``opening`` rows.
+    """
+    if before is None:
+        last_seq, told = fresh[0][0], {}
+        for row in opening:
+            _add(told, row[0], _state(True, row))
+    else:
+        last_seq, present, fields, shares = before
+        told = {visit: (amount, touched) for visit, amount, touched in shares}
+    if before is None or fresh[0][0] < last_seq:
+        state = _state(bool(opening), opening[0] if opening else (None,) * len(_FIELDS))
+        touched = set()
+        fresh = sorted([*applied, *fresh], key=lambda row: row[0])
+    else:
+        state = _state(present, fields)
+        touched = {visit for visit, (_, touches) in told.items() if touches}
+    for _, op, *fields in fresh:
+        new = _state(True, tuple(fields))
+        touched.update(apply_line_change(state, op, new, new["created_at"]))
+    shares = {visit: (0, True) for visit in touched}
+    if state["present"]:
+        _add(shares, state["appointment_id"], state)
+    row = (line, state["present"], *_fields(state))
+    out = [(state["appointment_id"] or "", None, None, *row)]
+    for visit in {*told, *shares} - {None}:
+        (was, had), (now, has) = told.get(visit, (0, False)), shares.get(visit, (0, False))
+        if (was, had) != (now, has):
+            out.append((visit, now - was, int(has) - int(had), *(None,) * len(row)))
+    return (max(fresh[-1][0], last_seq), state["present"], _fields(state),
+            [(visit, *share) for visit, share in shares.items()]), out
+
+
 class _Visits(StatefulProcessor):
-    """Adds up what lines send to each visit; see the module's description."""
+    """Adds up what lines send to a group of visits; see the module's description."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._visit = handle.getValueState(
-            "visit", "invoice_id string, cents long, touches long, extra_cents long")
+        # By visit: its invoice, the sum of its lines, how many touched it, and tax less discount.
+        self._visits = handle.getValueState("visits", PACKED)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        invoice, amount, extra = initialState[["invoice_id", "cents", "extra_cents"]].iloc[0]
-        self._visit.update((invoice, int(amount), 0, whole_number(extra)))
+        visits = by_key(self._visits)
+        for visit, invoice, amount, extra in rows_of(
+                initialState, ["visit", "invoice_id", "cents", "extra_cents"]):
+            visits[visit] = (invoice, int(amount), 0, whole_number(extra))
+        self._visits.update(packed(visits.items()))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        amount = touches = moves = 0
+        moved: dict[str, tuple[int, int]] = {}
         for part in rows:
             lines = part[part[_LINE].notna()]
             if len(lines):
                 yield lines.reindex(columns=_CHANGED).astype(object).where(lambda x: x.notna(), None)
-            moves += len(part) - len(lines)
-            amount, touches = amount + int(part["cents"].sum()), touches + int(part["touches"].sum())
-        visit = self._visit.get() if moves else None
-        if visit is None:  # nothing moved, or the visit has no invoice
-            return
-        invoice, amount, touches, extra = visit[0], visit[1] + amount, visit[2] + touches, visit[3]
-        self._visit.update((invoice, amount, touches, extra))
-        total = 0 if extra is None else max(amount + extra, 0)
-        row = (*(None,) * (len(_CHANGED) - 4), invoice, amount, total, touches > 0)
-        yield pd.DataFrame([row], columns=_CHANGED, dtype=object)
+            for visit, amount, touches in rows_of(part[part[_LINE].isna()], ["visit", "cents", "touches"]):
+                before = moved.get(visit, (0, 0))
+                moved[visit] = (before[0] + int(amount), before[1] + int(touches))
+        visits = by_key(self._visits) if moved else {}
+        out = []
+        for visit in moved.keys() & visits.keys():  # others have no invoice
+            invoice, amount, touches, extra = visits[visit]
+            amount, touches = amount + moved[visit][0], touches + moved[visit][1]
+            visits[visit] = (invoice, amount, touches, extra)
+            total = 0 if extra is None else max(amount + extra, 0)
+            out.append((*(None,) * (len(_CHANGED) - 4), invoice, amount, total, touches > 0))
+        if out:
+            self._visits.update(packed(visits.items()))
+            yield pd.DataFrame(out, columns=_CHANGED, dtype=object)
 
     def close(self) -> None:
         pass
@@ -193,16 +208,18 @@ def changed_rows(feed: DataFrame, lines: DataFrame, invoices: DataFrame) -> Data
     Changes without a line id are ignored.
     """
     changes = feed.where(F.col(_LINE).isNotNull()).select(
-        _LINE, "seq", "op", "appointment_id", "service_id",
+        # As text: beside the initial state, pandas gets whole numbers as floats, which are too coarse for a seq.
+        _LINE, F.col("seq").cast("string").alias("seq"), "op", "appointment_id", "service_id",
         F.col("quantity").cast("int").alias("quantity"),
         cents(F.col("unit_price")).alias("price_cents"), "notes",
         F.unix_micros("changed_at").alias("recorded"))
-    moves = changes.groupBy(_LINE).transformWithStateInPandas(
+    line_group, visit_group = key_group(_LINE).alias("key_group"), key_group("visit").alias("key_group")
+    moves = changes.select("*", line_group).groupBy("key_group").transformWithStateInPandas(
         _Lines(), _MOVES_SCHEMA, "append", "None",
-        initialState=_opening_lines(lines).groupBy(_LINE))
-    return moves.groupBy("visit").transformWithStateInPandas(
+        initialState=_opening_lines(lines).select("*", line_group).groupBy("key_group"))
+    return moves.select("*", visit_group).groupBy("key_group").transformWithStateInPandas(
         _Visits(), _CHANGED_SCHEMA, "append", "None",
-        initialState=_opening_visits(lines, invoices).groupBy("visit"))
+        initialState=_opening_visits(lines, invoices).select("*", visit_group).groupBy("key_group"))
 
 
 def start_invoice_totals(spark: SparkSession, source: str, lines: DataFrame, invoices: DataFrame,

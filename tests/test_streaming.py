@@ -9,7 +9,7 @@ import pytest
 
 from carepulse.operators import changes, payments
 from carepulse.plans import jobs
-from carepulse.streaming import invoice_totals, payment_ledger
+from carepulse.streaming import invoice_totals, keyed_state, payment_ledger
 
 from .frames import money, table, ts
 
@@ -181,6 +181,34 @@ def test_line_change_stream_with_shuffled_arrival(spark, tmp_path, seed):
     assert streamed_lines == sorted(tuple(r) for r in new_lines.collect())
 
 
+def _state_rows(query):
+    """How many entries the keyed steps of a drained query keep."""
+    return [op.numRowsTotal for p in query.recentProgress for op in p.stateOperators]
+
+
+def test_line_change_stream_keeps_many_lines_in_few_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_state, "KEY_GROUPS", 4)
+    lines = table(spark, "appointment_service", [
+        {"appointment_service_id": f"l{n}", "appointment_id": f"v{n % 300}", "service_id": "s1",
+         "quantity": 1, "unit_price": money("10")} for n in range(600)])
+    invoices = table(spark, "invoice", [
+        {"invoice_id": f"i{n}", "appointment_id": f"v{n}", "patient_id": "p1", "subtotal": money(0),
+         "discount": money(0), "tax": money("1"), "total_amount": money(0), "amount_paid": money(0),
+         "status": "issued"} for n in range(300)])
+    feed = [{"seq": 2**60 + n, "op": "update", "appointment_service_id": f"l{n // 4}",
+             "appointment_id": f"v{n % 7}", "service_id": "s2", "quantity": n % 9 + 1, "unit_price": money("5"),
+             "changed_at": ts("2025-06-01T00:00:00")} for n in range(0, 600, 2)]
+    src, out = f"{tmp_path}/src", f"{tmp_path}/out"
+    _write_parts(spark, feed, src, 1, "line_change")
+    query = invoice_totals.start_invoice_totals(spark, f"{src}/*", lines, invoices, out, f"{tmp_path}/ckpt")
+    query.awaitTermination()
+    assert 0 < max(_state_rows(query)) <= 4 * 4  # each group has a few texts, not one for each line
+    _, refreshed = changes.apply_service_changes(lines, table(spark, "line_change", feed), invoices)
+    streamed = invoice_totals.latest_invoice_totals(spark, out, invoices)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, refreshed.select(
+        "invoice_id", "subtotal", "total_amount", "refreshed").collect()))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stream_jobs_end_where_batch_jobs_end(spark, data_root, folder):
     path = os.path.join(data_root, folder)

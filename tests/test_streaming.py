@@ -209,6 +209,26 @@ def test_line_change_stream_keeps_many_lines_in_few_entries(spark, tmp_path, mon
         "invoice_id", "subtotal", "total_amount", "refreshed").collect()))
 
 
+def test_payment_stream_keeps_many_invoices_in_few_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_state, "KEY_GROUPS", 4)
+    invoices = table(spark, "invoice", [
+        {"invoice_id": f"i{n}", "appointment_id": f"v{n}", "patient_id": "p1", "subtotal": money("50"),
+         "discount": money(0), "tax": money(0), "total_amount": money("50"), "amount_paid": money(0),
+         "status": "issued"} for n in range(300)])
+    rows = [{"seq": n, "payment_id": f"pay-{n % 550}" if n % 50 else None, "invoice_id": f"i{n % 310}",
+             "amount": money("30"), "payment_method": "cash", "payment_date": ts("2025-05-01T00:00:00")}
+            for n in range(600)]
+    src, out = f"{tmp_path}/src", f"{tmp_path}/out"
+    # Numbers above 2**53 have to stay exact.
+    _write_parts(spark, [{**row, "seq": 2**60 + row["seq"]} for row in rows], src, 1, "payment")
+    query = payment_ledger.start_payment_ledger(spark, f"{src}/*", invoices, out, f"{tmp_path}/ckpt")
+    query.awaitTermination()
+    assert 0 < max(_state_rows(query)) <= 4 * 4  # each group has a few texts, not one for each payment
+    batch = payments.admit_payments(invoices, table(spark, "payment", rows))
+    streamed = payment_ledger.ledger_verdicts(spark, out).collect()
+    assert sorted((r[0] - 2**60, *r[1:]) for r in streamed) == sorted(map(tuple, batch.collect()))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stream_jobs_end_where_batch_jobs_end(spark, data_root, folder):
     path = os.path.join(data_root, folder)
